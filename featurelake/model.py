@@ -136,14 +136,18 @@ class FeatureView:
         """The view's history with view column names: keys, event time, created time, features.
 
         Only the requested features must exist in the source; a declared but absent feature
-        that is not requested is not an error.
+        that is not requested is not an error. Without ``features``, every declared feature the
+        source holds is returned.
         """
         from featurelake.operators.mapping import apply_field_mapping
 
-        wanted = [f.name for f in self.features] if features is None else list(features)
-        for name in wanted:
-            self.feature(name)
         df = apply_field_mapping(self.source.load(spark), dict(self.source.field_mapping))
+        if features is None:
+            wanted = [f.name for f in self.features if f.name in df.columns]
+        else:
+            wanted = list(features)
+            for name in wanted:
+                self.feature(name)
         cols = list(self.join_keys) + [self.event_ts] + ([self.created_ts] if self.created_ts else []) + wanted
         missing = [c for c in cols if c not in df.columns]
         if missing:

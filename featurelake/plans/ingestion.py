@@ -102,3 +102,18 @@ def publish_driver_rows(spark: SparkSession, tables_dir: str, topic: str = "driv
     path = work_dir(spark, "published")
     publish(records, path=path)
     return spark.read.parquet(path)
+
+
+# --- reference SQL (DuckDB dialect): what the written sources read back as ---------------------
+
+SCAN_DRIVER_HISTORY_SQL = "SELECT driver_id, datetime, created, conv_rate, acc_rate, avg_daily_trips FROM driver_stats"
+SCAN_PROFILE_TABLE_SQL = ("SELECT customer_id, datetime, created, current_balance, avg_passenger_count, "
+                          "lifetime_trip_count FROM customer_profile")
+PAIR_HISTORY_SQL = "SELECT customer_id, driver_id, event_timestamp, created_timestamp, trips, cancel_rate FROM pair_trips"
+PARTITIONED_PAIR_HISTORY_SQL = (
+    "SELECT customer_id, driver_id, event_timestamp, created_timestamp, trips, cancel_rate, "
+    "CAST(event_timestamp AT TIME ZONE 'UTC' AS DATE) AS date FROM pair_trips")
+ORDERS_SQL = "SELECT order_id, driver_id, customer_id, order_is_success, event_timestamp FROM trip_spine"
+STAGED_ORDERS_SQL = ("SELECT order_id, driver_id, customer_id, order_is_success, "
+                     "make_timestamptz(epoch_us(event_timestamp) - (epoch_us(event_timestamp) % 1000)) AS event_timestamp "
+                     "FROM trip_spine")

@@ -89,3 +89,49 @@ def trips_training_serving_skew(spark: SparkSession, tables_dir: str) -> DataFra
     n_serve = serve.where(F.col("avg_daily_trips").isNotNull()).agg(F.count("*").alias("serving_n"))
     return n_train.select("training_n", n_serve.scalar().alias("serving_n"),
                           F.coalesce(dist.select("linf").scalar(), F.lit(0.0)).alias("linf"))
+
+
+# --- reference SQL (DuckDB dialect) ---------------------------------------------------------
+
+def _valid(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END" if c != "avg_daily_trips" else c
+
+
+DRIVER_FEATURE_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{f}' AS feature, count(*) AS rows, count(*) FILTER (WHERE {f} IS NULL) AS missing, "
+    f"count(*) FILTER (WHERE isnan({f})) AS nan, count({_valid(f)}) AS num_values, avg({_valid(f)}) AS mean, "
+    f"stddev_pop({_valid(f)}) AS std_dev, CASE WHEN count({_valid(f)}) > 0 THEN count(*) FILTER (WHERE {_valid(f)} = 0) END AS zeros, "
+    f"min({_valid(f)}) AS min, quantile_disc({_valid(f)}, 0.5) AS median, max({_valid(f)}) AS max FROM driver_stats"
+    for f in NUMERIC)
+TRIPS_TOP_VALUES_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY count DESC, avg_daily_trips) AS INT) AS rank, "
+    "CAST(avg_daily_trips AS VARCHAR) AS value, count, (SELECT count(DISTINCT avg_daily_trips) FROM driver_stats) AS distinct "
+    "FROM (SELECT avg_daily_trips, count(*) AS count FROM driver_stats WHERE avg_daily_trips IS NOT NULL GROUP BY 1) "
+    "ORDER BY count DESC, avg_daily_trips LIMIT 10")
+DRIVER_FEATURE_CORRELATIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{x}' AS feature_x, '{y}' AS feature_y, count(*) AS n, corr(CAST({x} AS DOUBLE), CAST({y} AS DOUBLE)) AS correlation, "
+    f"covar_pop(CAST({x} AS DOUBLE), CAST({y} AS DOUBLE)) AS covariance FROM driver_stats "
+    f"WHERE {_valid(x)} IS NOT NULL AND {_valid(y)} IS NOT NULL"
+    for x, y in (("conv_rate", "acc_rate"), ("conv_rate", "avg_daily_trips"), ("acc_rate", "avg_daily_trips")))
+VALIDATE_DRIVER_STATS_SQL = (
+    "SELECT * FROM (SELECT 'presence' AS constraint_name, 'datetime' AS feature, count(*) FILTER (WHERE datetime IS NULL) AS violations FROM driver_stats "
+    "UNION ALL SELECT 'presence', 'created', count(*) FILTER (WHERE created IS NULL) FROM driver_stats "
+    "UNION ALL SELECT 'range', 'conv_rate', count(*) FILTER (WHERE isnan(conv_rate) OR conv_rate < 0 OR conv_rate > 1) FROM driver_stats "
+    "UNION ALL SELECT 'range', 'acc_rate', count(*) FILTER (WHERE isnan(acc_rate) OR acc_rate < 0 OR acc_rate > 1) FROM driver_stats "
+    "UNION ALL SELECT 'range', 'avg_daily_trips', count(*) FILTER (WHERE avg_daily_trips < 0) FROM driver_stats "
+    "UNION ALL SELECT 'min_rows', NULL, CASE WHEN count(*) >= 1 THEN 0 ELSE 1 END FROM driver_stats) "
+    ", LATERAL (SELECT violations = 0 AS passed)")
+FLAG_DRIVER_ROWS_SQL = (
+    "SELECT *, coalesce(datetime IS NOT NULL AND (conv_rate IS NULL OR (NOT isnan(conv_rate) AND conv_rate BETWEEN 0 AND 1)) "
+    "AND (acc_rate IS NULL OR (NOT isnan(acc_rate) AND acc_rate BETWEEN 0 AND 1)) "
+    "AND (avg_daily_trips IS NULL OR avg_daily_trips >= 0), false) AS valid FROM driver_stats")
+TRIPS_MONTHLY_DRIFT_SQL = (
+    "WITH c AS (SELECT strftime(datetime AT TIME ZONE 'UTC', '%Y-%m') AS m, avg_daily_trips AS v, count(*) AS n "
+    "FROM driver_stats WHERE datetime IS NOT NULL AND avg_daily_trips IS NOT NULL GROUP BY 1, 2), "
+    "p AS (SELECT m, v, n / sum(n) OVER (PARTITION BY m) AS share FROM c), "
+    "months AS (SELECT DISTINCT m FROM p), "
+    "pairs AS (SELECT a.m AS ma, b.m AS mb FROM months a JOIN months b "
+    "ON strftime(CAST(a.m || '-01' AS DATE) + INTERVAL 1 MONTH, '%Y-%m') = b.m), "
+    "vals AS (SELECT ma, mb, v FROM pairs JOIN p ON p.m = pairs.ma UNION SELECT ma, mb, v FROM pairs JOIN p ON p.m = pairs.mb) "
+    "SELECT ma AS month_a, mb AS month_b, max(abs(coalesce(pa.share, 0) - coalesce(pb.share, 0))) AS linf FROM vals "
+    "LEFT JOIN p pa ON pa.m = vals.ma AND pa.v = vals.v LEFT JOIN p pb ON pb.m = vals.mb AND pb.v = vals.v GROUP BY 1, 2")

@@ -186,3 +186,91 @@ def resolved_feature_references(spark: SparkSession, tables_dir: str,
         rows, "view_name string, feature_name string, value_type string, join_keys array<string>, "
               "ttl_seconds bigint, output_name string"
     )
+
+
+# --- reference SQL (DuckDB dialect) of what the retrieval jobs return ----------------------
+
+def _asof_sql(spine: str, feature_table: str, keys: list[str], ts: str, created: str, features: list[str],
+              ttl_seconds: int | None) -> str:
+    on = " AND ".join(f"f.{k} = s.{k}" for k in keys)
+    ttl = f" AND f.{ts} >= s.event_timestamp - INTERVAL {ttl_seconds} SECOND" if ttl_seconds else ""
+    feats = ", ".join(f"f.{c}" for c in features)
+    return (
+        f"SELECT s.__rid, {feats}, row_number() OVER (PARTITION BY s.__rid ORDER BY f.{ts} DESC NULLS LAST, "
+        f"f.{created} DESC NULLS LAST) AS __rn FROM {spine} s LEFT JOIN {feature_table} f ON {on} "
+        f"AND f.{ts} <= s.event_timestamp{ttl}"
+    )
+
+
+_SPINE_CTE = "s AS (SELECT *, row_number() OVER () AS __rid FROM trip_spine)"
+_ORDER_COLS = "s.order_id, s.driver_id, s.customer_id, s.order_is_success, s.event_timestamp"
+
+
+def _single_asof_sql(feature_table, keys, ts, created, features, ttl):
+    return (
+        f"WITH {_SPINE_CTE}, m AS ({_asof_sql('s', feature_table, keys, ts, created, features, ttl)}) "
+        f"SELECT {_ORDER_COLS}, {', '.join('m.' + c for c in features)} FROM s JOIN m ON m.__rid = s.__rid AND m.__rn = 1"
+    )
+
+
+ORDERS_WITH_LATEST_DRIVER_STATS_SQL = _single_asof_sql("driver_stats", ["driver_id"], "datetime", "created", DRIVER_FEATURES, None)
+ORDERS_WITH_DRIVER_STATS_SQL = _single_asof_sql("driver_stats", ["driver_id"], "datetime", "created", DRIVER_FEATURES, 7200)
+ORDERS_WITH_CUSTOMER_PROFILE_SQL = _single_asof_sql("customer_profile", ["customer_id"], "datetime", "created",
+                                                    CUSTOMER_FEATURES, 172800)
+ORDERS_WITH_PAIR_HISTORY_SQL = _single_asof_sql("pair_trips", ["customer_id", "driver_id"], "event_timestamp",
+                                                "created_timestamp", PAIR_FEATURES, 86400)
+ORDERS_TRAINING_SET_SQL = (
+    f"WITH {_SPINE_CTE}, "
+    f"d AS ({_asof_sql('s', 'driver_stats', ['driver_id'], 'datetime', 'created', DRIVER_FEATURES, 7200)}), "
+    f"c AS ({_asof_sql('s', 'customer_profile', ['customer_id'], 'datetime', 'created', CUSTOMER_FEATURES, 172800)}), "
+    f"p AS ({_asof_sql('s', 'pair_trips', ['customer_id', 'driver_id'], 'event_timestamp', 'created_timestamp', PAIR_FEATURES, 86400)}) "
+    f"SELECT {_ORDER_COLS}, {', '.join('d.' + c for c in DRIVER_FEATURES)}, {', '.join('c.' + c for c in CUSTOMER_FEATURES)}, "
+    f"{', '.join('p.' + c for c in PAIR_FEATURES)} FROM s "
+    "JOIN d ON d.__rid = s.__rid AND d.__rn = 1 JOIN c ON c.__rid = s.__rid AND c.__rn = 1 "
+    "JOIN p ON p.__rid = s.__rid AND p.__rn = 1"
+)
+SUCCESSFUL_ORDERS_TRAINING_SET_SQL = (
+    "WITH s AS (SELECT order_id, driver_id, order_is_success, event_timestamp, row_number() OVER () AS __rid "
+    "FROM trip_spine WHERE order_is_success = 1), "
+    f"m AS ({_asof_sql('s', 'driver_stats', ['driver_id'], 'datetime', 'created', DRIVER_FEATURES, 7200)}) "
+    "SELECT s.order_id, s.driver_id, s.order_is_success, s.event_timestamp, m.conv_rate, m.acc_rate, m.avg_daily_trips "
+    "FROM s JOIN m ON m.__rid = s.__rid AND m.__rn = 1"
+)
+ORDERS_SELECTED_FEATURES_SQL = (
+    f"WITH {_SPINE_CTE}, "
+    f"d AS ({_asof_sql('s', 'driver_stats', ['driver_id'], 'datetime', 'created', ['conv_rate'], 7200)}), "
+    f"c AS ({_asof_sql('s', 'customer_profile', ['customer_id'], 'datetime', 'created', ['current_balance'], 172800)}) "
+    f"SELECT {_ORDER_COLS}, d.conv_rate AS driver_hourly_stats__conv_rate, "
+    "c.current_balance AS customer_daily_profile__current_balance FROM s "
+    "JOIN d ON d.__rid = s.__rid AND d.__rn = 1 JOIN c ON c.__rid = s.__rid AND c.__rn = 1"
+)
+DRIVER_ACTIVITY_FEATURES_SQL = (
+    f"WITH {_SPINE_CTE}, "
+    f"d AS ({_asof_sql('s', 'driver_stats', ['driver_id'], 'datetime', 'created', ['conv_rate', 'acc_rate'], 7200)}), "
+    f"p AS ({_asof_sql('s', 'pair_trips', ['customer_id', 'driver_id'], 'event_timestamp', 'created_timestamp', ['trips'], 86400)}) "
+    f"SELECT {_ORDER_COLS}, d.conv_rate AS driver_hourly_stats__conv_rate, d.acc_rate AS driver_hourly_stats__acc_rate, "
+    "p.trips AS customer_driver_combined__trips FROM s "
+    "JOIN d ON d.__rid = s.__rid AND d.__rn = 1 JOIN p ON p.__rid = s.__rid AND p.__rn = 1"
+)
+BUILD_ORDERS_TRAINING_TABLE_SQL = (
+    "SELECT order_id, driver_id, customer_id, order_is_success, event_timestamp, "
+    "conv_rate AS driver_hourly_stats__conv_rate, acc_rate AS driver_hourly_stats__acc_rate, "
+    "avg_daily_trips AS driver_hourly_stats__avg_daily_trips, current_balance AS customer_daily_profile__current_balance, "
+    "avg_passenger_count AS customer_daily_profile__avg_passenger_count, "
+    "lifetime_trip_count AS customer_daily_profile__lifetime_trip_count, trips AS customer_driver_combined__trips, "
+    f"cancel_rate AS customer_driver_combined__cancel_rate FROM ({ORDERS_TRAINING_SET_SQL})"
+)
+ORDERS_MATCH_RATE_SQL = (
+    f"WITH {_SPINE_CTE}, "
+    "d AS (SELECT s.__rid, count(f.driver_id) AS n FROM s LEFT JOIN driver_stats f ON f.driver_id = s.driver_id "
+    "AND f.datetime <= s.event_timestamp AND f.datetime >= s.event_timestamp - INTERVAL 7200 SECOND GROUP BY s.__rid), "
+    "c AS (SELECT s.__rid, count(f.customer_id) AS n FROM s LEFT JOIN customer_profile f ON f.customer_id = s.customer_id "
+    "AND f.datetime <= s.event_timestamp AND f.datetime >= s.event_timestamp - INTERVAL 172800 SECOND GROUP BY s.__rid), "
+    "p AS (SELECT s.__rid, count(f.driver_id) AS n FROM s LEFT JOIN pair_trips f ON f.customer_id = s.customer_id "
+    "AND f.driver_id = s.driver_id AND f.event_timestamp <= s.event_timestamp "
+    "AND f.event_timestamp >= s.event_timestamp - INTERVAL 86400 SECOND GROUP BY s.__rid) "
+    "SELECT 'driver_hourly_stats' AS view_name, count(*) AS spine_rows, count(*) FILTER (WHERE n > 0) AS matched, "
+    "count(*) FILTER (WHERE n > 0) / count(*) AS rate FROM d "
+    "UNION ALL SELECT 'customer_daily_profile', count(*), count(*) FILTER (WHERE n > 0), count(*) FILTER (WHERE n > 0) / count(*) FROM c "
+    "UNION ALL SELECT 'customer_driver_combined', count(*), count(*) FILTER (WHERE n > 0), count(*) FILTER (WHERE n > 0) / count(*) FROM p"
+)

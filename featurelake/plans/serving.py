@@ -363,3 +363,77 @@ def entity_hash_records(spark: SparkSession, tables_dir: str, project: str = "ri
 def driver_documents(spark: SparkSession, tables_dir: str, project: str = "rides") -> DataFrame:
     """One document per driver for a document store, with hashed id and encoded values."""
     return export_documents(project, "driver_hourly_stats", driver_snapshot(spark, tables_dir), _DRIVER_KEYS, _DRIVER_TYPES)
+
+
+# --- reference SQL (DuckDB dialect) ---------------------------------------------------------
+
+def _latest_sql(where: str = "") -> str:
+    cond = f" AND {where}" if where else ""
+    return ("SELECT driver_id, datetime AS event_ts, created AS created_ts, conv_rate, acc_rate, avg_daily_trips "
+            f"FROM driver_stats WHERE datetime IS NOT NULL{cond} "
+            "QUALIFY row_number() OVER (PARTITION BY driver_id ORDER BY datetime DESC, created DESC NULLS LAST) = 1")
+
+
+_SNAP = _latest_sql()
+OCTOBER_LATEST_DRIVER_STATS_SQL = _latest_sql(
+    "datetime >= TIMESTAMPTZ '2026-10-01 00:00:00+00' AND datetime < TIMESTAMPTZ '2026-11-01 00:00:00+00'")
+MATERIALIZE_DRIVER_STATS_SQL = _latest_sql(
+    "datetime >= TIMESTAMPTZ '2026-09-01 00:00:00+00' AND datetime < TIMESTAMPTZ '2026-12-01 00:00:00+00'")
+UPSERT_DRIVER_SNAPSHOT_SQL = (
+    "WITH old AS (" + _latest_sql("datetime >= TIMESTAMPTZ '2026-11-01 00:00:00+00' AND datetime < TIMESTAMPTZ '2026-12-01 00:00:00+00'")
+    + "), batch AS (" + _latest_sql("datetime >= TIMESTAMPTZ '2026-10-15 00:00:00+00' AND datetime < TIMESTAMPTZ '2026-10-16 00:00:00+00'")
+    + ") SELECT * FROM batch UNION ALL SELECT * FROM old WHERE driver_id NOT IN (SELECT driver_id FROM batch)")
+EXPIRE_DRIVER_SNAPSHOT_SQL = (f"SELECT * FROM ({_SNAP}) WHERE event_ts >= TIMESTAMPTZ '2026-11-30 12:00:00+00' "
+                              "- INTERVAL 7200 SECOND")
+LATEST_TRIPS_FROM_QUERY_SQL = (
+    "SELECT driver_id, event_timestamp, created_timestamp, trips FROM pair_trips WHERE trips IS NOT NULL "
+    "QUALIFY row_number() OVER (PARTITION BY driver_id ORDER BY event_timestamp DESC, created_timestamp DESC NULLS LAST) = 1")
+LOOKUP_DRIVER_STATS_SQL = (f"SELECT r.request_id, r.driver_id, s.conv_rate, s.acc_rate, s.avg_daily_trips "
+                           f"FROM lookup_requests r LEFT JOIN ({_SNAP}) s ON s.driver_id = r.driver_id")
+LOOKUP_DRIVER_STATS_WITH_STATUS_SQL = (
+    "SELECT r.request_id, r.driver_id, "
+    + ", ".join(f"s.{f}, CASE WHEN s.driver_id IS NULL THEN 'NOT_FOUND' ELSE 'PRESENT' END AS {f}_status"
+                for f in DRIVER_FEATURES)
+    + f" FROM lookup_requests r LEFT JOIN ({_SNAP}) s ON s.driver_id = r.driver_id")
+
+
+def _fresh_status(f: str) -> str:
+    stale = "s.event_ts < r.requested_at - INTERVAL 7200 SECOND"
+    missing = f"s.{f} IS NULL" + (f" OR isnan(s.{f})" if f != "avg_daily_trips" else "")
+    return (f"CASE WHEN s.driver_id IS NULL THEN NULL WHEN {stale} THEN NULL ELSE s.{f} END AS {f}, "
+            f"CASE WHEN s.driver_id IS NULL THEN 'NOT_FOUND' WHEN {stale} THEN 'OUTSIDE_MAX_AGE' "
+            f"WHEN {missing} THEN 'NULL_VALUE' ELSE 'PRESENT' END AS {f}_status")
+
+
+LOOKUP_DRIVER_STATS_FRESHNESS_SQL = (
+    "SELECT r.request_id, r.driver_id, " + ", ".join(_fresh_status(f) for f in DRIVER_FEATURES)
+    + f" FROM lookup_requests r LEFT JOIN ({_SNAP}) s ON s.driver_id = r.driver_id")
+DRIVER_LOOKUP_METRICS_SQL = " UNION ALL ".join(
+    f"SELECT '{f}' AS feature, count(*) AS requested, count(*) FILTER (WHERE {f}_status = 'NOT_FOUND') AS not_found, "
+    f"count(*) FILTER (WHERE {f}_status = 'OUTSIDE_MAX_AGE') AS stale, "
+    f"count(*) FILTER (WHERE {f}_status = 'NULL_VALUE') AS null_value FROM ({LOOKUP_DRIVER_STATS_FRESHNESS_SQL})"
+    for f in DRIVER_FEATURES)
+_CUST = ("SELECT customer_id, current_balance, avg_passenger_count, lifetime_trip_count FROM customer_profile "
+         "QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY datetime DESC, created DESC NULLS LAST) = 1")
+_PAIR = ("SELECT customer_id, driver_id, trips, cancel_rate FROM pair_trips QUALIFY row_number() OVER "
+         "(PARTITION BY customer_id, driver_id ORDER BY event_timestamp DESC, created_timestamp DESC NULLS LAST) = 1")
+LOOKUP_ALL_VIEWS_SQL = (
+    "WITH r AS (SELECT request_id, driver_id, CASE WHEN regexp_matches(regexp_replace(customer_key, '^\\s+|\\s+$', '', 'g'), "
+    "'^[0-9]+$') THEN TRY_CAST(regexp_replace(customer_key, '^\\s+|\\s+$', '', 'g') AS BIGINT) END AS customer_id "
+    "FROM lookup_requests) "
+    "SELECT r.request_id, r.driver_id, r.customer_id, d.conv_rate, d.acc_rate, d.avg_daily_trips, c.current_balance, "
+    "c.avg_passenger_count, c.lifetime_trip_count, p.trips, p.cancel_rate FROM r "
+    f"LEFT JOIN ({_SNAP}) d ON d.driver_id = r.driver_id LEFT JOIN ({_CUST}) c ON c.customer_id = r.customer_id "
+    f"LEFT JOIN ({_PAIR}) p ON p.customer_id = r.customer_id AND p.driver_id = r.driver_id")
+VIEW_FRESHNESS_SQL = " UNION ALL ".join(
+    f"SELECT '{v}' AS view_name, count(*) AS keys, max(newest) AS newest_event, "
+    f"count(*) FILTER (WHERE newest < TIMESTAMPTZ '2026-12-01 00:00:00+00' - INTERVAL {ttl} SECOND) AS stale_keys "
+    f"FROM (SELECT {keys}, max({ts}) AS newest FROM {t} WHERE {ts} IS NOT NULL GROUP BY {keys})"
+    for v, t, keys, ts, ttl in (
+        ("driver_hourly_stats", "driver_stats", "driver_id", "datetime", 7200),
+        ("customer_daily_profile", "customer_profile", "customer_id", "datetime", 172800),
+        ("customer_driver_combined", "pair_trips", "customer_id, driver_id", "event_timestamp", 86400)))
+DRIVER_ROWS_MISSED_BY_LOADS_SQL = (
+    "WITH l AS (SELECT * FROM load_intervals WHERE view_name = 'driver_hourly_stats' AND definition_hash = 'a41f09c2') "
+    "SELECT d.* FROM driver_stats d WHERE EXISTS (SELECT 1 FROM l WHERE l.start_ts <= d.datetime AND d.datetime < l.end_ts) "
+    "AND (d.created IS NULL OR d.created > (SELECT max(recorded_at) FROM l WHERE l.start_ts <= d.datetime AND d.datetime < l.end_ts))")

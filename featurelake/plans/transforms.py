@@ -75,3 +75,29 @@ def inferred_pair_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = table(spark, tables_dir, "pair_trips")
     view = infer_view(pairs.schema, ["customer_id", "driver_id"], created_ts="created_timestamp")
     return describe_inferred(pairs, view)
+
+
+# --- reference SQL (DuckDB dialect) ---------------------------------------------------------
+
+SWAPPED_PAIR_COLUMNS_SQL = ("SELECT customer_id AS driver_id, driver_id AS customer_id, event_timestamp AS ts, "
+                            "created_timestamp, trips, cancel_rate FROM pair_trips")
+DRIVER_STATS_FIRST_OCTOBER_WEEK_SQL = (
+    "SELECT driver_id, datetime, created, conv_rate, acc_rate, avg_daily_trips FROM driver_stats "
+    "WHERE datetime >= TIMESTAMPTZ '2026-10-01 00:00:00+00' AND datetime < TIMESTAMPTZ '2026-10-08 00:00:00+00'")
+DRIVER_STATS_VERSIONS_SQL = (
+    "SELECT driver_id, datetime, created, conv_rate, acc_rate, avg_daily_trips FROM driver_stats "
+    "WHERE datetime IS NOT NULL QUALIFY row_number() OVER (PARTITION BY driver_id, datetime "
+    "ORDER BY created DESC NULLS LAST) = 1")
+CONFORMED_DRIVER_STATS_SQL = (
+    "SELECT driver_id, datetime, created, CASE WHEN isnan(conv_rate) THEN NULL ELSE conv_rate END AS conv_rate, "
+    "CASE WHEN isnan(acc_rate) THEN NULL ELSE acc_rate END AS acc_rate, avg_daily_trips FROM driver_stats")
+REQUEST_CUSTOMER_IDS_SQL = (
+    "SELECT request_id, customer_key, CASE WHEN regexp_matches(regexp_replace(customer_key, '^\\s+|\\s+$', '', 'g'), "
+    "'^[0-9]+$') THEN TRY_CAST(regexp_replace(customer_key, '^\\s+|\\s+$', '', 'g') AS BIGINT) END AS customer_id "
+    "FROM lookup_requests")
+ORDERS_DRIVER_STATS_WINDOWS_SQL = (
+    "SELECT s.order_id, s.driver_id, s.event_timestamp, f.datetime, f.created, f.conv_rate, f.acc_rate, "
+    "f.avg_daily_trips FROM trip_spine s JOIN driver_stats f ON f.driver_id = s.driver_id "
+    "AND f.datetime <= s.event_timestamp AND f.datetime >= s.event_timestamp - INTERVAL 7200 SECOND")
+REQUESTED_DRIVER_HISTORY_SQL = (
+    "SELECT * FROM driver_stats d WHERE EXISTS (SELECT 1 FROM lookup_requests r WHERE r.driver_id = d.driver_id)")
