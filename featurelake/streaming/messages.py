@@ -27,10 +27,12 @@ def _field(v: Column, name: str) -> Column:
 
 
 def _kind(field: Column) -> Column:
-    """Type name of a variant field: ``absent`` when missing, ``null`` for JSON null."""
-    return (F.when(field.isNull(), F.lit("absent"))
-            .when(F.is_variant_null(field), F.lit("null"))
-            .otherwise(F.regexp_extract(F.schema_of_variant(field), r"^([A-Z]+)", 1)))
+    """Type name of a variant field: ``absent`` when missing, ``VOID`` for JSON null.
+
+    Written without CASE branches so that Spark's common-subexpression elimination parses
+    the payload once per row however often the fields are used.
+    """
+    return F.coalesce(F.regexp_extract(F.schema_of_variant(field), r"^([A-Z]+)", 1), F.lit("absent"))
 
 
 def _is_number(kind: Column) -> Column:
@@ -39,8 +41,10 @@ def _is_number(kind: Column) -> Column:
 
 def parse_messages(messages: DataFrame, payload: str = "payload") -> DataFrame:
     """Add parsed fields (raw names), ``valid`` and ``cause`` (null when valid) to messages."""
-    v = F.try_parse_json(F.col(payload))
-    df = messages.withColumn("__v", v)
+    # The payload is parsed once, in a generator: filters on the parsed fields (such as
+    # ``valid``) then stay above it instead of being pushed down with the parse inlined into
+    # every reference.
+    df = messages.select("*", F.explode(F.array(F.try_parse_json(F.col(payload)))).alias("__v"))
     fields = {n: _field(F.col("__v"), n) for n in ("driver_id", "event_ts", "created_ts", "conv", "acc", "trips_avg")}
     kinds = {n: _kind(f) for n, f in fields.items()}
     df = df.select(
@@ -54,20 +58,27 @@ def parse_messages(messages: DataFrame, payload: str = "payload") -> DataFrame:
         F.when(kinds["trips_avg"].isin(*_INT_TYPES), F.try_variant_get(F.col("__v"), "$.trips_avg", "int")).alias("trips_avg"),
     )
     k = {n: F.col(f"__kind_{n}") for n in fields}
-    cause = (
-        F.when(F.col("__v").isNull(), F.lit("payload is not valid JSON"))
-        .when(~F.schema_of_variant(F.col("__v")).startswith("OBJECT"), F.lit("payload is not a JSON object"))
-        .when(k["driver_id"].isin("absent", "null"), F.lit("driver_id missing"))
-        .when(~k["driver_id"].isin(*_INT_TYPES) | F.col("driver_id").isNull(), F.lit("driver_id is not a JSON integer"))
-        .when(k["event_ts"].isin("absent", "null"), F.lit("event_ts missing"))
-        .when(F.col("event_ts").isNull(), F.lit("event_ts is not a known time format"))
-        .when(~k["created_ts"].isin("absent", "null") & F.col("created_ts").isNull(), F.lit("created_ts is not a known time format"))
-        .when(~k["conv"].isin("absent", "null") & F.col("conv").isNull(), F.lit("conv is not a JSON number"))
-        .when(~k["acc"].isin("absent", "null") & F.col("acc").isNull(), F.lit("acc is not a JSON number"))
-        .when(~k["trips_avg"].isin("absent", "null") & ~k["trips_avg"].isin(*_INT_TYPES), F.lit("trips_avg is not a JSON integer"))
-        .when(~k["trips_avg"].isin("absent", "null") & F.col("trips_avg").isNull(), F.lit("trips_avg is beyond INT range"))
-    )
-    return df.withColumn("cause", cause).withColumn("valid", F.col("cause").isNull()).drop(
+    absent = {n: k[n].isin("absent", "VOID") for n in fields}
+    # every check is evaluated on every row (no CASE chain), and all causes found are kept
+    checks = [
+        (F.col("__v").isNull(), "payload is not valid JSON"),
+        (F.col("__v").isNotNull() & ~F.coalesce(F.schema_of_variant(F.col("__v")).startswith("OBJECT"), F.lit(False)),
+         "payload is not a JSON object"),
+        (absent["driver_id"], "driver_id missing"),
+        (~absent["driver_id"] & F.col("driver_id").isNull(), "driver_id is not a JSON integer"),
+        (absent["event_ts"], "event_ts missing"),
+        (~absent["event_ts"] & F.col("event_ts").isNull(), "event_ts is not a known time format"),
+        (~absent["created_ts"] & F.col("created_ts").isNull(), "created_ts is not a known time format"),
+        (~absent["conv"] & F.col("conv").isNull(), "conv is not a JSON number"),
+        (~absent["acc"] & F.col("acc").isNull(), "acc is not a JSON number"),
+        (~absent["trips_avg"] & ~k["trips_avg"].isin(*_INT_TYPES), "trips_avg is not a JSON integer"),
+        (k["trips_avg"].isin(*_INT_TYPES) & F.col("trips_avg").isNull(), "trips_avg is beyond INT range"),
+    ]
+    found = F.concat_ws("; ", *[F.when(c, F.lit(msg)) for c, msg in checks])
+    cause = F.when(found != "", found)
+    # a second generator keeps the ``valid`` filter above the projection that parsed the fields
+    df = df.select("*", F.explode(F.array(cause)).alias("cause"))
+    return df.withColumn("valid", F.col("cause").isNull()).drop(
         "__v", *[f"__kind_{n}" for n in fields]
     )
 
