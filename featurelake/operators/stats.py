@@ -138,7 +138,9 @@ def feature_histogram(df: DataFrame, features: Sequence[str], buckets: int = 10)
         elif hi == lo:
             b = F.when(v.isNotNull(), F.lit(0))
         else:
-            b = F.least(F.floor((v - F.lit(lo)) / F.lit(hi - lo) * F.lit(buckets)), F.lit(buckets - 1)).cast("int")
+            # least() skips nulls, so null and NaN values are kept out explicitly
+            b = F.when(v.isNotNull(), F.least(F.floor((v - F.lit(lo)) / F.lit(hi - lo) * F.lit(buckets)),
+                                              F.lit(buckets - 1))).cast("int")
         is_nan = F.isnan(F.col(f).cast("double"))
         parts.append(F.struct(F.lit(f).alias("feature"), b.alias("bucket"), is_nan.alias("nan")))
     counts = (
