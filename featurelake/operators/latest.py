@@ -50,7 +50,8 @@ def latest_per_key(
     """Each key's newest row by event time, then created time (null lowest), within a range.
 
     Rows with a null event time or key are dropped; with no keys the whole table's newest row
-    is returned. ``columns`` picks the payload (all columns by default).
+    is returned. Full ties go to the greatest row, so the result is deterministic.
+    ``columns`` picks the payload (all columns by default).
     """
     keys = list(keys)
     missing = [c for c in keys + [event_ts] + ([created_ts] if created_ts else []) if c not in df.columns]
@@ -63,8 +64,9 @@ def latest_per_key(
         return df.orderBy(*order).limit(1).select(*columns)
     for k in keys:
         df = df.where(F.col(k).isNotNull())
-    order = F.struct(F.col(event_ts), (F.col(created_ts) if created_ts else F.lit(None)))
     payload = F.struct(*[F.col(c) for c in columns])
+    # full ties go to the greatest row, so a recomputed task picks the same row
+    order = F.struct(F.col(event_ts), (F.col(created_ts) if created_ts else F.lit(None)), payload)
     return df.groupBy(*keys).agg(F.max_by(payload, order).alias("__row")).select(
         *keys, *[F.col(f"__row.`{c}`").alias(c) for c in columns]
     )
@@ -73,12 +75,14 @@ def latest_per_key(
 def dedupe_versions(df: DataFrame, keys: Sequence[str], event_ts: str, created_ts: str | None) -> DataFrame:
     """One row per key and non-null event time: the one created last (null created lowest).
 
-    Values are copied from that one row, never combined across versions.
+    Values are copied from that one row, never combined across versions; full ties go to
+    the greatest row.
     """
     keys = list(keys)
     others = [c for c in df.columns if c not in keys and c != event_ts]
     base = df.where(F.col(event_ts).isNotNull())
-    order = F.struct(F.col(created_ts) if created_ts else F.lit(None))
+    payload = F.struct(*[F.col(c) for c in others])
+    order = F.struct(F.col(created_ts) if created_ts else F.lit(None), payload)
     return base.groupBy(*keys, event_ts).agg(
-        F.max_by(F.struct(*[F.col(c) for c in others]), order).alias("__row")
+        F.max_by(payload, order).alias("__row")
     ).select(*[F.col(c) for c in df.columns if c in keys or c == event_ts], *[F.col(f"__row.`{c}`").alias(c) for c in others]).select(*df.columns)

@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -128,17 +129,16 @@ def export_entity_hash(project: str, views: Iterable[tuple[str, DataFrame, Seque
     ).select(F.lit(project).alias("project"), "entity_key", "fields")
 
 
-@F.arrow_udf("string")
-def _document_id(keys: pa.Array) -> pa.Array:
+def _document_ids(keys: pa.Array) -> pa.Array:
+    """Hex Murmur3-128 of each key, hashed in groups of equal length."""
     keys = keys.cast(pa.binary())
     out = np.empty(len(keys), dtype=object)
-    lengths = pa.compute.binary_length(keys).to_numpy(zero_copy_only=False)
+    lengths = pc.binary_length(keys).to_numpy(zero_copy_only=False)
     data = keys.to_pylist()
     for length in np.unique(lengths):
         idx = np.nonzero(lengths == length)[0]
         rows = np.frombuffer(b"".join(data[i] for i in idx), dtype=np.uint8).reshape(len(idx), int(length))
-        digests = murmur3_x64_128_rows(rows)
-        hexed = digests.tobytes().hex()
+        hexed = murmur3_x64_128_rows(rows).tobytes().hex()
         for j, i in enumerate(idx):
             out[i] = hexed[32 * j : 32 * (j + 1)]
     return pa.array(out.tolist(), type=pa.string())
@@ -153,10 +153,11 @@ def export_documents(project: str, view: str, snapshot: DataFrame, keys: Sequenc
     names to ``Value`` bytes.
     """
     key_bytes = entity_key_bytes(_key_entries(keys))
+    document_id = F.arrow_udf(_document_ids, "string")
     values = F.map_from_arrays(F.array(*[F.lit(f) for f, _ in features]),
                                F.array(*[encode_value(F.col(f), vt) for f, vt in features]))
     return snapshot.select(
-        F.lit(project).alias("project"), F.lit(view).alias("view_name"), _document_id(key_bytes).alias("document_id"),
+        F.lit(project).alias("project"), F.lit(view).alias("view_name"), document_id(key_bytes).alias("document_id"),
         values.alias("values"), F.col(event_ts).alias("event_ts"),
         (F.col(created_ts) if created_ts else F.lit(None).cast("timestamp")).alias("created_ts"),
     )

@@ -2,7 +2,8 @@
 
 For each spine row with key ``k`` and time ``t`` the match is the feature row with the same
 key, event time ``<= t`` (and ``>= t - ttl`` when a TTL is given, both ends inclusive) and
-the greatest ``(event time, created time)``, a null created time lowest. Features come from
+the greatest ``(event time, created time)``, a null created time lowest, and among full ties
+the greatest row, so results do not depend on task order. Features come from
 that one row as stored; no per-column filling. Every spine row yields exactly one output
 row, repeated spine rows included; a null spine key or time gives null features.
 
@@ -127,7 +128,7 @@ def point_in_time_join(
         rows = feature_rows(feat_b)
     else:
         per_bucket = feat.groupBy(*kcols, "__b").agg(
-            F.max_by("__fp", F.struct("__ts", "__cr")).alias("__fp")
+            F.max_by("__fp", F.struct("__ts", "__cr", "__fp")).alias("__fp")
         )
         spine_buckets = sp.where(usable).select(*kcols, "__b").distinct()
         seq = per_bucket.select(*kcols, "__b", "__fp", F.lit(1).alias("__o")).unionByName(
@@ -147,7 +148,8 @@ def point_in_time_join(
                            F.lit(None).cast(fp_type).alias("__fp"), "__sp")
     w = (
         Window.partitionBy(*kcols, "__b")
-        .orderBy(F.col("__ts").asc_nulls_first(), F.col("__side"), F.col("__cr").asc_nulls_first())
+        .orderBy(F.col("__ts").asc_nulls_first(), F.col("__side"), F.col("__cr").asc_nulls_first(),
+                 F.col("__fp").asc_nulls_first())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     joined = rows.unionByName(spine_rows).withColumn("__m", F.last("__fp", ignorenulls=True).over(w))

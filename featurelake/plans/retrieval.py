@@ -195,9 +195,10 @@ def _asof_sql(spine: str, feature_table: str, keys: list[str], ts: str, created:
     on = " AND ".join(f"f.{k} = s.{k}" for k in keys)
     ttl = f" AND f.{ts} >= s.event_timestamp - INTERVAL {ttl_seconds} SECOND" if ttl_seconds else ""
     feats = ", ".join(f"f.{c}" for c in features)
+    tie = "".join(f", f.{c} DESC NULLS LAST" for c in features)
     return (
         f"SELECT s.__rid, {feats}, row_number() OVER (PARTITION BY s.__rid ORDER BY f.{ts} DESC NULLS LAST, "
-        f"f.{created} DESC NULLS LAST) AS __rn FROM {spine} s LEFT JOIN {feature_table} f ON {on} "
+        f"f.{created} DESC NULLS LAST{tie}) AS __rn FROM {spine} s LEFT JOIN {feature_table} f ON {on} "
         f"AND f.{ts} <= s.event_timestamp{ttl}"
     )
 

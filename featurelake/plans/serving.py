@@ -371,7 +371,8 @@ def _latest_sql(where: str = "") -> str:
     cond = f" AND {where}" if where else ""
     return ("SELECT driver_id, datetime AS event_ts, created AS created_ts, conv_rate, acc_rate, avg_daily_trips "
             f"FROM driver_stats WHERE datetime IS NOT NULL{cond} "
-            "QUALIFY row_number() OVER (PARTITION BY driver_id ORDER BY datetime DESC, created DESC NULLS LAST) = 1")
+            "QUALIFY row_number() OVER (PARTITION BY driver_id ORDER BY datetime DESC, created DESC NULLS LAST, "
+            "conv_rate DESC NULLS LAST, acc_rate DESC NULLS LAST, avg_daily_trips DESC NULLS LAST) = 1")
 
 
 _SNAP = _latest_sql()
@@ -387,7 +388,8 @@ EXPIRE_DRIVER_SNAPSHOT_SQL = (f"SELECT * FROM ({_SNAP}) WHERE event_ts >= TIMEST
                               "- INTERVAL 7200 SECOND")
 LATEST_TRIPS_FROM_QUERY_SQL = (
     "SELECT driver_id, event_timestamp, created_timestamp, trips FROM pair_trips WHERE trips IS NOT NULL "
-    "QUALIFY row_number() OVER (PARTITION BY driver_id ORDER BY event_timestamp DESC, created_timestamp DESC NULLS LAST) = 1")
+    "QUALIFY row_number() OVER (PARTITION BY driver_id ORDER BY event_timestamp DESC, created_timestamp DESC NULLS LAST, "
+    "trips DESC NULLS LAST) = 1")
 LOOKUP_DRIVER_STATS_SQL = (f"SELECT r.request_id, r.driver_id, s.conv_rate, s.acc_rate, s.avg_daily_trips "
                            f"FROM lookup_requests r LEFT JOIN ({_SNAP}) s ON s.driver_id = r.driver_id")
 LOOKUP_DRIVER_STATS_WITH_STATUS_SQL = (
@@ -414,9 +416,11 @@ DRIVER_LOOKUP_METRICS_SQL = " UNION ALL ".join(
     f"count(*) FILTER (WHERE {f}_status = 'NULL_VALUE') AS null_value FROM ({LOOKUP_DRIVER_STATS_FRESHNESS_SQL})"
     for f in DRIVER_FEATURES)
 _CUST = ("SELECT customer_id, current_balance, avg_passenger_count, lifetime_trip_count FROM customer_profile "
-         "QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY datetime DESC, created DESC NULLS LAST) = 1")
+         "QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY datetime DESC, created DESC NULLS LAST, "
+         "current_balance DESC NULLS LAST, avg_passenger_count DESC NULLS LAST, lifetime_trip_count DESC NULLS LAST) = 1")
 _PAIR = ("SELECT customer_id, driver_id, trips, cancel_rate FROM pair_trips QUALIFY row_number() OVER "
-         "(PARTITION BY customer_id, driver_id ORDER BY event_timestamp DESC, created_timestamp DESC NULLS LAST) = 1")
+         "(PARTITION BY customer_id, driver_id ORDER BY event_timestamp DESC, created_timestamp DESC NULLS LAST, "
+         "trips DESC NULLS LAST, cancel_rate DESC NULLS LAST) = 1")
 LOOKUP_ALL_VIEWS_SQL = (
     "WITH r AS (SELECT request_id, driver_id, CASE WHEN regexp_matches(regexp_replace(customer_key, '^\\s+|\\s+$', '', 'g'), "
     "'^[0-9]+$') THEN TRY_CAST(regexp_replace(customer_key, '^\\s+|\\s+$', '', 'g') AS BIGINT) END AS customer_id "

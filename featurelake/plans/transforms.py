@@ -87,7 +87,8 @@ DRIVER_STATS_FIRST_OCTOBER_WEEK_SQL = (
 DRIVER_STATS_VERSIONS_SQL = (
     "SELECT driver_id, datetime, created, conv_rate, acc_rate, avg_daily_trips FROM driver_stats "
     "WHERE datetime IS NOT NULL QUALIFY row_number() OVER (PARTITION BY driver_id, datetime "
-    "ORDER BY created DESC NULLS LAST) = 1")
+    "ORDER BY created DESC NULLS LAST, conv_rate DESC NULLS LAST, acc_rate DESC NULLS LAST, "
+    "avg_daily_trips DESC NULLS LAST) = 1")
 CONFORMED_DRIVER_STATS_SQL = (
     "SELECT driver_id, datetime, created, CASE WHEN isnan(conv_rate) THEN NULL ELSE conv_rate END AS conv_rate, "
     "CASE WHEN isnan(acc_rate) THEN NULL ELSE acc_rate END AS acc_rate, avg_daily_trips FROM driver_stats")
