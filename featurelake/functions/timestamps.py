@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 # Accepted time text: date, 'T' or space, time, optional fraction of 1 to 6 digits, then
 # 'Z', a +HH:MM / -HH:MM offset, or nothing (which means UTC).
 TIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_PARSE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
@@ -39,10 +38,11 @@ def parse_time_text(text: Column) -> Column:
 
     Text that fits none of these styles, or names an impossible date, gives null.
     """
+    # the strict pattern decides what is accepted; the cast then reads the checked text, with
+    # 'Z' appended to naive text so that it means UTC in any session time zone
     well_formed = text.rlike(TIME_TEXT_PATTERN)
-    normalized = F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2}) ", "$1T")
-    zoned = F.when(normalized.rlike(r"(Z|[+-]\d{2}:\d{2})$"), normalized).otherwise(F.concat(normalized, F.lit("Z")))
-    return F.when(well_formed, F.try_to_timestamp(zoned, F.lit(_PARSE_FORMAT)))
+    zoned = F.when(F.substring(text, 20, 20).rlike(r"(Z|[+-]\d{2}:\d{2})$"), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(well_formed, zoned.try_cast("timestamp"))
 
 
 def naive_as_utc(ts_ntz: Column) -> Column:

@@ -170,20 +170,18 @@ def deliver_in_batches(df: DataFrame, make_writer: Callable[[int], Callable[[lis
     each batch (a list of ``Row``). Writers should upsert by document id, so a retried task
     rewrites the same documents instead of adding new ones.
     """
+    from pyspark import TaskContext
 
-    def run(index: int, rows: Iterable) -> Iterable:
-        send = make_writer(index)
+    def run(rows: Iterable) -> None:
+        ctx = TaskContext.get()
+        send = make_writer(ctx.partitionId() if ctx else 0)
         batch = []
-        sent = 0
         for r in rows:
             batch.append(r)
             if len(batch) >= batch_size:
                 send(batch)
-                sent += len(batch)
                 batch = []
         if batch:
             send(batch)
-            sent += len(batch)
-        yield sent
 
-    df.rdd.mapPartitionsWithIndex(run).sum()
+    df.foreachPartition(run)

@@ -116,3 +116,32 @@ def test_message_validity_and_causes(spark):
     rows = {r.driver_id: r for r in feature_rows(parse_messages(df)).collect()}
     assert rows[2].conv_rate == 1.0 and rows[2].acc_rate is None and rows[2].avg_daily_trips is None
     assert rows[1].avg_daily_trips == 3 and rows[1].event_ts == rows[2].event_ts
+
+
+def test_documents_delivered_in_batches(spark, tmp_path):
+    import json
+
+    from featurelake.operators.layouts import deliver_in_batches, export_documents
+
+    ts = datetime(2026, 11, 1, tzinfo=timezone.utc)
+    snap = spark.createDataFrame([(i, ts, None, float(i)) for i in range(23)],
+                                 "driver_id bigint, event_ts timestamp, created_ts timestamp, conv_rate float").repartition(3)
+    docs = export_documents("p", "v", snap, [("driver_id", "INT64")], [("conv_rate", "FLOAT")])
+    ids = {r.document_id for r in docs.collect()}
+    assert len(ids) == 23 and all(len(i) == 32 for i in ids)
+    key = struct.pack("<I", 2) + b"driver_id" + struct.pack("<II", 4, 8) + struct.pack("<q", 5)
+    assert murmur3_x64_128(key).hex() in ids
+    folder = tmp_path / "docs"
+    folder.mkdir()
+
+    def make_writer(pid):
+        counter = iter(range(10**6))
+
+        def send(batch):
+            with open(folder / f"{pid}-{next(counter)}.json", "w") as fh:
+                json.dump([r.document_id for r in batch], fh)
+        return send
+
+    deliver_in_batches(docs, make_writer, batch_size=5)
+    sent = [json.loads(p.read_text()) for p in folder.iterdir()]
+    assert all(len(b) <= 5 for b in sent) and sorted(i for b in sent for i in b) == sorted(ids)
