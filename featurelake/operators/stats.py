@@ -177,9 +177,9 @@ def feature_quantiles(df: DataFrame, features: Sequence[str], probs: Sequence[fl
     return row.select(F.inline(F.array(*items)))
 
 
-def feature_top_values(df: DataFrame, feature: str, k: int = 10) -> DataFrame:
+def feature_top_values(df: DataFrame, feature: str, k: int = 10, with_length: bool = False) -> DataFrame:
     """Most frequent non-null values with ranks (count descending, smaller value first) and
-    the number of distinct values."""
+    the number of distinct values; ``with_length`` adds the mean length of the values as text."""
     grouped = df.where(F.col(feature).isNotNull()).groupBy(feature).agg(F.count("*").alias("count"))
     distinct = grouped.agg(F.count("*")).scalar()
     top = grouped.orderBy(F.col("count").desc(), F.col(feature).asc()).limit(k)
@@ -187,7 +187,10 @@ def feature_top_values(df: DataFrame, feature: str, k: int = 10) -> DataFrame:
         "rank",
         F.row_number().over(Window.orderBy(F.col("count").desc(), F.col(feature).asc())).cast("int"),
     )
-    return ranked.select("rank", F.col(feature).cast("string").alias("value"), "count", distinct.alias("distinct"))
+    mean_len = df.where(F.col(feature).isNotNull()).agg(F.avg(F.length(F.col(feature).cast("string")))).scalar()
+    return ranked.select("rank", F.col(feature).cast("string").alias("value"), "count", distinct.alias("distinct"),
+                         mean_len.alias("mean_length")) if with_length else ranked.select(
+        "rank", F.col(feature).cast("string").alias("value"), "count", distinct.alias("distinct"))
 
 
 def feature_cross_stats(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
@@ -243,3 +246,83 @@ def monthly_drift(df: DataFrame, value: str, ts: str) -> DataFrame:
     b = b.join(present_a, "month_a", "left_semi")
     out = linf_distance(a, b, value, ["month_a", "month_b"])
     return out.select(F.date_format("month_a", "yyyy-MM").alias("month_a"), F.date_format("month_b", "yyyy-MM").alias("month_b"), "linf")
+
+
+def categorical_lift(df: DataFrame, x: str, y: str) -> DataFrame:
+    """Lift of each pair of values: ``P(x=a, y=b) / (P(x=a) P(y=b))`` over rows with both non-null.
+
+    Joint counts are one grouped aggregate; the marginals come from summing them, so the table
+    never holds more than one row per observed pair.
+    """
+    both = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    joint = both.groupBy(x, y).agg(F.count("*").alias("n_xy"))
+    px = joint.groupBy(x).agg(F.sum("n_xy").alias("n_x"))
+    py = joint.groupBy(y).agg(F.sum("n_xy").alias("n_y"))
+    total = joint.agg(F.sum("n_xy").alias("n")).scalar()
+    return (joint.join(px, x).join(py, y)
+            .select(F.col(x).cast("string").alias("x_value"), F.col(y).cast("string").alias("y_value"),
+                    "n_xy", (F.col("n_xy") * total / (F.col("n_x") * F.col("n_y"))).alias("lift")))
+
+
+def weighted_profile(df: DataFrame, features: Sequence[str], weight: str) -> DataFrame:
+    """Weighted count, mean, population deviation and lower weighted median per feature.
+
+    The median is the smallest value whose cumulative weight reaches half the total, found by
+    bucketed selection (grouped weight sums per bucket; no task holds all values).
+    """
+    spark = df.sparkSession
+    rows = []
+    for f in features:
+        v, w = _valid(F.col(f)), F.col(weight).cast("double")
+        ok = v.isNotNull() & w.isNotNull() & (w > 0)
+        base = df.where(ok).select(v.alias("v"), w.alias("w"))
+        s = base.agg(F.sum("w").alias("sw"), F.sum(F.col("w") * F.col("v")).alias("swx"),
+                     F.sum(F.col("w") * F.col("v") * F.col("v")).alias("swxx")).first()
+        if not s["sw"]:
+            rows.append((f, 0.0, None, None, None))
+            continue
+        mean = s["swx"] / s["sw"]
+        var = max(s["swxx"] / s["sw"] - mean * mean, 0.0)
+        median = weighted_quantile(base, "v", "w", s["sw"] / 2)
+        rows.append((f, float(s["sw"]), mean, math.sqrt(var), median))
+    return spark.createDataFrame(rows, "feature string, weight_sum double, mean double, std_dev double, median double")
+
+
+def byte_lengths(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per string or binary feature: non-null count and mean, min and max length in bytes."""
+    aggs = []
+    for f in features:
+        n = F.octet_length(F.col(f))
+        aggs += [F.count(n).alias(f"{f}__n"), F.avg(n).alias(f"{f}__mean"), F.min(n).alias(f"{f}__min"),
+                 F.max(n).alias(f"{f}__max")]
+    row = df.agg(*aggs)
+    items = [F.struct(F.lit(f).alias("feature"), F.col(f"{f}__n").alias("num_values"),
+                      F.col(f"{f}__mean").alias("mean_bytes"), F.col(f"{f}__min").cast("bigint").alias("min_bytes"),
+                      F.col(f"{f}__max").cast("bigint").alias("max_bytes")) for f in features]
+    return row.select(F.inline(F.array(*items)))
+
+
+def weighted_quantile(df: DataFrame, value: str, weight: str, target: float) -> float | None:
+    """Smallest value whose cumulative weight (values in ascending order) reaches ``target``.
+
+    Each pass sums weights per equal-width bucket of the current range and narrows to the
+    bucket where the running sum crosses the target, until the range is one value.
+    """
+    b = df.agg(F.min(value).alias("lo"), F.max(value).alias("hi")).first()
+    lo, hi, need = b["lo"], b["hi"], target
+    if lo is None:
+        return None
+    while lo != hi:
+        bucket = F.least(F.floor((F.col(value) - F.lit(lo)) / F.lit(hi - lo) * F.lit(SELECTION_BUCKETS)),
+                         F.lit(SELECTION_BUCKETS - 1)).cast("int")
+        rows = (df.where(F.col(value).between(lo, hi)).groupBy(bucket.alias("b"))
+                .agg(F.sum(weight).alias("w"), F.min(value).alias("lo"), F.max(value).alias("hi")).collect())
+        seen = 0.0
+        for r in sorted(rows, key=lambda r: r["b"]):
+            if seen + r["w"] >= need:
+                lo, hi, need = r["lo"], r["hi"], need - seen
+                break
+            seen += r["w"]
+        else:
+            return hi
+    return lo

@@ -31,8 +31,14 @@ def validate_rows(df: DataFrame, check: Column, drop_invalid: bool = False, flag
 
 @dataclass(frozen=True)
 class Constraint:
-    """A dataset constraint. ``kind`` is ``presence`` (violation: null), ``range`` (violation:
-    NaN or outside ``[low, high]``; null is not a violation) or ``min_rows``."""
+    """A dataset constraint.
+
+    ``kind`` is ``presence`` (violation: null), ``range`` (violation: NaN or outside
+    ``[low, high]``; null is not a violation), ``domain`` (violation: a non-null value not in
+    ``allowed``), ``domain_mass`` (violation count: values outside ``allowed``, failing when the
+    share inside is below ``min_mass``), ``shape`` (violation: a list whose length is outside
+    ``[min_length, max_length]``) or ``min_rows``.
+    """
 
     name: str
     feature: str | None
@@ -40,6 +46,10 @@ class Constraint:
     low: float | None = None
     high: float | None = None
     min_rows: int | None = None
+    allowed: tuple = ()
+    min_mass: float | None = None
+    min_length: int | None = None
+    max_length: int | None = None
 
 
 def validate_dataset(df: DataFrame, constraints: Sequence[Constraint]) -> DataFrame:
@@ -53,6 +63,18 @@ def validate_dataset(df: DataFrame, constraints: Sequence[Constraint]) -> DataFr
             aggs.append(F.count_if(F.col(c.feature).isNull()).alias(f"v{i}"))
         elif c.kind == "range":
             aggs.append(F.count_if(~in_range_or_null(F.col(c.feature), c.low, c.high)).alias(f"v{i}"))
+        elif c.kind in ("domain", "domain_mass"):
+            col = F.col(c.feature)
+            aggs.append(F.count_if(col.isNotNull() & ~col.isin(*c.allowed)).alias(f"v{i}"))
+            aggs.append(F.count(col).alias(f"n{i}"))
+        elif c.kind == "shape":
+            size = F.size(F.col(c.feature))
+            bad = F.lit(False)
+            if c.min_length is not None:
+                bad = bad | (size < c.min_length)
+            if c.max_length is not None:
+                bad = bad | (size > c.max_length)
+            aggs.append(F.count_if(F.col(c.feature).isNotNull() & bad).alias(f"v{i}"))
         elif c.kind == "min_rows":
             aggs.append(F.lit(0).alias(f"v{i}"))
         else:
@@ -61,8 +83,13 @@ def validate_dataset(df: DataFrame, constraints: Sequence[Constraint]) -> DataFr
     items = []
     for i, c in enumerate(constraints):
         v = F.col(f"v{i}").cast("bigint")
+        passed = v == 0
         if c.kind == "min_rows":
             v = F.greatest(F.lit(int(c.min_rows)) - F.col("__rows"), F.lit(0)).cast("bigint")
+            passed = v == 0
+        elif c.kind == "domain_mass":
+            n = F.col(f"n{i}")
+            passed = (n == 0) | ((n - v) / n >= F.lit(float(c.min_mass or 1.0)))
         items.append(F.struct(F.lit(c.name).alias("constraint_name"), F.lit(c.feature).cast("string").alias("feature"),
-                              v.alias("violations"), (v == 0).alias("passed")))
+                              v.alias("violations"), passed.alias("passed")))
     return row.select(F.inline(F.array(*items)))

@@ -48,13 +48,16 @@ def historical_features(
     refs: Sequence[str] | FeatureService,
     full_feature_names: bool = False,
     match_indicators: bool = False,
+    bucket_seconds: int | dict[str, int] | None = None,
 ) -> DataFrame:
     """The spine with the as-of value of every referenced feature.
 
     Unknown views or features and output-name collisions fail before any job runs. A spine
     missing a view's join key fails. Naive (TIMESTAMP_NTZ) spine times are read as UTC.
     With ``match_indicators`` a boolean ``<view>__matched`` column per view tells whether a
-    feature row was found within its TTL.
+    feature row was found within its TTL. ``bucket_seconds`` (one value, or one per view name)
+    sets the time bucket that splits each key's history over tasks; narrower buckets spread a
+    hot key further at the cost of copying more boundary rows.
     """
     if isinstance(refs, FeatureService):
         refs = refs.references()
@@ -82,6 +85,7 @@ def historical_features(
             ttl_seconds=view.ttl,
             output_names={r.feature: r.output_name for r in group},
             match_indicator=f"{view.name}__matched" if match_indicators else None,
+            bucket_seconds=bucket_seconds.get(view.name) if isinstance(bucket_seconds, dict) else bucket_seconds,
         )
     return out
 
@@ -171,6 +175,19 @@ def orders_match_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def trips_label_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lift between each avg_daily_trips value and the order label in the driver training set.
+
+    A lift far from 1 marks values that carry label information; values seen only with one
+    label, or rare values with extreme lift, are worth a look before training.
+    """
+    from featurelake.operators.stats import categorical_lift
+
+    ts = orders_with_driver_stats(spark, tables_dir)
+    return categorical_lift(ts, "avg_daily_trips", "order_is_success").withColumnRenamed(
+        "x_value", "avg_daily_trips").withColumnRenamed("y_value", "order_is_success")
+
+
 def resolved_feature_references(spark: SparkSession, tables_dir: str,
                                 refs: Sequence[str] = ("driver_hourly_stats:conv_rate", "driver_hourly_stats:avg_daily_trips",
                                                        "customer_daily_profile:current_balance",
@@ -275,3 +292,12 @@ ORDERS_MATCH_RATE_SQL = (
     "UNION ALL SELECT 'customer_daily_profile', count(*), count(*) FILTER (WHERE n > 0), count(*) FILTER (WHERE n > 0) / count(*) FROM c "
     "UNION ALL SELECT 'customer_driver_combined', count(*), count(*) FILTER (WHERE n > 0), count(*) FILTER (WHERE n > 0) / count(*) FROM p"
 )
+
+TRIPS_LABEL_LIFT_SQL = (
+    f"WITH t AS ({ORDERS_WITH_DRIVER_STATS_SQL}), "
+    "j AS (SELECT avg_daily_trips AS x, order_is_success AS y, count(*) AS n_xy FROM t "
+    "WHERE avg_daily_trips IS NOT NULL AND order_is_success IS NOT NULL GROUP BY 1, 2), "
+    "px AS (SELECT x, sum(n_xy) AS n_x FROM j GROUP BY 1), py AS (SELECT y, sum(n_xy) AS n_y FROM j GROUP BY 1) "
+    "SELECT CAST(j.x AS VARCHAR) AS avg_daily_trips, CAST(j.y AS VARCHAR) AS order_is_success, j.n_xy, "
+    "j.n_xy * (SELECT sum(n_xy) FROM j) / (px.n_x * py.n_y) AS lift FROM j JOIN px USING (x) JOIN py USING (y)"
+)

@@ -217,3 +217,24 @@ def test_validation(spark):
         df, [Constraint("range", "rate", "range", 0.0, 1.0), Constraint("presence", "trips", "presence"),
              Constraint("min_rows", None, "min_rows", min_rows=10)]).collect()}
     assert res == {("range", "rate"): (2, False), ("presence", "trips"): (1, False), ("min_rows", None): (6, False)}
+
+
+def test_lift_weights_lengths_and_domain(spark):
+    from featurelake.operators.stats import byte_lengths, categorical_lift, weighted_profile
+
+    df = spark.createDataFrame([("a", 1), ("a", 1), ("b", 0), ("b", 1), (None, 1)], "x string, y int")
+    lift = {(r.x_value, r.y_value): r.lift for r in categorical_lift(df, "x", "y").collect()}
+    assert lift[("a", "1")] == pytest.approx((2 / 4) / ((2 / 4) * (3 / 4)))
+    assert lift[("b", "0")] == pytest.approx((1 / 4) / ((2 / 4) * (1 / 4)))
+    w = spark.createDataFrame([(1.0, 1.0), (2.0, 1.0), (10.0, 3.0), (float("nan"), 5.0), (4.0, None)], "v double, w double")
+    r = weighted_profile(w, ["v"], "w").first()
+    assert (r.weight_sum, r.mean, r.median) == (5.0, pytest.approx(33 / 5), 10.0)
+    lens = byte_lengths(df, ["x"]).first()
+    assert (lens.num_values, lens.min_bytes, lens.max_bytes) == (4, 1, 1)
+    rows = spark.createDataFrame([("a", [1, 2]), ("a", [1]), ("b", None), ("b", [1, 2, 3]), (None, [1, 2])],
+                                 "x string, a array<int>")
+    res = {r.constraint_name: (r.violations, r.passed) for r in validate_dataset(rows, [
+        Constraint("domain", "x", "domain", allowed=("a",)),
+        Constraint("mass", "x", "domain_mass", allowed=("a",), min_mass=0.5),
+        Constraint("shape", "a", "shape", min_length=2, max_length=2)]).collect()}
+    assert res == {"domain": (2, False), "mass": (2, True), "shape": (2, False)}
