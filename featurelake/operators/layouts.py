@@ -68,12 +68,14 @@ def decode_entity_key(key: Column, keys: Sequence[tuple[str, str]]) -> list[Colu
 def import_serving_dump(cells: DataFrame, keys: Sequence[tuple[str, str]], features: Sequence[tuple[str, str]]) -> DataFrame:
     """Typed feature columns from ``(entity_key, feature_name, value, event_ts)`` cells.
 
-    One row per entity key; the pivot is over the known feature names, so it takes one pass.
+    One row per entity key, from one grouped aggregate over the known feature names (a
+    partial aggregate, so one shuffle).
     """
     names = [f for f, _ in features]
-    wide = cells.groupBy("entity_key").pivot("feature_name", names).agg(F.first("value"))
-    ts = cells.groupBy("entity_key").agg(F.max("event_ts").alias("event_ts"))
-    wide = wide.join(ts, "entity_key")
+    wide = cells.groupBy("entity_key").agg(
+        *[F.max(F.when(F.col("feature_name") == f, F.col("value"))).alias(f) for f in names],
+        F.max("event_ts").alias("event_ts"),
+    )
     return wide.select(
         *decode_entity_key(F.col("entity_key"), keys),
         "event_ts",

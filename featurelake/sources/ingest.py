@@ -31,30 +31,39 @@ def ingest_append(df: DataFrame, path: str, columns: Sequence[str], rows_per_fil
     writer.parquet(path)
 
 
+def _cluster_by(df: DataFrame, column: str, spread: int) -> DataFrame:
+    """Cluster rows by a partition column, each value spread over up to ``spread`` tasks.
+
+    Clustering keeps the number of files per folder small; the spread keeps one busy date
+    from becoming one task.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(int(spread)))
+    return df.repartition(column, salt)
+
+
 def ingest_partitioned(df: DataFrame, path: str, event_ts: str, date_column: str = "date",
-                       columns: Sequence[str] | None = None) -> None:
+                       columns: Sequence[str] | None = None, spread: int = 8) -> None:
     """Append rows to a source partitioned by date, one folder per date value.
 
-    When the input lacks ``date_column`` it is derived as the UTC date of ``event_ts``. Rows
-    are clustered by date before the write so each task writes few folders.
+    When the input lacks ``date_column`` it is derived as the UTC date of ``event_ts``.
     """
     cols = list(columns) if columns else [c for c in df.columns if c != date_column]
     check_columns(df.drop(date_column) if date_column in df.columns else df, cols, exact=False)
     if date_column not in df.columns:
         df = df.withColumn(date_column, utc_date(F.col(event_ts)))
-    out = df.select(*cols, date_column).repartition(date_column)
+    out = _cluster_by(df.select(*cols, date_column), date_column, spread)
     out.write.mode("append").partitionBy(date_column).parquet(path)
 
 
 def ingest_table(spark: SparkSession, df: DataFrame, table: str, event_ts: str, location: str | None = None,
-                 day_column: str = "event_day") -> None:
+                 day_column: str = "event_day", spread: int = 8) -> None:
     """Append rows to a catalog table partitioned by the UTC day of ``event_ts``.
 
     The table is created (partitioned) on first use; later calls append. The day column is
     part of the table and is dropped again by :func:`read_ingested_table`.
     """
     staged = df.withColumn(day_column, utc_date(F.col(event_ts)))
-    writer = staged.repartition(day_column).write.mode("append").partitionBy(day_column).format("parquet")
+    writer = _cluster_by(staged, day_column, spread).write.mode("append").partitionBy(day_column).format("parquet")
     if location and not spark.catalog.tableExists(table):
         writer = writer.option("path", location)
     writer.saveAsTable(table)
@@ -75,8 +84,8 @@ def export_dataset(df: DataFrame, *, table: str | None = None, path: str | None
                    table_location: str | None = None) -> None:
     """Write a training set to a catalog table and/or to files for handover.
 
-    The data is computed once per target; for both targets, write the files first and point
-    the table at them, or pass ``table_location``.
+    With both targets the data is computed and written once: the files are written, then the
+    table is registered over those same files.
     """
     if table is None and path is None:
         raise DefinitionError("give a table, a path or both")
@@ -84,8 +93,8 @@ def export_dataset(df: DataFrame, *, table: str | None = None, path: str | None
         df.write.format(file_format).save(path)
     if table is not None:
         spark = df.sparkSession
-        if path is not None and file_format == "parquet" and table_location is None:
-            spark.read.parquet(path).write.format("parquet").option("path", f"{path.rstrip('/')}_table").saveAsTable(table)
+        if path is not None and table_location is None:
+            spark.catalog.createTable(table, path=path, source=file_format)
         else:
             w = df.write.format("parquet")
             if table_location:
