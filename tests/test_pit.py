@@ -149,3 +149,18 @@ def test_missing_spine_key_fails(spark):
     feats = spark.createDataFrame([(1, h(-1), h(-1), 0.1, 1)], FEATS)
     with pytest.raises(DefinitionError):
         point_in_time_join(spine, feats, join_keys=["driver_id"], feature_ts="datetime", feature_columns=["conv_rate"])
+
+
+def test_hot_key_is_spread_over_tasks(spark):
+    from pyspark.sql import functions as F
+
+    # one key holds every row: its history must still land in many window partitions
+    feats = [(1, h(i / 2), h(i / 2), 0.5, i) for i in range(24 * 2 * 20)]
+    spine = [(i, 1, h(i / 2 + 0.25)) for i in range(24 * 2 * 20)]
+    s = spark.createDataFrame(spine, SPINE)
+    f = spark.createDataFrame(feats, FEATS)
+    res = point_in_time_join(s, f, join_keys=["driver_id"], feature_ts="datetime", created_ts="created",
+                             feature_columns=["trips"], ttl_seconds=7200)
+    parts = res.select(F.spark_partition_id().alias("p")).distinct().count()
+    assert parts >= 4
+    assert res.where(F.col("trips").isNull()).count() == 0
