@@ -1,7 +1,7 @@
 """Serving snapshots: one row per key, kept as versioned Parquet folders.
 
 A job must not overwrite the files it reads, so each write goes to a new version folder and
-a commit row naming it is appended to the store's commit log afterwards. Readers take the
+a commit marker naming it is published afterwards. Readers take the
 newest committed version; a crash before the commit leaves the previous version current.
 """
 
@@ -9,21 +9,16 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from featurelake.commits import CommitMarkers
 from featurelake.operators.latest import latest_per_key
 
 SNAPSHOT_COLUMNS = ("event_ts", "created_ts")
-_COMMIT_SCHEMA = T.StructType([
-    T.StructField("view_name", T.StringType()),
-    T.StructField("version", T.LongType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("committed_at", T.TimestampType()),
-])
 
 
 def upsert(old: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -47,26 +42,26 @@ def expire(snapshot: DataFrame, as_of: datetime | str, max_age_seconds: int, eve
 
 
 class SnapshotStore:
-    """Versioned snapshot tables under one root folder."""
+    """Versioned snapshot tables under one root folder.
+
+    Version ``n`` of a view is a Parquet folder; it becomes current when its commit marker
+    ``_commits/<view>/v<n>`` is published.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.commits = f"{self.root}/_commits"
 
-    def _log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.commits)
-        except Exception as err:  # no commit written yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return self.spark.createDataFrame([], _COMMIT_SCHEMA)
-            raise
+    def _markers(self, view_name: str) -> CommitMarkers:
+        return CommitMarkers(self.spark, f"{self.root}/_commits/{view_name}")
 
     def current(self, view_name: str) -> tuple[int, str] | None:
         """``(version, path)`` of the newest committed version, or None."""
-        rows = (self._log().where(F.col("view_name") == view_name)
-                .orderBy(F.col("version").desc()).limit(1).collect())
-        return (rows[0]["version"], rows[0]["path"]) if rows else None
+        markers = self._markers(view_name)
+        names = markers.names()
+        if not names:
+            return None
+        return int(names[-1][1:]), markers.read(names[-1])
 
     def read(self, view_name: str, schema: T.StructType | None = None) -> DataFrame | None:
         cur = self.current(view_name)
@@ -75,8 +70,7 @@ class SnapshotStore:
         return self.spark.read.parquet(cur[1])
 
     def committed(self, view_name: str, version: int) -> bool:
-        log = self._log()
-        return log.where((F.col("view_name") == view_name) & (F.col("version") == version)).limit(1).count() > 0
+        return self._markers(view_name).exists(f"v{version:012d}")
 
     def write(self, view_name: str, df: DataFrame, version: int | None = None) -> str:
         """Write a new version and commit it; returns the version folder.
@@ -91,8 +85,7 @@ class SnapshotStore:
             version = (cur[0] + 1) if cur else 1
         path = f"{self.root}/{view_name}/v{version:06d}-{uuid.uuid4().hex[:8]}"
         df.write.parquet(path)
-        row = [(view_name, version, path, datetime.now(timezone.utc))]
-        self.spark.createDataFrame(row, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commits)
+        self._markers(view_name).publish(f"v{version:012d}", path)
         return path
 
     def upsert(self, view_name: str, batch: DataFrame, keys: Sequence[str], newer_only: bool = False,

@@ -9,6 +9,7 @@ log append is safe. Lookups are left joins of request tables to snapshots.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,14 +97,30 @@ def materialize(spark: SparkSession, registry: Registry, store: SnapshotStore, l
     if start > end:
         raise DefinitionError(f"start {start.isoformat()} is after end {end.isoformat()}")
     chosen = [registry.view(v) for v in views] if views else registry.online_views()
+    return _load_views(spark, store, log, [(v, start) for v in chosen], end, now)
+
+
+def _load_views(spark: SparkSession, store: SnapshotStore, log: LoadLog, plan: list[tuple[FeatureView, datetime]],
+                end: datetime, now: datetime | None) -> list[tuple]:
+    """Load several views' ranges concurrently (independent Spark jobs), then log them.
+
+    The log rows are appended once, after every data write: a crash in between leaves views
+    loaded but unlogged, and rerunning loads the same ranges again with the same result.
+    """
     recorded = now or datetime.now(timezone.utc)
-    rows = []
-    for view in chosen:
-        batch = view_snapshot_rows(spark, view, start, end)
-        store.upsert(view.name, batch, view.join_keys)
-        row = (view.name, view.definition_hash, start, end, recorded)
-        log.append([row])
-        rows.append(row)
+
+    def load(item):
+        view, start = item
+        store.upsert(view.name, view_snapshot_rows(spark, view, start, end), view.join_keys)
+        return (view.name, view.definition_hash, start, end, recorded)
+
+    if len(plan) == 1:
+        rows = [load(plan[0])]
+    else:
+        with ThreadPoolExecutor(max_workers=min(len(plan), 4)) as pool:
+            rows = list(pool.map(load, plan))
+    if rows:
+        log.append(rows)
     return rows
 
 
@@ -127,10 +144,10 @@ def materialize_incremental(spark: SparkSession, registry: Registry, store: Snap
                 raise DefinitionError(f"view {view.name!r} has no load history and no TTL to start from")
             start = now - timedelta(seconds=view.ttl)
         plan.append((view, start))
-    rows = []
     for view, start in plan:
-        rows += materialize(spark, registry, store, log, start, end, [view.name], now=now)
-    return rows
+        if start > end:
+            raise DefinitionError(f"view {view.name!r}: start {start.isoformat()} is after end {end.isoformat()}")
+    return _load_views(spark, store, log, plan, end, now)
 
 
 # --- jobs over a folder of tables ------------------------------------------------------
