@@ -13,9 +13,9 @@ bucket splits a hot key's history over many tasks:
 
 * with a TTL, a feature row also goes into the next bucket when it lies within the TTL of
   that bucket's start, so each bucket is self-contained (one exchange in all);
-* without a TTL, each bucket is seeded with the newest feature row of all earlier buckets,
-  found from per-bucket maxima (a small partial aggregate and a window over one row per
-  key and bucket).
+* without a TTL, each bucket holding spine rows is seeded with the newest feature row of
+  all earlier buckets, found from per-bucket maxima (one partial aggregate over both sides
+  and a window over one row per key and bucket).
 """
 
 from __future__ import annotations
@@ -129,17 +129,23 @@ def point_in_time_join(
         )
         rows = feature_rows(feat_b)
     else:
-        per_bucket = feat.groupBy(*kcols, "__b").agg(
-            F.max_by("__fp", F.struct("__ts", "__cr", "__fp")).alias("__fp")
+        # One partial aggregate over both sides gives, per key and bucket, the newest feature
+        # row and whether any spine row needs a seed there; max_by skips the spine rows
+        # because their ordering value is null.
+        feat_marks = feat.select(*kcols, "__b", "__fp", F.struct("__ts", "__cr", "__fp").alias("__ord"),
+                                 F.lit(False).alias("__wants"))
+        ord_type = feat_marks.schema["__ord"].dataType
+        marks = feat_marks.unionByName(
+            sp.where(usable).select(*kcols, "__b", F.lit(None).cast(fp_type).alias("__fp"),
+                                    F.lit(None).cast(ord_type).alias("__ord"), F.lit(True).alias("__wants"))
         )
-        spine_buckets = sp.where(usable).select(*kcols, "__b").distinct()
-        seq = per_bucket.select(*kcols, "__b", "__fp", F.lit(1).alias("__o")).unionByName(
-            spine_buckets.select(*kcols, "__b", F.lit(None).cast(fp_type).alias("__fp"), F.lit(0).alias("__o"))
+        per_bucket = marks.groupBy(*kcols, "__b").agg(
+            F.max_by("__fp", "__ord").alias("__fp"), F.bool_or("__wants").alias("__wants")
         )
-        before = Window.partitionBy(*kcols).orderBy("__b", "__o").rowsBetween(Window.unboundedPreceding, -1)
+        before = Window.partitionBy(*kcols).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
         seeds = (
-            seq.withColumn("__seed", F.last("__fp", ignorenulls=True).over(before))
-            .where((F.col("__o") == 0) & F.col("__seed").isNotNull())
+            per_bucket.withColumn("__seed", F.last("__fp", ignorenulls=True).over(before))
+            .where(F.col("__wants") & F.col("__seed").isNotNull())
             .select(*kcols, "__b", F.col("__seed.__mts").alias("__ts"), F.lit(None).cast(T.TimestampType()).alias("__cr"),
                     F.col("__seed").alias("__fp"))
         )
