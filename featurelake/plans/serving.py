@@ -40,6 +40,7 @@ LOG_SCHEMA = T.StructType([
 SNAPSHOT_TIME_COLUMNS = ["event_ts", "created_ts"]
 DRIVER_FEATURES = ["conv_rate", "acc_rate", "avg_daily_trips"]
 DRIVER_SNAPSHOT_COLUMNS = ["driver_id", "event_ts", "created_ts"] + DRIVER_FEATURES
+DAY_MICROS = 86_400 * 1_000_000
 
 
 def view_snapshot_rows(spark: SparkSession, view: FeatureView, start=None, end=None) -> DataFrame:
@@ -236,8 +237,16 @@ def driver_rows_missed_by_loads(spark: SparkSession, tables_dir: str) -> DataFra
         (F.col("view_name") == view.name) & (F.col("definition_hash") == view.definition_hash))
     intervals = [(utc(r["start_ts"]), utc(r["end_ts"]), utc(r["recorded_at"])) for r in log.collect()]
     segs = spark.createDataFrame(_coverage_segments(intervals) or [], "seg_start timestamp, seg_end timestamp, seg_recorded timestamp")
+    # Segments are disjoint, so listing each under the UTC days it touches gives at most one
+    # row per segment plus one per day of the log's span: a small table, safe to broadcast.
+    # Rows then meet only the segments of their own day (an equi-join) instead of all of them.
+    day_us = F.lit(DAY_MICROS)
+    seg_days = segs.select("*", F.explode(F.sequence(
+        F.floor(F.unix_micros("seg_start") / day_us), F.floor((F.unix_micros("seg_end") - 1) / day_us))).alias("seg_day"))
     stats = table(spark, tables_dir, "driver_stats")
-    hit = stats.join(F.broadcast(segs), (stats.datetime >= segs.seg_start) & (stats.datetime < segs.seg_end), "inner")
+    day = F.floor(F.unix_micros(stats.datetime) / day_us)
+    hit = stats.join(F.broadcast(seg_days), (day == seg_days.seg_day) & (stats.datetime >= seg_days.seg_start)
+                     & (stats.datetime < seg_days.seg_end), "inner")
     missed = hit.where(F.col("created").isNull() | (F.col("created") > F.col("seg_recorded")))
     return missed.select(*stats.columns)
 
