@@ -76,11 +76,12 @@ def parse_messages(messages: DataFrame, payload: str = "payload") -> DataFrame:
     ]
     found = F.concat_ws("; ", *[F.when(c, F.lit(msg)) for c, msg in checks])
     cause = F.when(found != "", found)
-    # a second generator keeps the ``valid`` filter above the projection that parsed the fields
-    df = df.select("*", F.explode(F.array(cause)).alias("cause"))
-    return df.withColumn("valid", F.col("cause").isNull()).drop(
-        "__v", *[f"__kind_{n}" for n in fields]
-    )
+    # The parsed fields and the cause leave through a second generator, so filters on any of
+    # them (``valid``, a load range on ``event_ts``) stay above the projection that parsed
+    # them instead of being pushed below it with the parse inlined into each condition.
+    parsed = F.struct(*[F.col(n) for n in fields], cause.alias("cause"))
+    df = df.select(*[F.col(f"`{c}`") for c in messages.columns], F.inline(F.array(parsed)))
+    return df.withColumn("valid", F.col("cause").isNull())
 
 
 def feature_rows(parsed: DataFrame) -> DataFrame:
