@@ -164,3 +164,28 @@ def test_hot_key_is_spread_over_tasks(spark):
     parts = res.select(F.spark_partition_id().alias("p")).distinct().count()
     assert parts >= 4
     assert res.where(F.col("trips").isNull()).count() == 0
+
+
+def test_no_ttl_seed_crosses_empty_buckets(spark):
+    # hourly buckets: key 1 has rows only in the first hours, spine rows come days later with
+    # buckets in between that hold neither side; key 2 has a tie at the newest event time
+    feats = [(1, h(0.1), h(0.2), 0.1, 1), (1, h(1.5), None, 0.2, 2), (1, h(1.5), h(1.6), 0.3, 3),
+             (2, h(3), h(3), 0.4, 4), (2, h(3), h(3.5), 0.5, 5), (3, h(100), h(100), 0.6, 6)]
+    spine = [(1, 1, h(50)), (2, 1, h(80.5)), (3, 1, h(1.55)), (4, 2, h(200)), (5, 3, h(99)), (6, None, h(50)),
+             (7, 1, None), (8, 1, h(50))]
+    got = run(spark, spine, feats, bucket_seconds=3600)
+    assert got == norm(brute_force(spine, feats, None))
+    by_order = {r[0]: r for r in got}
+    assert by_order[1][3:] == (0.3, 3) and by_order[4][3:] == (0.5, 5)
+    assert by_order[5][3:] == (None, None) and by_order[6][3:] == (None, None) and by_order[7][3:] == (None, None)
+
+
+def test_no_ttl_plan_has_three_exchanges_and_no_python(spark):
+    spine = spark.createDataFrame([(1, 1, h(0))], SPINE)
+    feats = spark.createDataFrame([(1, h(-1), h(-1), 0.1, 1)], FEATS)
+    res = point_in_time_join(spine, feats, join_keys=["driver_id"], feature_ts="datetime", created_ts="created",
+                             feature_columns=["conv_rate"])
+    plan = res._jdf.queryExecution().executedPlan().toString()
+    # per-bucket maxima with spine buckets, seeds per key, and the as-of window
+    assert plan.count("Exchange") == 3
+    assert "Python" not in plan and "ArrowEval" not in plan
