@@ -145,3 +145,18 @@ def test_documents_delivered_in_batches(spark, tmp_path):
     deliver_in_batches(docs, make_writer, batch_size=5)
     sent = [json.loads(p.read_text()) for p in folder.iterdir()]
     assert all(len(b) <= 5 for b in sent) and sorted(i for b in sent for i in b) == sorted(ids)
+
+
+def test_range_filter_over_parsed_messages(spark, odd_tables):
+    # a load range over the parsed archive keeps exactly the valid rows whose event time lies
+    # in it, the same as filtering the collected rows
+    from featurelake.operators.latest import time_range_filter
+
+    start, end = datetime(2026, 10, 1, tzinfo=timezone.utc), datetime(2026, 10, 15, tzinfo=timezone.utc)
+    archive = spark.read.parquet(f"{odd_tables}/feature_stream.parquet")
+    rows = feature_rows(parse_messages(archive))
+    got = sorted(tuple(r) for r in time_range_filter(rows, "event_ts", start, end).collect())
+    lo, hi = int(start.timestamp() * 1_000_000), int(end.timestamp() * 1_000_000)
+    marked = rows.withColumn("__us", F.unix_micros("event_ts")).collect()
+    want = sorted(tuple(r)[:-1] for r in marked if r["__us"] is not None and lo <= r["__us"] < hi)
+    assert got and got == want
