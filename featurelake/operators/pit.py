@@ -38,12 +38,14 @@ _UNKEYED_SPREAD = 1024
 
 def _bucket_seconds(ttl: int | None, bucket_seconds: int | None) -> int:
     """Time bucket width: by default four TTLs (so a quarter of the feature rows are copied
-    into the next bucket) but at least an hour; a week without a TTL."""
+    into the next bucket) but at least an hour. Without a TTL any width is correct; a day
+    keeps a hot key's rows per window task to one day's worth while the seed window sees
+    only one row per key and day."""
     if bucket_seconds:
         if ttl and bucket_seconds < ttl:
             raise ValueError("bucket_seconds must be at least the TTL")
         return int(bucket_seconds)
-    return max(4 * ttl, 3600) if ttl else 7 * DAY_SECONDS
+    return max(4 * ttl, 3600) if ttl else DAY_SECONDS
 
 
 def point_in_time_join(
