@@ -11,11 +11,15 @@ Plan: both sides are unioned and one window, partitioned by key and a time bucke
 ordered by time, carries the newest feature row forward onto each spine row. The time
 bucket splits a hot key's history over many tasks:
 
-* with a TTL, a feature row also goes into the next bucket when it lies within the TTL of
-  that bucket's start, so each bucket is self-contained (one exchange in all);
-* without a TTL, each bucket holding spine rows is seeded with the newest feature row of
-  all earlier buckets, found from per-bucket maxima (one partial aggregate over both sides
-  and a window over one row per key and bucket).
+* with a TTL of up to a week, a feature row also goes into the next bucket when it lies
+  within the TTL of that bucket's start, so each bucket is self-contained (one exchange in
+  all);
+* without a TTL, with a longer TTL (whose buckets would span weeks) or with buckets chosen
+  narrower than the TTL, buckets are a day wide by default and each bucket holding spine
+  rows is seeded with the newest feature row of all earlier buckets, found from per-bucket
+  maxima (one partial aggregate over both sides and a window over one row per key and
+  bucket). The TTL is then checked on the match: when the seed is too old, so is every
+  earlier row.
 """
 
 from __future__ import annotations
@@ -31,21 +35,28 @@ from featurelake.functions.types import cast_key
 from featurelake.model import DefinitionError
 
 DAY_SECONDS = 86_400
+# TTLs beyond this would make copied-boundary buckets weeks wide; such views use seeded buckets.
+LONG_TTL_SECONDS = 7 * DAY_SECONDS
 # Spine rows without a usable key or time are spread over this many groups so they do not
 # pile up in one task; they never meet feature rows.
 _UNKEYED_SPREAD = 1024
 
 
-def _bucket_seconds(ttl: int | None, bucket_seconds: int | None) -> int:
-    """Time bucket width: by default four TTLs (so a quarter of the feature rows are copied
-    into the next bucket) but at least an hour. Without a TTL any width is correct; a day
-    keeps a hot key's rows per window task to one day's worth while the seed window sees
-    only one row per key and day."""
+def _plan_buckets(ttl: int | None, bucket_seconds: int | None) -> tuple[int, bool]:
+    """Time bucket width in seconds, and whether buckets are seeded from earlier ones.
+
+    A TTL of up to a week gets buckets four TTLs wide (a quarter of the feature rows are
+    copied into the next bucket), at least an hour. Seeded buckets can have any width; a day
+    keeps a hot key's rows per window task to one day's worth while the seed window sees one
+    row per key and day. ``bucket_seconds`` sets the width; narrower than the TTL, buckets
+    are seeded.
+    """
     if bucket_seconds:
-        if ttl and bucket_seconds < ttl:
-            raise ValueError("bucket_seconds must be at least the TTL")
-        return int(bucket_seconds)
-    return max(4 * ttl, 3600) if ttl else DAY_SECONDS
+        width = int(bucket_seconds)
+        return width, not ttl or width < ttl
+    if ttl and ttl <= LONG_TTL_SECONDS:
+        return max(4 * ttl, 3600), False
+    return DAY_SECONDS, True
 
 
 def point_in_time_join(
@@ -87,7 +98,8 @@ def point_in_time_join(
         raise DefinitionError(f"output column name(s) collide: {clash or out_cols}")
 
     ttl = int(ttl_seconds) if ttl_seconds else None
-    width_us = _bucket_seconds(ttl, bucket_seconds) * MICROS_PER_SECOND
+    width_s, seeded = _plan_buckets(ttl, bucket_seconds)
+    width_us = width_s * MICROS_PER_SECOND
     ftypes = {f.name: f.dataType for f in features.schema.fields}
     stypes = {f.name: f.dataType for f in spine.schema.fields}
     kcols = [f"__k{i}" for i in range(len(join_keys))]
@@ -123,7 +135,7 @@ def point_in_time_join(
         return df.select(*kcols, "__b", "__ts", F.lit(0).alias("__side"), "__cr", "__fp",
                          F.lit(None).cast(sp_type).alias("__sp"))
 
-    if ttl:
+    if not seeded:
         ttl_us = ttl * MICROS_PER_SECOND
         spill = F.unix_micros("__ts") + F.lit(ttl_us) >= (F.col("__b") + 1) * F.lit(width_us)
         feat_b = feat.withColumn(

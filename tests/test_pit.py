@@ -101,8 +101,8 @@ def test_stored_nulls_are_copied_not_filled(spark):
     assert got[0][3] is None and got[0][4] is None
 
 
-@pytest.mark.parametrize("ttl", [None, 7200, 86400])
-@pytest.mark.parametrize("bucket", [None, 86400 * 2])
+@pytest.mark.parametrize("ttl", [None, 7200, 86400, 30 * 86400])
+@pytest.mark.parametrize("bucket", [None, 3600, 86400 * 2])
 def test_random_against_brute_force(spark, ttl, bucket):
     rnd = random.Random(7 + (ttl or 0) + (bucket or 0))
     feats = []
@@ -119,8 +119,6 @@ def test_random_against_brute_force(spark, ttl, bucket):
             unique.append(f)
     spine = [(i, rnd.choice([1, 2, 3, 4, None]), None if rnd.random() < 0.03 else h(rnd.randint(-220, 220) / 4))
              for i in range(200)]
-    if ttl and bucket and bucket < ttl:
-        pytest.skip("bucket narrower than TTL")
     got = run(spark, spine, unique, ttl=ttl, bucket_seconds=bucket)
     want = norm(brute_force(spine, unique, ttl))
     assert got == want
@@ -189,3 +187,18 @@ def test_no_ttl_plan_has_three_exchanges_and_no_python(spark):
     # per-bucket maxima with spine buckets, seeds per key, and the as-of window
     assert plan.count("Exchange") == 3
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_long_ttl_uses_seeded_day_buckets(spark):
+    # a TTL of 30 days would make copied-boundary buckets 120 days wide; seeded day buckets
+    # keep a hot key spread, and a seed older than the TTL still gives nulls
+    feats = [(1, h(-24 * 40), h(-24 * 40), 0.1, 1), (1, h(-24 * 10), h(-24 * 10), 0.2, 2), (2, h(-24 * 31), None, 0.3, 3)]
+    spine = [(1, 1, h(0)), (2, 1, h(-24 * 20)), (3, 2, h(0)), (4, 1, h(-24 * 45))]
+    got = run(spark, spine, feats, ttl=30 * 86400)
+    assert got == norm(brute_force(spine, feats, 30 * 86400))
+    assert {r[0]: r[3] for r in got} == {1: 0.2, 2: 0.1, 3: None, 4: None}
+    s = spark.createDataFrame(spine, SPINE)
+    f = spark.createDataFrame(feats, FEATS)
+    res = point_in_time_join(s, f, join_keys=["driver_id"], feature_ts="datetime", created_ts="created",
+                             feature_columns=["trips"], ttl_seconds=30 * 86400)
+    assert res._jdf.queryExecution().executedPlan().toString().count("Exchange") == 3
