@@ -16,6 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SELECTION_BUCKETS = 4096
+# Approximate quantiles have a rank error of about 1/accuracy of the row count; the median's
+# estimated window spans a few times that on each side.
+_SKETCH_ACCURACY = 10_000
+_MEDIAN_WINDOW = 4 / _SKETCH_ACCURACY
 
 
 def _valid(c: Column) -> Column:
@@ -30,17 +34,26 @@ def _long_values(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return df.select(F.inline(items)).where(F.col("value").isNotNull())
 
 
-def exact_kth_values(df: DataFrame, targets: dict[str, list[int]], bounds: dict[str, tuple[float, float]]) -> dict[tuple[str, int], float]:
+def exact_kth_values(df: DataFrame, targets: dict[str, list[int]], bounds: dict[str, tuple[float, float]],
+                     windows: dict[str, tuple[float, float]] | None = None) -> dict[tuple[str, int], float]:
     """The k-th smallest valid value (1-based) of each feature, exactly.
 
     ``targets`` maps a feature to its ranks, ``bounds`` to its ``(min, max)``. Each pass counts
     values per equal-width bucket of the current range, picks the bucket holding the rank
     and narrows the range to that bucket's own min and max, until the range is one value.
+
+    ``windows`` optionally gives, per feature, an estimated ``(low, high)`` around the ranks
+    (from an approximate quantile). The first pass then buckets only that window finely and
+    counts the values below and above it as two outer buckets, so a good estimate saves
+    passes and a poor one only costs another pass; the counts, not the estimate, decide.
     """
     state = {(f, k): (bounds[f][0], bounds[f][1], k) for f, ks in targets.items() for k in ks
              if bounds[f][0] is not None}
     result: dict[tuple[str, int], float] = {}
     long = _long_values(df, list(targets))
+    first_windows = {f: w for f, w in (windows or {}).items()
+                     if w[0] is not None and w[1] is not None and bounds.get(f, (None,))[0] is not None
+                     and bounds[f][0] <= w[0] <= w[1] <= bounds[f][1]}
     while True:
         open_ = {}
         for key, (lo, hi, k) in state.items():
@@ -59,10 +72,13 @@ def exact_kth_values(df: DataFrame, targets: dict[str, list[int]], bounds: dict[
         for f, rs in ranges.items():
             for j, (lo, hi) in enumerate(sorted(rs)):
                 cond = (F.col("feature") == f) & F.col("value").between(lo, hi)
-                bucket = F.least(
-                    F.floor((F.col("value") - F.lit(lo)) / F.lit(hi - lo) * F.lit(SELECTION_BUCKETS)),
+                wlo, whi = first_windows.get(f, (lo, hi))
+                inner = F.least(
+                    F.floor((F.col("value") - F.lit(wlo)) / F.lit(whi - wlo) * F.lit(SELECTION_BUCKETS)),
                     F.lit(SELECTION_BUCKETS - 1),
-                ).cast("int")
+                ) if whi > wlo else F.lit(0)
+                bucket = F.when(F.col("value") < F.lit(wlo), F.lit(-1)).when(
+                    F.col("value") > F.lit(whi), F.lit(SELECTION_BUCKETS)).otherwise(inner).cast("int")
                 parts.append((cond, F.lit(f"{f}\u0000{lo!r}\u0000{hi!r}"), bucket))
         range_id = F.coalesce(*[F.when(c, rid) for c, rid, _ in parts])
         bucket = F.coalesce(*[F.when(c, b) for c, _, b in parts])
@@ -84,6 +100,7 @@ def exact_kth_values(df: DataFrame, targets: dict[str, list[int]], bounds: dict[
                     state[(f, k0)] = (r["lo"], r["hi"], k - seen)
                     break
                 seen += r["n"]
+        first_windows = {}
 
 
 def feature_profile(df: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -102,11 +119,14 @@ def feature_profile(df: DataFrame, features: Sequence[str]) -> DataFrame:
             F.count_if(v == 0).alias(f"{f}__zeros"),
             F.min(v).alias(f"{f}__min"),
             F.max(v).alias(f"{f}__max"),
+            # an estimated window around the median, computed in the same pass
+            F.percentile_approx(v, [0.5 - _MEDIAN_WINDOW, 0.5 + _MEDIAN_WINDOW], _SKETCH_ACCURACY).alias(f"{f}__win"),
         ]
     stats = df.agg(*aggs).collect()[0]
     targets = {f: [max(1, math.ceil(stats[f"{f}__n"] / 2))] for f in features if stats[f"{f}__n"]}
     bounds = {f: (stats[f"{f}__min"], stats[f"{f}__max"]) for f in targets}
-    medians = exact_kth_values(df, targets, bounds) if targets else {}
+    windows = {f: tuple(stats[f"{f}__win"]) for f in targets if stats[f"{f}__win"]}
+    medians = exact_kth_values(df, targets, bounds, windows) if targets else {}
     rows = []
     for f in features:
         n = stats[f"{f}__n"]

@@ -185,6 +185,19 @@ def test_exact_median_matches_numpy(spark):
     assert [got[("x", k)] for k in ks] == [srt[k - 1] for k in ks]
 
 
+def test_exact_kth_values_do_not_depend_on_the_window_estimate(spark):
+    rnd = np.random.default_rng(11)
+    vals = np.concatenate([rnd.normal(size=3001), np.full(400, -0.5), rnd.integers(0, 4, 200)]).astype(float)
+    df = spark.createDataFrame([(float(v),) for v in vals], "x double")
+    n, srt = len(vals), np.sort(vals)
+    ks = [1, n // 4, math.ceil(n / 2), n]
+    lo, hi = float(vals.min()), float(vals.max())
+    # a window around the median, one far below every rank but the first, one a single value
+    for window in ((float(srt[n // 2 - 20]), float(srt[n // 2 + 20])), (lo, float(srt[5])), (-0.5, -0.5)):
+        got = exact_kth_values(df, {"x": ks}, {"x": (lo, hi)}, {"x": window})
+        assert [got[("x", k)] for k in ks] == [srt[k - 1] for k in ks]
+
+
 def test_profile_histogram_top_values(spark):
     rows = [(float(i % 7), i % 3) for i in range(70)] + [(float("nan"), None), (None, None)]
     df = spark.createDataFrame(rows, "x float, y int")
