@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featurelake.llm import packing, simhash, tokens
+from featurelake.llm import lines, packing, sharding, simhash, tokens
 from featurelake.session import read_table
 
 
@@ -21,3 +21,14 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents with SimHash fingerprints of four-word shingles within four bits."""
     return simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the three-line passages that stand earlier in the corpus."""
+    cut = lines.remove_repeated_lines(read_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "text", "line_dedup.*")
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in 24 shards of equal row counts."""
+    return sharding.shard_documents(read_table(spark, tables_dir, "documents"), 24)
