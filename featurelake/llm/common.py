@@ -25,6 +25,39 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class LongTable:
+    """Values of distinct non-negative longs, looked up for whole arrays at once."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray, missing: int):
+        bits = max(8, int(len(keys)).bit_length() + 3)
+        self._shift, self._last = np.uint64(64 - bits), (1 << bits) - 1
+        self._keys, self._values = np.full(1 << bits, -1, "i8"), np.full(1 << bits, missing, "i4")
+        self._missing = missing
+        keys, values, slot = np.asarray(keys, "i8"), np.asarray(values), self._slot(np.asarray(keys, "i8"))
+        while len(keys):  # in each pass, one key takes each free slot that keys ask for
+            free = np.flatnonzero(self._keys[slot] == -1)
+            self._keys[slot[free]] = keys[free]
+            placed = self._keys[slot] == keys
+            self._values[slot[placed]] = values[placed]
+            keys, values, slot = keys[~placed], values[~placed], (slot[~placed] + 1) & self._last
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view("u8") * np.uint64(0x9E3779B97F4A7C15) >> self._shift).view("i8")
+
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        slot = self._slot(keys)
+        found, values = self._keys[slot], self._values[slot]
+        at = np.flatnonzero((found != keys) & (found != -1))
+        values[found != keys] = self._missing
+        while len(at):
+            slot[at] = (slot[at] + 1) & self._last
+            found = self._keys[slot[at]]
+            hit = found == keys[at]
+            values[at[hit]] = self._values[slot[at[hit]]]
+            at = at[~hit & (found != -1)]
+        return values
+
+
 def forest(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The links reduced to one per node, from the node to its component's smallest node."""
     nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featurelake.llm import lines, packing, sharding, simhash, tokens
+from featurelake.llm import licenses, lines, packing, sharding, simhash, tokens
 from featurelake.session import read_table
 
 
@@ -32,3 +32,8 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in 24 shards of equal row counts."""
     return sharding.shard_documents(read_table(spark, tables_dir, "documents"), 24)
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return licenses.scan_licenses(read_table(spark, tables_dir, "documents"))

@@ -22,11 +22,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featurelake.llm.common import LongTable
+
 #: Outside these, case, composition and class of a character are left to the library.
 _NOT_PLAIN = "[^!-~À-ÿ]"
 _PLAIN_PRE_TOKEN = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9\n]+")
 _NONE = np.int32(2**31 - 1)
-_SLOTS = 1 << 20
 
 
 def byte_characters() -> dict[int, str]:
@@ -69,32 +70,8 @@ class FragmentCodec:
                 self.joined[inside[:-1], inside[1:]] = True
         merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         self._merged = np.array([vocab[a + b] for a, b in merges], "i4")
-        self._pair, self._rank = np.full(_SLOTS, -1, "i8"), np.full(_SLOTS, _NONE, "i4")
-        for rank, (a, b) in enumerate(merges):
-            pair = vocab[a] << 32 | vocab[b]
-            slot = self._slot(vocab[a], vocab[b])
-            while self._pair[slot] != -1:
-                slot = (slot + 1) % _SLOTS
-            self._pair[slot], self._rank[slot] = pair, rank
-
-    @staticmethod
-    def _slot(a, b):
-        return (a * 40503 + b * 24593) & (_SLOTS - 1)
-
-    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Merge rank of each pair of ids, or ``_NONE``."""
-        left, right = left.astype("i8"), right.astype("i8")
-        pair, slot = left << 32 | right, self._slot(left, right)
-        found = self._pair[slot]
-        ranks = np.where(found == pair, self._rank[slot], _NONE)
-        open_ = np.flatnonzero((found != pair) & (found != -1))
-        while len(open_):
-            slot[open_] = (slot[open_] + 1) % _SLOTS
-            found = self._pair[slot[open_]]
-            hit = found == pair[open_]
-            ranks[open_[hit]] = self._rank[slot[open_[hit]]]
-            open_ = open_[~hit & (found != -1)]
-        return ranks
+        pairs = np.array([vocab[a] << 32 | vocab[b] for a, b in merges], "i8")
+        self._rank = LongTable(pairs, np.arange(len(pairs)), _NONE)
 
     def _merge(self, ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge each fragment (``first`` marks its start); the ids left and where each began."""
@@ -104,7 +81,7 @@ class FragmentCodec:
             starts = np.flatnonzero(first)
             ranks = np.full(len(ids), _NONE, "i4")
             inside = np.flatnonzero(~first[1:])
-            ranks[inside] = self._ranks(ids[inside], ids[inside + 1])
+            ranks[inside] = self._rank.get(ids[inside].astype("i8") << 32 | ids[inside + 1])
             best = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(ids)))
             done = best == _NONE
             out[at[done]] = ids[done]
