@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featurelake.llm import licenses, lines, packing, sharding, simhash, tokens
+from featurelake.llm import languages, licenses, lines, packing, sharding, simhash, tokens, toxicity
 from featurelake.session import read_table
 
 
@@ -37,3 +37,14 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     return licenses.scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The predicted language of every document."""
+    return languages.predicted_languages(read_table(spark, tables_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from the labels that are not held out."""
+    documents, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    return toxicity.toxicity_scores(documents, labels)

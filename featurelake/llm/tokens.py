@@ -174,7 +174,7 @@ def default_vocabulary() -> str:
 def row_slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 24 << 20) -> Iterator[pa.RecordBatch]:
     """Batches cut so that the texts of each hold ``most_bytes`` at most, or one longer text."""
     for batch in batches:
-        ends = np.cumsum(np.asarray(pc.binary_length(batch[column])))
+        ends = np.cumsum(np.asarray(pc.binary_length(batch[column]).fill_null(0)))
         start = 0
         while start < len(batch):
             end = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + most_bytes, "right")))
