@@ -25,6 +25,25 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def tiled(rows: DataFrame, identity: str, most: int, total: int) -> DataFrame:
+    """Split crowded buckets so that no task compares many more than ``2 * most`` rows.
+
+    The rows of a ``bucket`` with more than ``most`` rows are dealt into blocks, and any two
+    blocks, or a block and itself, meet in a bucket of their own. ``block`` and ``mixed`` tell
+    which pairs to take there: if mixed, those of different blocks. ``total`` bounds the number
+    of rows; at most 2000 buckets are split, so that their list can be broadcast.
+    """
+    most = max(most, total // 2000)
+    crowded = rows.groupBy("bucket").count().filter(F.col("count") > most).select("bucket", F.ceil(F.col("count") / most).alias("blocks"))
+    joined = rows.join(F.broadcast(crowded), "bucket", "left")
+    block = F.when(F.col("blocks").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(identity, F.lit(7)), "blocks")).cast("long")
+    other = F.sequence(F.lit(0).cast("long"), F.coalesce("blocks", F.lit(1)).cast("long") - 1)
+    kept = [c for c in rows.columns if c != "bucket"]
+    meeting = F.when(F.col("blocks").isNull(), F.col("bucket")).otherwise(F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")))
+    spread = joined.withColumn("block", block).withColumn("other", F.explode(other))
+    return spread.select(*kept, meeting.alias("bucket"), "block", (F.col("block") != F.col("other")).alias("mixed"))
+
+
 class LongTable:
     """Values of distinct non-negative longs, looked up for whole arrays at once."""
 

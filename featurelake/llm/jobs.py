@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featurelake.llm import languages, licenses, lines, packing, sharding, simhash, tokens, toxicity
+from featurelake.llm import embeddings, languages, licenses, lines, neighbours, packing, sharding, simhash, tokens, toxicity
 from featurelake.session import read_table
 
 
@@ -48,3 +48,14 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity of every document, learned from the labels that are not held out."""
     documents, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
     return toxicity.toxicity_scores(documents, labels)
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings of one label that are linked by a cosine of 0.93 or more."""
+    return embeddings.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every row whose vec_id is divisible by 20."""
+    rows = read_table(spark, tables_dir, "embeddings")
+    return neighbours.nearest_vectors(rows, rows["vec_id"] % 20 == 0)

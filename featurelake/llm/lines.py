@@ -65,7 +65,7 @@ def without_lines(text: pd.Series, lines: pd.Series) -> pd.Series:
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents, all columns kept, with repeated three-line passages cut from ``text``,
-    and a struct ``line_dedup`` (n_lines, n_removed).
+    and a struct ``line_dedup`` (n_lines, n_removed) that replaces any column of that name.
 
     A document of one or two lines has no window and stays as it is, as does a null text. A
     copy of an earlier document keeps an empty text. Repeated rows (equal doc_id and text)
@@ -81,5 +81,5 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         F.coalesce(F.when(F.col("lines").isNotNull(), F.size("lines")), F.lit(0)).alias("n_removed"),
     )
     kept = F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(cut)
-    columns = [kept.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns]
+    columns = [kept.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns if c != "line_dedup"]
     return joined.select(*columns, counts.alias("line_dedup"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featurelake.llm.common import components, contracted, saved
+from featurelake.llm.common import components, contracted, saved, tiled
 from featurelake.llm.tokens import row_slices
 
 BITS = 64
@@ -191,17 +191,11 @@ def fingerprint_links(nodes: DataFrame, distance: int) -> DataFrame:
     count, both = bit_statistics(nodes)
     plan = choose_thresholds(both, count, distance)
     rows = nodes.select("fingerprint", F.explode(probes(F.col("fingerprint"), plan)).alias("bucket"))
-    # crowded buckets are compared in tiles; at most 2000 buckets can be that crowded
-    sizes = rows.groupBy("bucket").count()
-    most = max(BUCKET_ROWS, count * sum(comb(len(g), d) for g, t in plan for d in range(t + 1)) // 2000)
-    crowded = sizes.filter(F.col("count") > most).select("bucket", F.ceil(F.col("count") / most).alias("tiles"))
-    tile = F.pmod(F.xxhash64("fingerprint", F.lit(7)), "tiles")
-    pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1), lambda t: F.xxhash64("bucket", F.least(t, tile), F.greatest(t, tile)))
-    tiled = rows.join(F.broadcast(crowded), "bucket", "left").select(
-        "fingerprint", F.explode(F.when(F.col("tiles").isNull(), F.array("bucket")).otherwise(pairs)).alias("bucket")
-    )
+    total = count * sum(comb(len(g), d) for g, t in plan for d in range(t + 1))
     return (
-        tiled.repartition("bucket")
+        tiled(rows, "fingerprint", BUCKET_ROWS, total)
+        .select("bucket", "fingerprint")
+        .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(lambda batches: contracted(compare_buckets(batches, distance)), "a long, b long")
     )
