@@ -46,24 +46,32 @@ def split_space(moments: np.ndarray, limit: float) -> Blocks:
     return Blocks(rotation, axes, limit * share / share.sum())
 
 
-def linked_pairs(vectors: np.ndarray, turned: np.ndarray, blocks: Blocks, k: int, allowed, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of rows with at least this cosine that block ``k`` is the first to find."""
-    own = turned[:, blocks.axes[k]]
+def linked_pairs(vectors: np.ndarray, turned: np.ndarray, blocks: Blocks, k: int, left: np.ndarray, right: np.ndarray, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of a ``left`` and a ``right`` row with at least this cosine that block ``k`` is the
+    first to find. If both are the same rows, each pair once."""
+    small = turned.astype("f4")  # for the range search, whose limits allow for rounding
+    slack = np.float32(1e-5)
     norm = np.sqrt((vectors * vectors).sum(1))
-    for start in range(0, len(own), 500):
-        rows = np.arange(start, min(start + 500, len(own)))
 
-        def gaps(part: np.ndarray, rows=rows) -> np.ndarray:
-            size = (part**2).sum(1)
-            return size[rows, None] + size - 2 * part[rows] @ part.T
-
-        near = (gaps(own) <= blocks.limits[k] + 1e-9) & allowed(rows)
+    def gaps(rows: np.ndarray, i: int) -> np.ndarray:
+        a, b = small[rows][:, blocks.axes[i]], small[right][:, blocks.axes[i]]
+        found = a @ (-2 * b.T)
+        found += (b**2).sum(1)
+        found += (a**2).sum(1)[:, None]
+        return found
+
+    for start in range(0, len(left), 500):
+        rows = left[start : start + 500]
+        near = gaps(rows, k) <= np.float32(blocks.limits[k]) + slack
+        if left is right:
+            near &= np.arange(start, start + len(rows))[:, None] < np.arange(len(right))
         for i in range(k):  # most pairs of a dense group were found by earlier blocks
-            if near.sum() > near.size // 50:
-                near &= gaps(turned[:, blocks.axes[i]]) > blocks.limits[i] - 1e-9
-        left, right = np.nonzero(near)
-        for at in range(0, len(left), _PAIRS):
-            a, b = rows[left[at : at + _PAIRS]], right[at : at + _PAIRS]
+            if np.count_nonzero(near) > near.size // 50:
+                near &= gaps(rows, i) > np.float32(blocks.limits[i]) - slack
+        found = np.flatnonzero(near)
+        for at in range(0, len(found), _PAIRS):
+            a, b = np.divmod(found[at : at + _PAIRS], len(right))
+            a, b = rows[a], right[b]
             same = (vectors[a] * vectors[b]).sum(1) / (norm[a] * norm[b]) >= cosine
             a, b = a[same], b[same]
             apart = (turned[a] - turned[b]) ** 2
@@ -118,24 +126,25 @@ def vector_links(nodes: DataFrame, cosine: float) -> DataFrame:
 
     def compare(table: pa.Table) -> pa.Table:
         node, copies, block, visit = (np.asarray(table[c]) for c in ("node", "copies", "block", "visit"))
-        mixed, vectors = table["mixed"].to_numpy(), matrix(table["vector"])
+        vectors = matrix(table["vector"])
         blocks = blocks_for(vectors.shape[1])
-        number = np.arange(len(node))
-
-        def allowed(rows: np.ndarray) -> np.ndarray:
-            once = np.where(visit[rows, None] == visit, number[rows, None] < number, visit[rows, None] < visit)
-            once &= (visit[rows, None] == 0) | (visit == 0)
-            # of one block, pairs meet where the block meets itself; else blocks differ
-            return once & np.where(block[rows, None] == block, ~mixed[rows, None] & ~mixed, block[rows, None] != block)
+        turned = blocks.turned(vectors)
+        sets = {(int(x), v): np.flatnonzero((block == x) & (visit == v)) for x in np.unique(block) for v in (0, 1)}
+        names = sorted({x for x, _ in sets})
+        if table["mixed"][0].as_py():  # here rows of two blocks meet, and each block's own pairs elsewhere
+            meetings = [((x, 0), (y, v)) for x in names for y in names for v in (0, 1) if x != y and (v or x < y)]
+        else:
+            meetings = [((x, 0), (x, v)) for x in names for v in (0, 1)]
 
+        number = np.arange(len(node))
         links, left, right = np.zeros(len(node), "i8"), [], []
-        for a, b in linked_pairs(vectors, blocks.turned(vectors), blocks, int(table["part"][0].as_py()), allowed, cosine):
-            np.add.at(links, a, copies[b])
-            np.add.at(links, b, copies[a])
-            if len(a):
-                a, b = forest(a, b)
-                left.append(a)
-                right.append(b)
+        for one, other in meetings:
+            for a, b in linked_pairs(vectors, turned, blocks, int(table["part"][0].as_py()), sets[one], sets[other], cosine):
+                links += np.bincount(a, copies[b], len(node)).astype("i8") + np.bincount(b, copies[a], len(node)).astype("i8")
+                if len(a):
+                    a, b = forest(a, b)
+                    left.append(a)
+                    right.append(b)
         root = number.copy()
         if left:
             a, b = forest(np.concatenate(left), np.concatenate(right))
