@@ -9,6 +9,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from featurelake.llm.common import saved
 
@@ -52,7 +53,7 @@ def identity(doc_id: str, text: str) -> list:
     return [F.xxhash64(doc_id, text).alias("row_key"), F.xxhash64(text, doc_id).alias("text_key")]
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def without_lines(text: pd.Series, lines: pd.Series) -> pd.Series:
     def cut(text: str | None, lines) -> str | None:
         if text is None or lines is None:

@@ -68,7 +68,7 @@ def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     points = sorted(
         (p, s)
         for p, s in spark.range(shards * POINTS)
-        .select(F.xxhash64(F.lit("point"), "id"), (F.col("id") % shards).cast("int"))
+        .select(F.xxhash64(F.lit("point"), "id"), F.floor(F.col("id") / POINTS).cast("int"))
         .collect()
     )
     where = [p for p, _ in points]
