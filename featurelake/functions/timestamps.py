@@ -6,7 +6,7 @@ time zone.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +28,11 @@ def utc(value: str | datetime) -> datetime:
     return value.astimezone(timezone.utc)
 
 
+def from_micros(micros: int) -> datetime:
+    """The UTC datetime of ``unix_micros``. Collected timestamps would depend on the process time zone."""
+    return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
+
+
 def ts_lit(value: str | datetime) -> Column:
     """A TIMESTAMP literal for an instant, independent of the session time zone."""
     return F.lit(utc(value))

@@ -83,20 +83,26 @@ def import_serving_dump(cells: DataFrame, keys: Sequence[tuple[str, str]], featu
     )
 
 
+def _varint(n: int) -> bytes:
+    return bytes([n]) if n < 128 else bytes([n % 128 + 128]) + _varint(n // 128)
+
+
 def _proto_len_prefixed(tag: int, body: Column) -> Column:
-    """``tag`` byte, varint length (up to 16383) and the body bytes."""
+    """``tag`` byte, the length as a varint of one to five bytes, and the body bytes."""
     n = F.length(body)
-    one = F.unhex(F.lpad(F.hex(n), 2, "0"))
-    two = F.unhex(F.concat(F.lpad(F.hex((n % 128) + 128), 2, "0"), F.lpad(F.hex(F.floor(n / 128)), 2, "0")))
-    return F.concat(F.lit(bytearray([tag])), F.when(n < 128, one).otherwise(two), body)
+    size = F.lit(None).cast("binary")
+    for digits in range(5, 0, -1):
+        parts = [F.floor(n / 128**k) % 128 + (128 if k < digits - 1 else 0) for k in range(digits)]
+        digits_as_bytes = F.unhex(F.concat(*[F.lpad(F.hex(p.cast("long")), 2, "0") for p in parts]))
+        size = F.when(n < 128**digits, digits_as_bytes).otherwise(size)
+    return F.concat(F.lit(bytearray([tag])), size, body)
 
 
 def hash_record_key(project: str, keys: Sequence[tuple[str, str]]) -> Column:
     """Serialized key message: project (1), entity names (2), entity values as ``Value`` (3)."""
     entries = sorted(keys)
-    parts = [F.lit(bytearray([0x0A, len(project.encode())]) + project.encode())]
-    for name, _ in entries:
-        parts.append(F.lit(bytearray([0x12, len(name.encode())]) + name.encode()))
+    texts = [(0x0A, project.encode()), *((0x12, name.encode()) for name, _ in entries)]
+    parts = [F.lit(bytearray([tag]) + _varint(len(text)) + text) for tag, text in texts]
     for name, vt in entries:
         parts.append(_proto_len_prefixed(0x1A, encode_value(F.col(name), vt)))
     return F.concat(*parts)

@@ -7,6 +7,7 @@ newest committed version; a crash before the commit leaves the previous version
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 from datetime import datetime
@@ -41,6 +42,14 @@ def expire(snapshot: DataFrame, as_of: datetime | str, max_age_seconds: int, eve
     return snapshot.where(F.unix_micros(F.col(event_ts)) >= bound)
 
 
+#: Times an upsert starts again because other writers were faster.
+UPSERT_ATTEMPTS = 20
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another writer has committed the version that this one was about to commit."""
+
+
 class SnapshotStore:
     """Versioned snapshot tables under one root folder.
 
@@ -55,13 +64,19 @@ class SnapshotStore:
     def _markers(self, view_name: str) -> CommitMarkers:
         return CommitMarkers(self.spark, f"{self.root}/_commits/{view_name}")
 
-    def current(self, view_name: str) -> tuple[int, str] | None:
-        """``(version, path)`` of the newest committed version, or None."""
+    def _newest(self, view_name: str) -> tuple[int, str, dict[str, int]] | None:
+        """Version, path and last merged batch of each stream, as of the newest marker."""
         markers = self._markers(view_name)
         names = markers.names()
         if not names:
             return None
-        return int(names[-1][1:]), markers.read(names[-1])
+        path, _, batches = markers.read(names[-1]).partition("\t")
+        return int(names[-1][1:]), path, json.loads(batches or "{}")
+
+    def current(self, view_name: str) -> tuple[int, str] | None:
+        """``(version, path)`` of the newest committed version, or None."""
+        newest = self._newest(view_name)
+        return newest and newest[:2]
 
     def read(self, view_name: str, schema: T.StructType | None = None) -> DataFrame | None:
         cur = self.current(view_name)
@@ -69,35 +84,41 @@ class SnapshotStore:
             return None if schema is None else self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(cur[1])
 
-    def committed(self, view_name: str, version: int) -> bool:
-        return self._markers(view_name).exists(f"v{version:012d}")
+    def write(self, view_name: str, df: DataFrame) -> str:
+        """Write ``df`` as the view's next version and commit it; returns the version folder.
 
-    def write(self, view_name: str, df: DataFrame, version: int | None = None) -> str:
-        """Write a new version and commit it; returns the version folder.
-
-        With an explicit ``version`` (for example a stream's batch id) an already committed
-        version is not written again, which makes replayed batches harmless.
+        Fails if another writer has committed a version since this call began.
         """
-        if version is not None and self.committed(view_name, version):
-            return self.current(view_name)[1]
-        cur = self.current(view_name)
-        if version is None:
-            version = (cur[0] + 1) if cur else 1
+        return self._write(view_name, df, self._newest(view_name), {})
+
+    def _write(self, view_name: str, df: DataFrame, base: tuple[int, str, dict[str, int]] | None, merged: dict[str, int]) -> str:
+        version = base[0] + 1 if base else 1
         path = f"{self.root}/{view_name}/v{version:06d}-{uuid.uuid4().hex[:8]}"
         df.write.parquet(path)
-        self._markers(view_name).publish(f"v{version:012d}", path)
+        batches = (base[2] if base else {}) | merged
+        if not self._markers(view_name).publish(f"v{version:012d}", f"{path}\t{json.dumps(batches)}"):
+            raise ConcurrentWriteError(f"{view_name}: version {version} was committed by another writer")
         return path
 
     def upsert(self, view_name: str, batch: DataFrame, keys: Sequence[str], newer_only: bool = False,
-               version: int | None = None) -> DataFrame:
+               stream: tuple[str, int] | None = None) -> DataFrame:
         """Merge a batch of latest rows into the view's snapshot and write the result.
 
-        ``newer_only`` keeps an existing row when it is newer than the batch row.
+        ``newer_only`` keeps an existing row when it is newer than the batch row. ``stream``
+        names the stream and its batch id: a batch merged before is not merged again, whatever
+        else has been written since. If another writer commits first, the batch is merged into
+        that writer's version instead.
         """
-        old = self.read(view_name)
-        if old is None:
+        for attempt in range(UPSERT_ATTEMPTS):
+            base = self._newest(view_name)
+            if stream and base and base[2].get(stream[0], -1) >= stream[1]:
+                return self.spark.read.parquet(base[1])
             merged = batch
-        else:
-            merged = newer_wins(old, batch, keys) if newer_only else upsert(old, batch, keys)
-        path = self.write(view_name, merged, version)
-        return self.spark.read.parquet(path)
+            if base:
+                old = self.spark.read.parquet(base[1])
+                merged = newer_wins(old, batch, keys) if newer_only else upsert(old, batch, keys)
+            try:
+                return self.spark.read.parquet(self._write(view_name, merged, base, dict([stream] if stream else [])))
+            except ConcurrentWriteError:
+                if attempt == UPSERT_ATTEMPTS - 1:
+                    raise

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from featurelake.functions.timestamps import ts_lit, utc
+from featurelake.functions.timestamps import from_micros, ts_lit, utc
 from featurelake.functions.types import parse_integer_key
 from featurelake.model import DefinitionError, FeatureView, Registry
 from featurelake.operators.latest import latest_per_key
@@ -82,8 +82,8 @@ class LoadLog:
 
     def resume_points(self) -> dict[tuple[str, str], datetime]:
         """Greatest recorded end per ``(view, definition_hash)``; one row per view reaches the driver."""
-        rows = self.read().groupBy("view_name", "definition_hash").agg(F.max("end_ts").alias("end")).collect()
-        return {(r["view_name"], r["definition_hash"]): utc(r["end"]) for r in rows}
+        rows = self.read().groupBy("view_name", "definition_hash").agg(F.unix_micros(F.max("end_ts")).alias("end")).collect()
+        return {(r["view_name"], r["definition_hash"]): from_micros(r["end"]) for r in rows}
 
 
 def materialize(spark: SparkSession, registry: Registry, store: SnapshotStore, log: LoadLog,
@@ -235,7 +235,8 @@ def driver_rows_missed_by_loads(spark: SparkSession, tables_dir: str) -> DataFra
     view = load_registry(spark, tables_dir).view("driver_hourly_stats")
     log = table(spark, tables_dir, "load_intervals").where(
         (F.col("view_name") == view.name) & (F.col("definition_hash") == view.definition_hash))
-    intervals = [(utc(r["start_ts"]), utc(r["end_ts"]), utc(r["recorded_at"])) for r in log.collect()]
+    times = log.select(*[F.unix_micros(c) for c in ("start_ts", "end_ts", "recorded_at")]).collect()
+    intervals = [tuple(map(from_micros, r)) for r in times]
     segs = spark.createDataFrame(_coverage_segments(intervals) or [], "seg_start timestamp, seg_end timestamp, seg_recorded timestamp")
     # Segments are disjoint, so listing each under the UTC days it touches gives at most one
     # row per segment plus one per day of the log's span: a small table, safe to broadcast.

@@ -85,7 +85,9 @@ def read_ingest_input(spark: SparkSession, path: str, required: Sequence[str],
 
     The path is opened as given. Required columns are checked before anything is ingested;
     the first missing one is named. With ``schema``, columns are cast to its types
-    (CSV text times are read as ISO-8601 instants).
+    (CSV text times are read as ISO-8601 instants), and a value that its type can't hold fails
+    the read, naming the column. JSON writers leave out nulls, so a declared column that no
+    JSON row has is null.
     """
     lower = path.lower().rstrip("/")
     fmt = next((f for ext, f in _READERS.items() if lower.endswith(ext)), None)
@@ -95,8 +97,9 @@ def read_ingest_input(spark: SparkSession, path: str, required: Sequence[str],
     if fmt == "csv":
         reader = reader.option("header", "true")
     df = reader.format(fmt).load(path)
+    declared = schema.fieldNames() if schema is not None and fmt == "json" else []
     for c in required:
-        if c not in df.columns:
+        if c not in df.columns and c not in declared:
             raise DefinitionError(f"{path}: required column {c!r} is missing")
     if schema is not None:
         from pyspark.sql import functions as F
@@ -109,11 +112,14 @@ def read_ingest_input(spark: SparkSession, path: str, required: Sequence[str],
                 cols.append(F.lit(None).cast(f.dataType).alias(f.name))
                 continue
             src = df.schema[f.name].dataType
-            c = F.col(f.name)
+            c = given = F.col(f.name)
             if isinstance(f.dataType, T.TimestampType) and isinstance(src, T.StringType):
                 c = F.coalesce(parse_time_text(c), c.try_cast(T.TimestampType()))
             elif src != f.dataType:
                 c = c.try_cast(f.dataType)
+            if c is not given:
+                problem = F.concat(F.lit(f"{path}: column {f.name!r} has no {f.dataType.simpleString()} in "), given.cast("string"))
+                c = F.when(given.isNotNull() & c.isNull(), F.raise_error(problem).cast(f.dataType)).otherwise(c)
             cols.append(c.alias(f.name))
         df = df.select(*cols)
     return df

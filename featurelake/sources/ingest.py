@@ -31,18 +31,16 @@ def ingest_append(df: DataFrame, path: str, columns: Sequence[str], rows_per_fil
     writer.parquet(path)
 
 
-def _cluster_by(df: DataFrame, column: str, spread: int) -> DataFrame:
-    """Cluster rows by a partition column, each value spread over up to ``spread`` tasks.
+def _cluster_by(df: DataFrame, column: str) -> DataFrame:
+    """Cluster rows by a partition column, for few files per folder.
 
-    Clustering keeps the number of files per folder small; the spread keeps one busy date
-    from becoming one task.
+    Adaptive execution splits a busy value over as many tasks as its size asks for.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(int(spread)))
-    return df.repartition(column, salt)
+    return df.hint("rebalance", column)
 
 
 def ingest_partitioned(df: DataFrame, path: str, event_ts: str, date_column: str = "date",
-                       columns: Sequence[str] | None = None, spread: int = 8) -> None:
+                       columns: Sequence[str] | None = None) -> None:
     """Append rows to a source partitioned by date, one folder per date value.
 
     When the input lacks ``date_column`` it is derived as the UTC date of ``event_ts``.
@@ -51,19 +49,19 @@ def ingest_partitioned(df: DataFrame, path: str, event_ts: str, date_column: str
     check_columns(df.drop(date_column) if date_column in df.columns else df, cols, exact=False)
     if date_column not in df.columns:
         df = df.withColumn(date_column, utc_date(F.col(event_ts)))
-    out = _cluster_by(df.select(*cols, date_column), date_column, spread)
+    out = _cluster_by(df.select(*cols, date_column), date_column)
     out.write.mode("append").partitionBy(date_column).parquet(path)
 
 
 def ingest_table(spark: SparkSession, df: DataFrame, table: str, event_ts: str, location: str | None = None,
-                 day_column: str = "event_day", spread: int = 8) -> None:
+                 day_column: str = "event_day") -> None:
     """Append rows to a catalog table partitioned by the UTC day of ``event_ts``.
 
     The table is created (partitioned) on first use; later calls append. The day column is
     part of the table and is dropped again by :func:`read_ingested_table`.
     """
     staged = df.withColumn(day_column, utc_date(F.col(event_ts)))
-    writer = _cluster_by(staged, day_column, spread).write.mode("append").partitionBy(day_column).format("parquet")
+    writer = _cluster_by(staged, day_column).write.mode("append").partitionBy(day_column).format("parquet")
     if location and not spark.catalog.tableExists(table):
         writer = writer.option("path", location)
     writer.saveAsTable(table)
