@@ -194,7 +194,7 @@ def encode_texts(docs: DataFrame, keys: list[Column], text: Column, vocabulary:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         use = codec(path)
-        for batch in row_slices(batches, "decoded"):
+        for batch in row_slices(batches, "decoded", 12 << 20):
             ids, offsets = use.encode(batch["decoded"])
             raw = pa.LargeBinaryArray.from_buffers(
                 pa.large_binary(), len(batch), [None, pa.py_buffer(offsets.astype("i8") * 4), pa.py_buffer(ids.astype("<u4"))]
