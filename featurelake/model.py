@@ -7,8 +7,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The value types a feature may declare, and the Spark type each one becomes.
@@ -73,7 +75,9 @@ class Source:
 
     ``kind`` is ``parquet`` (files at ``path``), ``table`` (a catalog table), ``query``
     (SQL text) or ``messages`` (an archive of raw topic messages that are parsed first).
-    ``field_mapping`` renames source columns to view names.
+    ``field_mapping`` renames source columns to view names. ``date_partition_column`` names a
+    partition column with the UTC date of the event time; ranged reads then skip other dates.
+    ``schema`` declares the stored columns of Parquet files, so that none is opened to infer them.
     """
 
     kind: str
@@ -84,11 +88,24 @@ class Source:
     query: str | None = None
     field_mapping: tuple[tuple[str, str], ...] = ()
     date_partition_column: str | None = None
+    schema: T.StructType | None = None
 
-    def load(self, spark: SparkSession) -> DataFrame:
-        """The source rows as stored, before renaming."""
+    def load(self, spark: SparkSession, first: datetime | None = None, last: datetime | None = None) -> DataFrame:
+        """The source rows as stored, before renaming.
+
+        With a date partition column, only dates from ``first`` to ``last`` (UTC) are read.
+        """
+        rows = self._stored(spark)
+        if self.date_partition_column:
+            if first is not None:
+                rows = rows.where(F.col(self.date_partition_column) >= F.lit(first.date()))
+            if last is not None:
+                rows = rows.where(F.col(self.date_partition_column) <= F.lit(last.date()))
+        return rows
+
+    def _stored(self, spark: SparkSession) -> DataFrame:
         if self.kind == "parquet":
-            return spark.read.parquet(self.path)
+            return (spark.read.schema(self.schema) if self.schema else spark.read).parquet(self.path)
         if self.kind == "table":
             return spark.table(self.table)
         if self.kind == "query":
@@ -132,16 +149,19 @@ class FeatureView:
                 return f
         raise DefinitionError(f"feature {name!r} is not part of view {self.name!r}")
 
-    def frame(self, spark: SparkSession, features: Iterable[str] | None = None) -> DataFrame:
+    def frame(self, spark: SparkSession, features: Iterable[str] | None = None, first: datetime | None = None,
+              last: datetime | None = None) -> DataFrame:
         """The view's history with view column names: keys, event time, created time, features.
 
         Only the requested features must exist in the source; a declared but absent feature
         that is not requested is not an error. Without ``features``, every declared feature the
-        source holds is returned.
+        source holds is returned. ``first`` and ``last`` (UTC, both inclusive) bound the event
+        time; the bounds reach the scan, and rows without an event time then drop.
         """
+        from featurelake.operators.latest import time_range_filter
         from featurelake.operators.mapping import apply_field_mapping
 
-        df = apply_field_mapping(self.source.load(spark), dict(self.source.field_mapping))
+        df = apply_field_mapping(self.source.load(spark, first, last), dict(self.source.field_mapping))
         if features is None:
             wanted = [f.name for f in self.features if f.name in df.columns]
         else:
@@ -152,6 +172,8 @@ class FeatureView:
         missing = [c for c in cols if c not in df.columns]
         if missing:
             raise DefinitionError(f"view {self.name!r}: source lacks column(s) {missing}")
+        if first is not None or last is not None:
+            df = time_range_filter(df, self.event_ts, first, last, end_inclusive=True)
         return df.select(*cols)
 
 

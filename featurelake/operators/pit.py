@@ -25,12 +25,13 @@ bucket splits a hot key's history over many tasks:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from featurelake.functions.timestamps import MICROS_PER_SECOND
+from featurelake.functions.timestamps import MICROS_PER_SECOND, from_micros
 from featurelake.functions.types import cast_key
 from featurelake.model import DefinitionError
 
@@ -59,6 +60,21 @@ def _plan_buckets(ttl: int | None, bucket_seconds: int | None) -> tuple[int, boo
     return DAY_SECONDS, True
 
 
+def spine_time_range(spine: DataFrame, ts: str) -> tuple[datetime | None, datetime | None]:
+    """The spine's first and last time (UTC), or nulls if it has none. Runs one small aggregate."""
+    stamp = F.col(ts).cast(T.TimestampType())
+    row = spine.agg(F.unix_micros(F.min(stamp)).alias("first"), F.unix_micros(F.max(stamp)).alias("last")).first()
+    return tuple(None if v is None else from_micros(v) for v in row)
+
+
+def matchable_range(
+    spine_range: tuple[datetime | None, datetime | None], ttl_seconds: int | None
+) -> tuple[datetime | None, datetime | None]:
+    """First and last event time that a match can have, both inclusive; null where there is no bound."""
+    first, last = spine_range
+    return (first - timedelta(seconds=ttl_seconds) if first and ttl_seconds else None), last
+
+
 def point_in_time_join(
     spine: DataFrame,
     features: DataFrame,

@@ -34,6 +34,19 @@ def _long_values(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return df.select(F.inline(items)).where(F.col("value").isNotNull())
 
 
+def _range_bucket(value: Column, lo: float, hi: float) -> Column:
+    """The number of the equal-width bucket between ``lo`` and ``hi`` that holds the value.
+
+    A range without a finite width splits by sign and into infinite and finite values instead,
+    so that the ranges left have one.
+    """
+    if math.isinf(hi - lo):
+        infinity = F.lit(math.inf)
+        return F.when(value == -infinity, 0).when(value < 0, 1).when(value < infinity, 2).otherwise(3)
+    share = (value - F.lit(lo)) / F.lit(hi - lo)
+    return F.least(F.floor(share * F.lit(SELECTION_BUCKETS)), F.lit(SELECTION_BUCKETS - 1)).cast("int")
+
+
 def exact_kth_values(df: DataFrame, targets: dict[str, list[int]], bounds: dict[str, tuple[float, float]],
                      windows: dict[str, tuple[float, float]] | None = None) -> dict[tuple[str, int], float]:
     """The k-th smallest valid value (1-based) of each feature, exactly.
@@ -73,10 +86,7 @@ def exact_kth_values(df: DataFrame, targets: dict[str, list[int]], bounds: dict[
             for j, (lo, hi) in enumerate(sorted(rs)):
                 cond = (F.col("feature") == f) & F.col("value").between(lo, hi)
                 wlo, whi = first_windows.get(f, (lo, hi))
-                inner = F.least(
-                    F.floor((F.col("value") - F.lit(wlo)) / F.lit(whi - wlo) * F.lit(SELECTION_BUCKETS)),
-                    F.lit(SELECTION_BUCKETS - 1),
-                ) if whi > wlo else F.lit(0)
+                inner = _range_bucket(F.col("value"), wlo, whi) if whi > wlo else F.lit(0)
                 bucket = F.when(F.col("value") < F.lit(wlo), F.lit(-1)).when(
                     F.col("value") > F.lit(whi), F.lit(SELECTION_BUCKETS)).otherwise(inner).cast("int")
                 parts.append((cond, F.lit(f"{f}\u0000{lo!r}\u0000{hi!r}"), bucket))
@@ -333,9 +343,7 @@ def weighted_quantile(df: DataFrame, value: str, weight: str, target: float) ->
     if lo is None:
         return None
     while lo != hi:
-        bucket = F.least(F.floor((F.col(value) - F.lit(lo)) / F.lit(hi - lo) * F.lit(SELECTION_BUCKETS)),
-                         F.lit(SELECTION_BUCKETS - 1)).cast("int")
-        rows = (df.where(F.col(value).between(lo, hi)).groupBy(bucket.alias("b"))
+        rows = (df.where(F.col(value).between(lo, hi)).groupBy(_range_bucket(F.col(value), lo, hi).alias("b"))
                 .agg(F.sum(weight).alias("w"), F.min(value).alias("lo"), F.max(value).alias("hi")).collect())
         seen = 0.0
         for r in sorted(rows, key=lambda r: r["b"]):

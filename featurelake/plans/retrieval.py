@@ -1,8 +1,8 @@
 """Point-in-time retrieval: training sets from a spine and registered views.
 
-``historical_features`` resolves feature references on the driver and returns a lazy
-DataFrame: one point-in-time join per view (each on its own keys and TTL), chained so every
-spine row and column is kept. The job functions below run it over a folder of tables.
+``historical_features`` resolves feature references on the driver, looks up the spine's first
+and last time and returns a DataFrame: one point-in-time join per view (each on its own keys
+and TTL), chained so every spine row and column is kept, over no more history than can match. The job functions below run it over a folder of tables.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from pyspark.sql import types as T
 
 from featurelake.functions.timestamps import naive_as_utc
 from featurelake.model import DefinitionError, FeatureService, Registry
+from featurelake.operators.latest import time_range_filter
 from featurelake.operators.mapping import group_by_view, resolve_references
-from featurelake.operators.pit import point_in_time_join
+from featurelake.operators.pit import matchable_range, point_in_time_join, spine_time_range
 from featurelake.plans.catalog import DRIVER_ACTIVITY, load_registry, table
 from featurelake.session import work_dir
 
@@ -68,15 +69,18 @@ def historical_features(
     clash = [r.output_name for r in resolved if r.output_name in spine.columns]
     if clash:
         raise DefinitionError(f"feature name(s) {clash} collide with spine columns")
-    out = spine
-    for view, group in group_by_view(resolved):
+    views = group_by_view(resolved)
+    for view, _ in views:
         missing = [k for k in view.join_keys if k not in spine.columns]
         if missing:
             raise DefinitionError(f"spine lacks join key(s) {missing} of view {view.name!r}")
+    spine_range = spine_time_range(spine, ts)
+    out = spine
+    for view, group in views:
         feats = [r.feature for r in group]
         out = point_in_time_join(
             out,
-            view.frame(spark, feats),
+            view.frame(spark, feats, *matchable_range(spine_range, view.ttl)),
             join_keys=view.join_keys,
             feature_ts=view.event_ts,
             created_ts=view.created_ts,
@@ -98,8 +102,11 @@ def _orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orders_with_latest_driver_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each order with the driver statistics current at the order time, with no age limit."""
+    orders = _orders(spark, tables_dir)
+    _, last = spine_time_range(orders, "event_timestamp")
+    history = time_range_filter(table(spark, tables_dir, "driver_stats"), "datetime", end=last, end_inclusive=True)
     return point_in_time_join(
-        _orders(spark, tables_dir), table(spark, tables_dir, "driver_stats"),
+        orders, history,
         join_keys=["driver_id"], feature_ts="datetime", created_ts="created", feature_columns=DRIVER_FEATURES,
     )
 

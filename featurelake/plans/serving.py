@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,7 @@ from featurelake.operators.pit import point_in_time_join
 from featurelake.operators.snapshot import SnapshotStore, expire
 from featurelake.plans.catalog import load_registry, table
 from featurelake.session import work_dir
+from featurelake.sources.ingest import ingest_partitioned
 
 LOG_SCHEMA = T.StructType([
     T.StructField("view_name", T.StringType()),
@@ -45,7 +47,9 @@ DAY_MICROS = 86_400 * 1_000_000
 
 def view_snapshot_rows(spark: SparkSession, view: FeatureView, start=None, end=None) -> DataFrame:
     """Newest row per key of a view in ``[start, end)``: keys, event_ts, created_ts, features."""
-    hist = view.frame(spark)
+    first = utc(start) if start is not None else None
+    last = utc(end) - timedelta(microseconds=1) if end is not None else None
+    hist = view.frame(spark, None, first, last)
     feats = [f.name for f in view.features if f.name in hist.columns]
     latest = latest_per_key(hist, view.join_keys, view.event_ts, view.created_ts, start, end)
     return latest.select(
@@ -169,6 +173,24 @@ def materialize_driver_stats(spark: SparkSession, tables_dir: str, start: str =
     return store.read("driver_hourly_stats").select(*DRIVER_SNAPSHOT_COLUMNS)
 
 
+def materialize_partitioned_pairs(spark: SparkSession, tables_dir: str, start: str = "2026-10-10T06:00:00Z",
+                                  end: str = "2026-11-20T18:00:00Z", root: str | None = None) -> DataFrame:
+    """Load a range of the customer-and-driver view from a source partitioned by date.
+
+    The history is stored by the UTC date of its event time; the load reads only the dates that
+    the range touches, logs its interval and returns the snapshot.
+    """
+    root = root or work_dir(spark, "partitioned-load")
+    pairs, name = table(spark, tables_dir, "pair_trips"), "customer_driver_combined"
+    view = load_registry(spark, tables_dir).view(name)
+    ingest_partitioned(pairs, f"{root}/source", view.event_ts, "date")
+    stored = T.StructType([*pairs.schema.fields, T.StructField("date", T.DateType())])
+    source = replace(view.source, path=f"{root}/source", date_partition_column="date", schema=stored)
+    store, log = SnapshotStore(spark, f"{root}/snapshots"), LoadLog(spark, f"{root}/load_log")
+    materialize(spark, Registry({name: replace(view, source=source)}), store, log, start, end, [name])
+    return store.read(name).select(*view.join_keys, "event_ts", "created_ts", "trips", "cancel_rate")
+
+
 def materialize_all_incremental(spark: SparkSession, tables_dir: str, end: str = "2026-12-01T00:00:00Z",
                                 now: str = "2026-12-01T00:00:00Z", root: str | None = None) -> DataFrame:
     """Resume every online view from the recorded load log up to ``end``; return the new log rows."""
@@ -403,6 +425,12 @@ def _latest_sql(where: str = "") -> str:
 
 
 _SNAP = _latest_sql()
+MATERIALIZE_PARTITIONED_PAIRS_SQL = (
+    "SELECT customer_id, driver_id, event_timestamp AS event_ts, created_timestamp AS created_ts, trips, cancel_rate "
+    "FROM pair_trips WHERE event_timestamp >= TIMESTAMPTZ '2026-10-10 06:00:00+00' "
+    "AND event_timestamp < TIMESTAMPTZ '2026-11-20 18:00:00+00' "
+    "QUALIFY row_number() OVER (PARTITION BY customer_id, driver_id ORDER BY event_timestamp DESC, "
+    "created_timestamp DESC NULLS LAST, trips DESC NULLS LAST, cancel_rate DESC NULLS LAST) = 1")
 OCTOBER_LATEST_DRIVER_STATS_SQL = _latest_sql(
     "datetime >= TIMESTAMPTZ '2026-10-01 00:00:00+00' AND datetime < TIMESTAMPTZ '2026-11-01 00:00:00+00'")
 MATERIALIZE_DRIVER_STATS_SQL = _latest_sql(
