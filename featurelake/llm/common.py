@@ -25,6 +25,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def among_smallest(hash_: Column, wanted: int, total: Column | int) -> Column:
+    """Holds for about twice ``wanted`` of ``total`` different hashes, the smallest ones.
+
+    The ``wanted`` smallest can then be found without sending every task's candidates to one.
+    """
+    return hash_ / 2.0**64 + 0.5 <= F.lit(2.0 * wanted) / F.greatest(F.lit(total), F.lit(1))
+
+
 def tiled(rows: DataFrame, identity: str, most: int, total: int) -> DataFrame:
     """Split crowded buckets so that no task compares many more than ``2 * most`` rows.
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featurelake.llm.common import LongTable, saved
+from featurelake.llm.common import LongTable, among_smallest, saved
 from featurelake.llm.letters import Letters, text_keys
 from featurelake.llm.tokens import byte_characters, default_vocabulary, row_slices
 
@@ -111,11 +111,14 @@ class PieceModel:
 def learn(texts: DataFrame, vocabulary: str | None = None) -> tuple[list[str], PieceModel | None]:
     """Languages and their model, from ``text`` and non-null ``lang``.
 
-    Reads up to ``LEARNED`` whole texts of each language, chosen by hash.
+    Reads up to ``LEARNED`` different whole texts of each language, chosen by hash.
     """
     pieces = text_keys(letter_pieces(vocabulary or default_vocabulary()))
-    picked = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = texts.filter("lang is not null and text is not null").withColumn("n", F.row_number().over(picked)).filter(F.col("n") <= LEARNED)
+    known = texts.filter("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("hash"))
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts"))  # a row per language
+    few = known.join(F.broadcast(sizes), "lang").filter(among_smallest(F.col("hash"), LEARNED, F.col("texts"))).select("lang", "hash", "text").distinct()
+    picked = Window.partitionBy("lang").orderBy("hash", "text")
+    sample = few.withColumn("n", F.row_number().over(picked)).filter(F.col("n") <= LEARNED)
     words = sample.select("lang", F.explode(F.split("text", r"\s+")).alias("word")).groupBy("lang", "word").count()
     words = saved(words, "language-words")
     languages = sorted(r.lang for r in words.select("lang").distinct().collect())
