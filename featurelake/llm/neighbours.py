@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featurelake.llm.common import saved
+from featurelake.llm.common import among_smallest, saved
 from featurelake.llm.vectors import matrix, usable
 
 #: Vectors that the centroids are fitted to, and the number of centroids, at most.
@@ -125,7 +125,7 @@ def nearest_vectors(rows: DataFrame, is_query: Column, most: int = 20, ratio: fl
     empty = "query_id long, rank int, vec_id long, score double"
     if not count:
         return spark.createDataFrame([], empty)
-    sample = distinct.orderBy("key").limit(FITTED).select("vector").toArrow()
+    sample = distinct.filter(among_smallest(F.col("key"), FITTED, count)).orderBy("key").limit(FITTED).select("vector").toArrow()
 
     def lengthened(x: np.ndarray) -> np.ndarray:
         return np.hstack([x, np.sqrt(np.maximum(longest**2 - (x**2).sum(1), 0))[:, None]])
