@@ -169,14 +169,18 @@ def pack(pieces: DataFrame, size: int, order: list[str]) -> DataFrame:
     """Give every row with a ``length`` of 1 to ``size`` a ``sequence_id`` and an ``offset``.
 
     ``order`` names columns that tell rows apart; equal rows take neighbouring places. The
-    rows of one length are ranked in many groups, so a length that most rows share is no
-    bottleneck. ``pieces`` should be a saved table, as it is read twice.
+    rows of one length are ranked in as many groups as their share of all rows needs, so a
+    length that most rows share is no bottleneck, and there are at most ``size`` groups more
+    than shuffle partitions. ``pieces`` should be a saved table, as it is read several times.
     """
     spark = pieces.sparkSession
-    groups = F.pmod(F.xxhash64(*order), F.lit(max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))))
-    counted = pieces.groupBy("length", groups.alias("group")).count().toPandas().sort_values(["length", "group"])
-    if counted.empty:
+    lengths = pieces.groupBy("length").count().collect()
+    if not lengths:
         return pieces.withColumn("sequence_id", F.lit(0).cast("long")).withColumn("offset", F.lit(0).cast("long"))
+    share = max(1, sum(r["count"] for r in lengths) // max(8, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    groups = spark.createDataFrame([(r["length"], -(-r["count"] // share)) for r in lengths], "length long, groups long")
+    grouped = pieces.join(F.broadcast(groups), "length").withColumn("group", F.pmod(F.xxhash64(*order), "groups"))
+    counted = grouped.groupBy("length", "group").count().toPandas().sort_values(["length", "group"])
     counted["before"] = counted.groupby("length")["count"].cumsum() - counted["count"]
     counts = np.zeros(size + 1, "i8")
     np.add.at(counts, counted["length"].to_numpy(), counted["count"].to_numpy())
@@ -207,7 +211,7 @@ def pack(pieces: DataFrame, size: int, order: list[str]) -> DataFrame:
         return pd.DataFrame({"sequence_id": sequence[found] + at.to_numpy() - key[found], "offset": offset[found]})
 
     within = Window.partitionBy("length", "group").orderBy(*order)
-    ranked = pieces.withColumn("group", groups).withColumn("rank", F.row_number().over(within) - 1)
+    ranked = grouped.withColumn("rank", F.row_number().over(within) - 1)
     placed = ranked.join(F.broadcast(groups_first), ["length", "group"]).withColumn("place", place(F.col("first") + F.col("rank")))
     return placed.select(*pieces.columns, "place.*")
 
