@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import struct
 from datetime import datetime, timezone
 
@@ -15,6 +16,7 @@ from featurelake.functions.hashing import murmur3_32, murmur3_x64_128
 from featurelake.functions.timestamps import floor_to_millis, parse_time_text, utc_date
 from featurelake.functions.types import parse_integer_key
 from featurelake.operators.layouts import decode_entity_key, export_long, import_serving_dump
+from featurelake.streaming.formats import from_avro_payload, from_protobuf_payload
 from featurelake.streaming.messages import feature_rows, parse_messages
 
 
@@ -118,9 +120,39 @@ def test_message_validity_and_causes(spark):
     assert rows[1].avg_daily_trips == 3 and rows[1].event_ts == rows[2].event_ts
 
 
-def test_documents_delivered_in_batches(spark, tmp_path):
-    import json
+def varint(n: int) -> bytes:
+    return bytes([n & 0x7F | 0x80]) + varint(n >> 7) if n > 0x7F else bytes([n])
+
+
+BIG = 2**53 + 1  # no double holds it
+
+
+def _decoded_rows(spark, payloads, decode):
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "i int, p binary").coalesce(1)
+    return [tuple(r) for r in df.select("i", decode(F.col("p")).alias("r")).orderBy("i").select("r.*").collect()]
+
 
+def test_avro_values_stay_exact_beside_malformed_records(spark):
+    schema = json.dumps({"type": "record", "name": "row", "fields": [
+        {"name": "id", "type": "long"}, {"name": "n", "type": ["null", "int"]},
+        {"name": "at", "type": {"type": "long", "logicalType": "timestamp-millis"}}, {"name": "s", "type": "string"}]})
+    good = varint(2 * BIG) + b"\x02" + varint(2 * 7) + varint(2 * 1000) + b"\x04hi"
+    too_large = varint(2) + b"\x02" + varint(2 * 2**31) + b"\x00\x00"  # no INT
+    payloads = [good, good[:-1], None, too_large, b"\x01\x00\x00\x00"]
+    got = _decoded_rows(spark, payloads, lambda c: from_avro_payload(c, schema))
+    nothing = (None,) * 4
+    assert got == [(BIG, 7, datetime(1970, 1, 1, 0, 0, 1), "hi"), nothing, nothing, nothing, (-1, None, datetime(1970, 1, 1), "")]
+
+
+def test_protobuf_values_stay_exact_beside_malformed_messages(spark):
+    fields = {1: ("id", "int64"), 2: ("n", "int32"), 3: ("at", "timestamp_micros")}
+    payloads = [b"\x08" + varint(BIG) + b"\x18" + varint(5), b"\x08", None, b"\x10" + varint(2**64 - 1), b""]
+    got = _decoded_rows(spark, payloads, lambda c: from_protobuf_payload(c, fields))
+    nothing = (None,) * 3
+    assert got == [(BIG, None, datetime(1970, 1, 1, microsecond=5)), nothing, nothing, (None, -1, None), nothing]
+
+
+def test_documents_delivered_in_batches(spark, tmp_path):
     from featurelake.operators.layouts import deliver_in_batches, export_documents
 
     ts = datetime(2026, 11, 1, tzinfo=timezone.utc)
