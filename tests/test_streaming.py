@@ -93,3 +93,24 @@ def test_window_metrics(spark, tmp_path):
     assert rows[(10, "conv_rate")].valid_rows == 1 and rows[(22, "conv_rate")].rejected == 1
     assert rows[(22, "conv_rate")].valid_rows == 0
     assert abs(rows[(20, "conv_rate")].lag_mean) < 1e-9
+
+
+def test_dead_letters_and_valid_rows_from_a_stream_of_the_caller(spark, tmp_path):
+    src, root = str(tmp_path / "topic"), str(tmp_path / "job")
+    _write(spark, FIRST + SECOND, src)
+    stream = spark.readStream.schema(SCHEMA).parquet(src)
+    dead = jobs.split_dead_letters(spark, stream, f"{root}/valid", f"{root}/dead", f"{root}/cp")
+    assert [(r.msg_offset, "not valid JSON" in r.cause) for r in dead.collect()] == [(6, True)]
+    valid = jobs.BatchOutput(spark, f"{root}/valid").read(feature_rows(parse_messages(spark.read.parquet(src))).schema)
+    assert sorted(r.msg_offset for r in valid.collect()) == [1, 2, 3, 4, 5, 7]
+
+
+def test_a_continuous_job_returns_its_running_query(spark, tmp_path):
+    src, root = str(tmp_path / "topic"), str(tmp_path / "job")
+    _write(spark, FIRST, src)
+    query = jobs.parsed_feature_rows(spark, spark.readStream.schema(SCHEMA).parquet(src), f"{root}/rows", f"{root}/cp", continuous=True)
+    try:
+        query.processAllAvailable()
+        assert query.isActive and spark.read.parquet(f"{root}/rows").count() == 3
+    finally:
+        query.stop()
