@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from featurelake.session import work_dir
+
 SELECTION_BUCKETS = 4096
 # Approximate quantiles have a rank error of about 1/accuracy of the row count; the median's
 # estimated window spans a few times that on each side.
@@ -237,9 +239,19 @@ def feature_cross_stats(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> Data
     return row.select(F.inline(F.array(*items)))
 
 
-def shares(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Share of each value within its group, over non-null values."""
+def value_counts(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """How often each non-null value occurs in its group, as ``__n``.
+
+    The counts are written once, so that what is derived from them doesn't read ``df`` again.
+    """
     counts = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count("*").alias("__n"))
+    path = work_dir(df.sparkSession, "value-counts")
+    counts.write.parquet(path)
+    return df.sparkSession.read.schema(counts.schema).parquet(path)
+
+
+def shares(counts: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Share of each value within its group, from :func:`value_counts`."""
     totals = counts.groupBy(*group).agg(F.sum("__n").alias("__total"))
     return counts.join(totals, on=list(group)).select(*group, value, (F.col("__n") / F.col("__total")).alias("share"))
 
@@ -263,10 +275,8 @@ def monthly_drift(df: DataFrame, value: str, ts: str) -> DataFrame:
     """L-infinity distance between the value distributions of consecutive calendar months."""
     from featurelake.functions.timestamps import utc_date
 
-    base = df.where(F.col(ts).isNotNull() & F.col(value).isNotNull()).select(
-        F.trunc(utc_date(F.col(ts)), "month").alias("month"), value
-    )
-    sh = shares(base, ["month"], value)
+    base = df.where(F.col(ts).isNotNull()).select(F.trunc(utc_date(F.col(ts)), "month").alias("month"), value)
+    sh = shares(value_counts(base, ["month"], value), ["month"], value)
     months = sh.select("month").distinct()
     a = sh.select(F.col("month").alias("month_a"), F.add_months("month", 1).alias("month_b"), value, "share")
     b = sh.select(F.add_months("month", -1).alias("month_a"), F.col("month").alias("month_b"), value, "share")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from featurelake.operators.stats import (
     feature_cross_stats, feature_histogram, feature_profile, feature_quantiles, feature_top_values, linf_distance,
-    monthly_drift, shares,
+    monthly_drift, shares, value_counts,
 )
 from featurelake.operators.validation import Constraint, in_range_or_null, validate_dataset, validate_rows
 from featurelake.plans.catalog import table
@@ -81,14 +81,14 @@ def trips_training_serving_skew(spark: SparkSession, tables_dir: str) -> DataFra
     from featurelake.plans.retrieval import orders_with_driver_stats
     from featurelake.plans.serving import lookup_driver_stats
 
-    train = orders_with_driver_stats(spark, tables_dir).select(F.lit("x").alias("g"), "avg_daily_trips")
-    serve = lookup_driver_stats(spark, tables_dir).select(F.lit("x").alias("g"), "avg_daily_trips")
-    p, q = shares(train, ["g"], "avg_daily_trips"), shares(serve, ["g"], "avg_daily_trips")
-    dist = linf_distance(p, q, "avg_daily_trips", ["g"])
-    n_train = train.where(F.col("avg_daily_trips").isNotNull()).agg(F.count("*").alias("training_n"))
-    n_serve = serve.where(F.col("avg_daily_trips").isNotNull()).agg(F.count("*").alias("serving_n"))
-    return n_train.select("training_n", n_serve.scalar().alias("serving_n"),
-                          F.coalesce(dist.select("linf").scalar(), F.lit(0.0)).alias("linf"))
+    train = orders_with_driver_stats(spark, tables_dir).select(F.lit("training").alias("side"), "avg_daily_trips")
+    serve = lookup_driver_stats(spark, tables_dir).select(F.lit("serving").alias("side"), "avg_daily_trips")
+    counts = value_counts(train.unionByName(serve), ["side"], "avg_daily_trips")
+    found = shares(counts, ["side"], "avg_daily_trips")
+    dist = linf_distance(found.where("side = 'training'"), found.where("side = 'serving'"), "avg_daily_trips")
+    sizes = [F.coalesce(F.sum(F.when(F.col("side") == side, F.col("__n"))), F.lit(0)).alias(f"{side}_n")
+             for side in ("training", "serving")]
+    return counts.agg(*sizes).select("*", F.coalesce(dist.scalar(), F.lit(0.0)).alias("linf"))
 
 
 # --- reference SQL (DuckDB dialect) ---------------------------------------------------------

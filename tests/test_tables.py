@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 
 import pytest
 
-from featurelake.plans import quality, retrieval, serving, transforms
+from featurelake.plans import ingestion, quality, retrieval, serving, transforms
 
 duckdb = pytest.importorskip("duckdb")
 
@@ -35,6 +35,18 @@ CASES = [
     ("feature_cross_stats", quality.driver_feature_correlations, quality.DRIVER_FEATURE_CORRELATIONS_SQL),
     ("validate_dataset", quality.validate_driver_stats, quality.VALIDATE_DRIVER_STATS_SQL),
     ("feature_drift", quality.trips_monthly_drift, quality.TRIPS_MONTHLY_DRIFT_SQL),
+    ("training_set_from_sql", retrieval.successful_orders_training_set, retrieval.SUCCESSFUL_ORDERS_TRAINING_SET_SQL),
+    ("feature_service", retrieval.driver_activity_features, retrieval.DRIVER_ACTIVITY_FEATURES_SQL),
+    ("build_training_table", retrieval.build_orders_training_table, retrieval.BUILD_ORDERS_TRAINING_TABLE_SQL),
+    ("scan_query", serving.latest_trips_from_query, serving.LATEST_TRIPS_FROM_QUERY_SQL),
+    ("lookup_metrics", serving.driver_lookup_metrics, serving.DRIVER_LOOKUP_METRICS_SQL),
+    ("conform_types", transforms.conformed_driver_stats, transforms.CONFORMED_DRIVER_STATS_SQL),
+    ("scan_parquet", ingestion.scan_driver_history, ingestion.SCAN_DRIVER_HISTORY_SQL),
+    ("ingest_append", ingestion.append_profiles, ingestion.SCAN_PROFILE_TABLE_SQL),
+    ("ingest_partitioned", ingestion.partitioned_pair_history, ingestion.PARTITIONED_PAIR_HISTORY_SQL),
+    ("read_ingest_input", ingestion.pair_history_from_files, ingestion.PAIR_HISTORY_SQL),
+    ("stage_entities", ingestion.staged_orders, ingestion.STAGED_ORDERS_SQL),
+    ("export_dataset", ingestion.exported_training_set, retrieval.ORDERS_TRAINING_SET_SQL),
 ]
 
 
@@ -71,3 +83,11 @@ def test_job_matches_reference_sql(spark, tables, name, job, sql):
     want = _bag(con.execute(sql).fetchall())
     assert sum(got.values()) == sum(want.values())
     assert got == want
+
+
+def test_skew_between_training_and_lookup_values(spark, small_tables):
+    jobs = (retrieval.orders_with_driver_stats, serving.lookup_driver_stats)
+    train, serve = (Counter(r[0] for r in job(spark, small_tables).select("avg_daily_trips").collect() if r[0] is not None) for job in jobs)
+    row = quality.trips_training_serving_skew(spark, small_tables).first()
+    assert (row.training_n, row.serving_n) == (train.total(), serve.total())
+    assert row.linf == pytest.approx(max(abs(train[v] / train.total() - serve[v] / serve.total()) for v in train | serve))
