@@ -36,7 +36,7 @@ def not_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, without three-line passages that stand earlier in the corpus."""
+    """All documents, without passages of three lines or sentences that stand earlier in the corpus."""
     cut = lines.remove_repeated_lines(docs).drop("line_dedup")
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 

@@ -116,6 +116,24 @@ def test_repeated_windows_go_where_they_come_again(spark):
     assert got == sorted(want, key=str)
 
 
+def test_repeated_sentences_go_from_within_lines(spark):
+    passage = ["The ferry leaves the northern pier at dawn.", "Nobody on the island owns a clock.", 'They say "the tide is enough."']
+    common = "Yes. Of course. Thank you."
+    texts = [
+        f"A first line opens this text. {' '.join(passage)} It ends in its own way, though.",
+        f"Another text begins quite differently. {' '.join(passage)} Its last sentence stays as well.",
+        f"One more beginning that is new.\n{passage[0]}\n\n{passage[1]} {passage[2]} Here it goes on for a while.",
+        f"Clean text with a common phrase. {common} The rest of it is found nowhere else.",
+        f"Other clean text that has the phrase. {common} This end, too, is its own.\n{passage[1]} {passage[0]}",
+        f"{' '.join(passage)}",
+    ]
+    got = {r.doc_id: r.text for r in lines.remove_repeated_lines(documents(spark, texts)).collect()}
+    assert got[0] == texts[0] and got[3] == texts[3] and got[4] == texts[4]
+    assert got[1] == "Another text begins quite differently. Its last sentence stays as well."
+    assert got[2] == "One more beginning that is new.\nHere it goes on for a while."
+    assert got[5] == ""
+
+
 def test_shards_are_even_and_rarely_move(spark):
     docs = documents(spark, ["é"] * 1000)
     rows = sharding.shard_documents(docs, 7).collect()
