@@ -23,8 +23,14 @@ def whole_row(docs: DataFrame) -> Column:
 
 
 def identified_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in a language that can be told; those without a letter go."""
+    """Documents whose text has a letter; null texts and those of digits and signs only go.
+
+    No language is rejected, however unsure its prediction. Without a document of known language
+    none can be predicted, and the letters alone decide.
+    """
     names, model = languages.learn(docs.select(docs["text"].cast("string").alias("text"), "lang"))
+    if model is None:
+        return docs.filter(docs["text"].cast("string").rlike(r"\p{L}"))
     found = languages.identify(docs, names, model, [whole_row(docs)])
     return found.filter(F.col("lang_pred") != "und").select("row.*")
 

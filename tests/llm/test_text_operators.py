@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from featurelake.llm import languages, licenses, lines, packing, sharding, simhash, tokens, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, lines string"
@@ -158,6 +159,12 @@ def test_licence_phrases_and_notices(spark):
     assert (got[3].labels, got[3].score, got[4].n_words) == ("", 0.0, 0)
 
 
+def test_texts_of_unknown_language_stay(spark):
+    docs = documents(spark, ["Some words", "日本語", "123 !?", "", None], lang=None)
+    kept = corpus_pipeline.identified_language(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1]
+
+
 def test_languages_are_told_apart_on_held_out_rows(spark):
     words = {"en": ["the", "thing", "and", "other"], "de": ["der", "schön", "und", "einheit"]}
     rng = np.random.default_rng(0)
