@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 #: Short phrases whose every place counts, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Openings of common notices: label, words, and the phrases without which it isn't one.
+#: Openings of common notices, which may be worded a little differently: label, words, and the phrases without which it isn't one.
 NOTICES = [
     ("mit", "released under the mit license", ["mit license"]),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", ["free of charge", "copy of this software"]),
@@ -32,6 +32,32 @@ NOTICES = [
     ("cc-by-sa", "licensed under cc by sa 4 0", ["cc by sa"]),
 ]
 
+#: Usual names and sentences that tell a licence by themselves, all words in place.
+NAMES = {
+    "mit": ["mit license", "mit licence", "license mit", "mit licensed", "this permission notice shall be included in all copies or substantial portions of the software"],
+    "apache-2.0": [
+        "apache license 2 0", "apache license version 2 0", "apache license v2 0", "apache license v 2 0", "apache 2 0", "apache software license 2 0",
+        "apache software license version 2 0", "apache org licenses license 2 0", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license",
+    ],
+    "lgpl": ["lesser general public license", "library general public license", "lgpl", "lgplv2", "lgplv3"],
+    "mpl-2.0": ["mozilla public license 2 0", "mozilla public license version 2 0", "mozilla public license v2 0", "mozilla public license v 2 0", "mpl 2 0", "mozilla org mpl 2 0"],
+    "bsd": [
+        "bsd license", "bsd licence", "bsd licensed", "license bsd", "bsd style license", "bsd 2 clause", "bsd 3 clause", "2 clause bsd", "3 clause bsd", "new bsd license",
+        "redistributions of source code must retain the above copyright notice", "redistributions in binary form must reproduce the above copyright notice",
+    ],
+    "cc-by": ["creative commons attribution 4 0", "creative commons attribution 3 0", "creative commons attribution license", "creativecommons org licenses by 4 0", "creativecommons org licenses by 3 0"],
+    "cc-by-nc": ["cc by nc", "creative commons attribution noncommercial", "creative commons attribution non commercial", "creativecommons org licenses by nc"],
+    "cc-by-sa": ["cc by sa", "creative commons attribution sharealike", "creative commons attribution share alike", "creativecommons org licenses by sa"],
+} | {
+    f"gpl-{n}.0": [
+        f"gnu general public license version {n}", f"gnu general public license v{n}", f"gnu general public license v{n} 0", f"gnu general public license {n} 0", f"gnu gpl version {n}", f"gpl version {n}",
+        f"gpl v{n}", f"gplv{n}", f"gpl {n} 0", f"gnu general public license as published by the free software foundation either version {n}",
+        f"gnu general public license as published by the free software foundation version {n}", f"version {n} of the gnu general public license",
+    ]
+    for n in (2, 3)
+}
+NOTICES += [(label, text, [text]) for label, texts in NAMES.items() for text in texts]
+
 #: Share of a template's rarity that has to stand in place.
 ENOUGH = 0.7
 

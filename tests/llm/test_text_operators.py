@@ -159,6 +159,19 @@ def test_licence_phrases_and_notices(spark):
     assert (got[3].labels, got[3].score, got[4].n_words) == ("", 0.0, 0)
 
 
+def test_licences_are_known_by_their_usual_names_and_bodies(spark):
+    texts = {
+        "Licensed under the MIT License": "mit", "MIT License\n\nCopyright (c) A. Nobody": "mit", "Apache License 2.0": "apache-2.0", "SPDX-License-Identifier: Apache-2.0": "apache-2.0",
+        "The above copyright notice and this permission notice shall be included in all\ncopies or substantial portions of the Software.": "mit",
+        "under the terms of the GNU General Public License as published by\nthe Free Software Foundation; either version 3 of the License": "gpl,gpl-3.0",
+        "This is GPLv2 code": "gpl-2.0", "GNU Lesser General Public License": "gpl,lgpl", "Mozilla Public License Version 2.0": "mpl-2.0",
+        "Redistributions of source code must retain the above copyright notice, this list": "bsd", "a 3-clause BSD text": "bsd",
+        "Creative Commons Attribution-ShareAlike 4.0": "cc-by-sa", "We commit to a licence for fishing, version 2.0": "", "apache helicopters need a license": "",
+    }
+    got = {r.doc_id: r.labels for r in licenses.scan_licenses(documents(spark, list(texts))).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_texts_of_unknown_language_stay(spark):
     docs = documents(spark, ["Some words", "日本語", "123 !?", "", None], lang=None)
     kept = corpus_pipeline.identified_language(spark, docs, "")
