@@ -128,6 +128,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     so. Without toxic examples, the model scores everything 0.
     """
     known = labels.filter("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = known.join(docs.select("doc_id"), "doc_id", "left_semi")  # labels may cover many more documents
     picked = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LEARNED)
     texts = docs.select("doc_id", docs["text"].cast("string").alias("text"))
     sample = saved(texts.join(F.broadcast(picked), "doc_id").select("text", "toxic"), "labelled-texts")

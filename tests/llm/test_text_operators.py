@@ -207,5 +207,14 @@ def test_toxicity_on_held_out_rows(spark):
     assert without.agg(F.max("predicted")).first()[0] == 0
 
 
+def test_toxicity_is_learned_from_labels_of_the_given_documents(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "LEARNED", 200)
+    rows = [(i, f"tree house river cloud {'zorgle blarfed' if i % 5 == 0 else 'stone paper'}", "en", None) for i in range(200)]  # made-up insults
+    labels = spark.range(100_000).select(F.col("id").alias("doc_id"), (F.col("id") % 5 == 0).cast("int").alias("toxic"))
+    docs = spark.createDataFrame(rows, SCHEMA)
+    got = toxicity.score_texts(docs, toxicity.learn(docs, labels), [docs["doc_id"]]).collect()
+    assert all((r.score >= 0.3) == (r.doc_id % 5 == 0) for r in got)
+
+
 def test_vocabulary_path_comes_from_the_environment():
     assert tokens.default_vocabulary().startswith(os.environ["TOKENIZER_DIR"])
