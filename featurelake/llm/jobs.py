@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featurelake.llm import embeddings, languages, licenses, lines, neighbours, packing, sharding, simhash, tokens, toxicity
+from featurelake.llm import binary_packing, embeddings, languages, licenses, lines, neighbours, packing, sharding, simhash, tokens, toxicity
 from featurelake.session import read_table
 
 
@@ -13,6 +13,11 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.packed_documents(read_table(spark, tables_dir, "documents"))
 
 
+def binary_packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in sequences of up to 2048 tokens whose lengths are powers of two."""
+    return binary_packing.binary_sequences(read_table(spark, tables_dir, "documents"))
+
+
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     return tokens.token_digests(read_table(spark, tables_dir, "documents"))
