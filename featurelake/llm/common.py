@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from featurelake.session import work_dir
 
 #: So many links, after reduction, are resolved by a single task.
 LINKS_PER_TASK = 200_000
+#: Size of a hash filter: 2 to this power bits, which are 16 MB.
+FILTER_BITS = 27
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -52,6 +55,31 @@ def tiled(rows: DataFrame, identity: str, most: int, total: int) -> DataFrame:
     return spread.select(*kept, meeting.alias("bucket"), "block", (F.col("block") != F.col("other")).alias("mixed"))
 
 
+class HashFilter:
+    """Tells of hashes whether they can be among given ones: surely not, or probably.
+
+    One bit per value of their lowest ``FILTER_BITS`` bits. It is made by a grouped sum, and has
+    the same bounded size however many hashes there are; with very many, more others pass.
+    """
+
+    def __init__(self, hashes: DataFrame):
+        bit = F.pmod(hashes[hashes.columns[0]], F.lit(1 << FILTER_BITS))
+        words = hashes.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word"))
+        found = words.agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).toArrow()
+        bits = np.zeros(1 << FILTER_BITS - 6, "i8")
+        bits[np.asarray(found["word"])] = np.asarray(found["bits"])
+        self._sent = hashes.sparkSession.sparkContext.broadcast(bits)
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        bits = self._sent.value
+        bit = hashes & 64 * len(bits) - 1
+        return bits[bit >> 6] >> (bit & 63) & 1 == 1
+
+    def column(self, name: str) -> Column:
+        """The same for a long column without nulls."""
+        return F.pandas_udf(lambda h: pd.Series(self.may_hold(h.to_numpy())), "boolean")(name)
+
+
 class LongTable:
     """Values of distinct non-negative longs, looked up for whole arrays at once."""
 

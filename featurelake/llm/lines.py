@@ -8,12 +8,17 @@ doc_id and position, stays.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from featurelake.llm.common import saved
+from featurelake.llm.common import HashFilter, saved
 
 WINDOW = 3
 #: Characters in a window of sentences, at least. A few common short ones in a row ("Yes. Of
@@ -49,13 +54,17 @@ def repeated_parts(docs: DataFrame) -> DataFrame:
         trimmed = F.transform(parts, lambda p: F.btrim(p, F.lit(" \t\r\n")))
         return F.transform(trimmed, lambda p: F.struct(F.xxhash64(p).alias("key"), F.length(p).alias("size")))
 
-    texts = docs.select("doc_id", F.coalesce(docs["text"].cast("string"), F.lit("")).alias("text"))
+    texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), F.coalesce(docs["text"].cast("string"), F.lit("")).alias("text"))
     parts = texts.select("doc_id", row_key("doc_id", "text"), hashed(F.split("text", "\n")).alias("lines"), hashed(sentences("text")).alias("sentences"))
     both = F.concat(windows_of("lines", True), windows_of("sentences", False))
-    windows = saved(parts.select("doc_id", "row_key", F.explode(both).alias("window")).select("doc_id", "row_key", "window.*"), "text-windows")
+    texts = saved(parts.select("doc_id", "row_key", both.alias("windows")), "text-windows")
+    # only windows that may be repeated get a row of their own
+    repeated = texts.select(F.explode("windows.a").alias("a")).groupBy("a").count().filter("count > 1").select("a")
+    windows = saved(texts.mapInArrow(those_in(HashFilter(repeated)), "doc_id long, row_key long, a long, b int, at int, by_line boolean"), "repeated-windows")
     # repeated rows are one document: their windows have the same place, so none comes later
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row_key", "at")
     first = windows.groupBy("a", "b").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    first = saved(first, "first-windows")  # so that a window found everywhere can be split over tasks
     # within a document, a window may overlap its own first occurrence, which stays
     same = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("row_key") == F.col("first.row_key"))
     start = F.when(same, F.greatest("at", F.col("first.at") + WINDOW)).otherwise(F.col("at"))
@@ -68,6 +77,22 @@ def repeated_parts(docs: DataFrame) -> DataFrame:
     return covered.groupBy("doc_id", "row_key").agg(positions(F.col("by_line")).alias("lines"), positions(~F.col("by_line")).alias("sentences"))
 
 
+def those_in(filter: HashFilter):
+    """A function that gives the windows of texts, of which the filter lets some pass, as rows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            windows = batch["windows"]
+            found = windows.flatten()
+            text = np.repeat(np.arange(len(batch)), np.asarray(pc.list_value_length(windows)))
+            passed = np.flatnonzero(filter.may_hold(np.asarray(found.field("a"))))
+            keys = [batch[c].take(pa.array(text[passed])) for c in ("doc_id", "row_key")]
+            names = ["a", "b", "at", "by_line"]
+            yield pa.RecordBatch.from_arrays([*keys, *(found.field(c).take(pa.array(passed)) for c in names)], ["doc_id", "row_key", *names])
+
+    return run
+
+
 def row_key(doc_id: str, text: str) -> Column:
     """With the doc_id, this tells documents apart; repeated rows share it."""
     return F.xxhash64(doc_id, text).alias("row_key")
@@ -116,29 +141,35 @@ def without_parts(text: pd.Series, lines: pd.Series, sentences: pd.Series, sizes
     return pd.Series([cut(*row) for row in zip(text, lines, sentences, sizes, strict=True)], dtype="object")
 
 
-def remove_repeated_lines(docs: DataFrame) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, counts: str | None = "line_dedup") -> DataFrame:
     """The documents, all columns kept, with repeated passages of three lines or sentences cut
-    from ``text``, and a struct ``line_dedup`` that replaces any column of that name: n_lines,
-    n_removed (lines in repeated windows of lines) and n_sentences (sentences in repeated
-    windows of sentences, which can be in the same lines).
+    from ``text``, and a struct named by ``counts`` (none if null), which replaces any column of
+    that name: n_lines, n_removed (lines in repeated windows of lines) and n_sentences
+    (sentences in repeated windows of sentences, which can be in the same lines).
 
     A text with fewer than three lines and three sentences stays as it is, as does a null text.
     A copy of an earlier document keeps an empty text. Repeated rows (equal doc_id and text)
-    are one document and share a result. Windows of blank lines are ignored.
+    are one document and share a result. Windows of blank lines are ignored. An empty table
+    gives no rows.
     """
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
     text = F.coalesce(F.col("row.text").cast("string"), F.lit(""))
-    keyed = rows.select("row", F.col("row.doc_id").alias("id"), text.alias("body")).select("row", "id", row_key("id", "body"))
-    repeated = repeated_parts(docs).withColumnRenamed("row_key", "key")
-    joined = keyed.join(repeated, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("row_key") == F.col("key")), "left")
+    keyed = rows.select("row", F.col("row.doc_id").cast("long").alias("id"), text.alias("body")).select("row", "id", row_key("id", "body"))
+    repeated = saved(repeated_parts(docs).withColumnRenamed("row_key", "key"), "repeated-parts")
+    # most texts repeat nothing; those pass without a shuffle
+    concerned = HashFilter(repeated.select("key")).column("row_key")
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("row_key") == F.col("key"))
+    joined = keyed.filter(concerned).join(repeated, same, "left").unionByName(keyed.filter(~concerned), allowMissingColumns=True)
     found = F.col("lines").isNotNull()
     sizes = F.when(F.size("sentences") > 0, F.transform(sentences("row.text"), F.length))
     cut = without_parts(F.when(found, F.col("row.text")), F.col("lines"), F.col("sentences"), sizes)
-    counts = F.struct(
+    kept = F.when(~found, F.col("row.text")).otherwise(cut)
+    columns = [kept.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns if c != counts]
+    if counts is None:
+        return joined.select(*columns)
+    sums = F.struct(
         F.coalesce(F.size(F.split("row.text", "\n")), F.lit(0)).alias("n_lines"),
         F.coalesce(F.when(found, F.size("lines")), F.lit(0)).alias("n_removed"),
         F.coalesce(F.when(found, F.size("sentences")), F.lit(0)).alias("n_sentences"),
     )
-    kept = F.when(~found, F.col("row.text")).otherwise(cut)
-    columns = [kept.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns if c != "line_dedup"]
-    return joined.select(*columns, counts.alias("line_dedup"))
+    return joined.select(*columns, sums.alias(counts))

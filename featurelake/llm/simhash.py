@@ -189,6 +189,8 @@ def compare_buckets(batches: Iterator[pa.RecordBatch], distance: int) -> Iterato
 def fingerprint_links(nodes: DataFrame, distance: int) -> DataFrame:
     """Links (``a``, ``b``) that connect the distinct fingerprints within ``distance`` bits."""
     count, both = bit_statistics(nodes)
+    if count < 2:
+        return nodes.select(F.col("fingerprint").alias("a"), F.col("fingerprint").alias("b")).limit(0)
     plan = choose_thresholds(both, count, distance)
     rows = nodes.select("fingerprint", F.explode(probes(F.col("fingerprint"), plan)).alias("bucket"))
     total = count * sum(comb(len(g), d) for g, t in plan for d in range(t + 1))
@@ -207,6 +209,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     Returns a row per document: doc_id, fingerprint (16 hex digits), component_id (the
     smallest doc_id of the group; null if none has one), text_hash and ``kept``, which holds for
     the rows of the one document that stands for its group. Repeated rows share their values.
+    An empty table gives no rows.
     """
     text_hash = F.xxhash64(F.coalesce(docs["text"].cast("string"), F.lit("")))
     prints = saved(fingerprints(docs, [docs["doc_id"], text_hash.alias("text_hash")], shingle), "fingerprints")
