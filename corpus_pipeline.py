@@ -22,17 +22,22 @@ def whole_row(docs: DataFrame) -> Column:
     return F.struct(*[docs[c] for c in docs.columns]).alias("row")
 
 
-def identified_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose text has a letter; null texts and those of digits and signs only go.
-
-    No language is rejected, however unsure its prediction. Without a document of known language
-    none can be predicted, and the letters alone decide.
+def identified_language(
+    spark: SparkSession, docs: DataFrame, tables_dir: str, wanted: frozenset[str] | None = None, least: float = 0.0
+) -> DataFrame:
+    """Documents predicted to be in one of the ``wanted`` languages (None: in any that labelled
+    documents have) with a probability of ``least`` or more.
+
+    Null texts and those without a letter always go. Without a document of known language, or
+    without a column ``lang``, none can be predicted, and the letters alone decide.
     """
-    names, model = languages.learn(docs.select(docs["text"].cast("string").alias("text"), "lang"))
+    lang = docs["lang"].cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
+    names, model = languages.learn(docs.select(docs["text"].cast("string").alias("text"), lang.alias("lang")))
     if model is None:
         return docs.filter(docs["text"].cast("string").rlike(r"\p{L}"))
     found = languages.identify(docs, names, model, [whole_row(docs)])
-    return found.filter(F.col("lang_pred") != "und").select("row.*")
+    accepted = F.col("lang_pred").isin(*(names if wanted is None else wanted)) & (F.col("score") >= least)
+    return found.filter(accepted).select("row.*")
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -43,7 +48,7 @@ def not_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without passages of three lines or sentences that stand earlier in the corpus."""
-    cut = lines.remove_repeated_lines(docs).drop("line_dedup")
+    cut = lines.remove_repeated_lines(docs, counts=None)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
