@@ -13,6 +13,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def child_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly in a folder."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
+
+
 class CommitMarkers:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark

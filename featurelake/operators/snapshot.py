@@ -1,22 +1,28 @@
-"""Serving snapshots: one row per key, kept as versioned Parquet folders.
+"""Serving snapshots: one row per key, kept in buckets of Parquet files.
 
-A job must not overwrite the files it reads, so each write goes to a new version folder and
-a commit marker naming it is published afterwards. Readers take the
-newest committed version; a crash before the commit leaves the previous version current.
+A snapshot's rows are dealt into buckets by a hash of their keys. Every write makes new files
+for the buckets it changes and then publishes a commit marker that lists the current files of
+all buckets, so that a batch of few keys costs little in a large snapshot. Readers take the
+newest marker; a crash before the commit leaves the previous version current.
+
+A commit names the version it was computed from. If another writer has committed meanwhile,
+merges and removals start again from that writer's version, and plain writes fail.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from featurelake.commits import CommitMarkers
+from featurelake.commits import CommitMarkers, child_folders
+from featurelake.functions.timestamps import ts_lit
 from featurelake.operators.latest import latest_per_key
 
 SNAPSHOT_COLUMNS = ("event_ts", "created_ts")
@@ -36,89 +42,153 @@ def newer_wins(old: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFra
 
 def expire(snapshot: DataFrame, as_of: datetime | str, max_age_seconds: int, event_ts: str = "event_ts") -> DataFrame:
     """Rows with ``event_ts >= as_of - max_age`` (inclusive); older rows are evicted."""
-    from featurelake.functions.timestamps import ts_lit
+    return snapshot.where(~expired(as_of, max_age_seconds, event_ts))
+
 
+def expired(as_of: datetime | str, max_age_seconds: int, event_ts: str = "event_ts") -> Column:
+    """Holds for rows older than ``as_of - max_age``, and for those without an event time."""
     bound = F.unix_micros(ts_lit(as_of)) - F.lit(int(max_age_seconds) * 1_000_000)
-    return snapshot.where(F.unix_micros(F.col(event_ts)) >= bound)
+    return F.coalesce(F.unix_micros(F.col(event_ts)) < bound, F.lit(True))
 
 
-#: Times an upsert starts again because other writers were faster.
-UPSERT_ATTEMPTS = 20
+#: Times a merge or removal starts again because other writers were faster.
+ATTEMPTS = 20
+#: The column that deals rows into buckets; files don't hold it.
+BUCKET = "snapshot_bucket"
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another writer has committed the version that this one was about to commit."""
+    """Another writer has committed since the version that this write was computed from."""
+
+
+@dataclass(frozen=True)
+class Version:
+    """What a commit marker tells: how rows are dealt, the current files, and for each stream
+    the last batch that was merged."""
+
+    number: int
+    keys: list[str]
+    buckets: int
+    columns: dict
+    files: dict[str, str] = field(default_factory=dict)
+    streams: dict[str, int] = field(default_factory=dict)
+
+    @property
+    def schema(self) -> T.StructType:
+        return T.StructType.fromJson(self.columns)
 
 
 class SnapshotStore:
-    """Versioned snapshot tables under one root folder.
+    """Snapshots of any number of views under one root folder.
 
-    Version ``n`` of a view is a Parquet folder; it becomes current when its commit marker
-    ``_commits/<view>/v<n>`` is published.
+    ``buckets`` holds for snapshots that this store creates; later writers keep to what they
+    find. A merge takes one task per bucket it changes, so a bucket should fit in one: about a
+    million rows each.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
 
     def _markers(self, view_name: str) -> CommitMarkers:
         return CommitMarkers(self.spark, f"{self.root}/_commits/{view_name}")
 
-    def _newest(self, view_name: str) -> tuple[int, str, dict[str, int]] | None:
-        """Version, path and last merged batch of each stream, as of the newest marker."""
+    def current(self, view_name: str) -> Version | None:
+        """The newest committed version, or None."""
         markers = self._markers(view_name)
         names = markers.names()
-        if not names:
-            return None
-        path, _, batches = markers.read(names[-1]).partition("\t")
-        return int(names[-1][1:]), path, json.loads(batches or "{}")
-
-    def current(self, view_name: str) -> tuple[int, str] | None:
-        """``(version, path)`` of the newest committed version, or None."""
-        newest = self._newest(view_name)
-        return newest and newest[:2]
+        return Version(**json.loads(markers.read(names[-1]))) if names else None
 
     def read(self, view_name: str, schema: T.StructType | None = None) -> DataFrame | None:
-        cur = self.current(view_name)
-        if cur is None:
+        """The rows of the newest version. Without one: no rows of ``schema``, or None."""
+        version = self.current(view_name)
+        if version is None:
             return None if schema is None else self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(cur[1])
+        return self._rows(version)
+
+    def _rows(self, version: Version, buckets: Sequence[str] | None = None) -> DataFrame:
+        paths = [path for b, path in version.files.items() if buckets is None or b in buckets]
+        if not paths:
+            return self.spark.createDataFrame([], version.schema)
+        return self.spark.read.schema(version.schema).parquet(*paths)
+
+    def _store(self, view_name: str, rows: DataFrame, version: Version) -> dict[str, str]:
+        """Write rows into a new folder, a subfolder per bucket; returns these by bucket."""
+        path = f"{self.root}/{view_name}/v{version.number + 1:06d}-{uuid.uuid4().hex[:8]}"
+        rows = rows.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in version.schema])
+        dealt = rows.withColumn(BUCKET, F.pmod(F.xxhash64(*version.keys), F.lit(version.buckets)))
+        dealt.repartition(BUCKET).write.partitionBy(BUCKET).parquet(path)
+        return {name.partition("=")[2]: f"{path}/{name}" for name in child_folders(self.spark, path) if name.startswith(BUCKET)}
+
+    def _commit(self, view_name: str, version: Version) -> None:
+        if not self._markers(view_name).publish(f"v{version.number:012d}", json.dumps(asdict(version))):
+            raise ConcurrentWriteError(f"{view_name}: version {version.number} was committed by another writer")
+
+    def _retried(self, attempt: Callable[[], None]) -> None:
+        for left in reversed(range(ATTEMPTS)):
+            try:
+                return attempt()
+            except ConcurrentWriteError:
+                if not left:
+                    raise
 
-    def write(self, view_name: str, df: DataFrame) -> str:
-        """Write ``df`` as the view's next version and commit it; returns the version folder.
+    def write(self, view_name: str, df: DataFrame, keys: Sequence[str], replaces: int = 0) -> None:
+        """Store ``df`` as the whole snapshot, in place of version ``replaces``.
 
-        Fails if another writer has committed a version since this call began.
+        That is the number of the version from which ``df`` was computed, or 0 if the view has no
+        snapshot yet. Fails if another version is the newest by then.
         """
-        return self._write(view_name, df, self._newest(view_name), {})
-
-    def _write(self, view_name: str, df: DataFrame, base: tuple[int, str, dict[str, int]] | None, merged: dict[str, int]) -> str:
-        version = base[0] + 1 if base else 1
-        path = f"{self.root}/{view_name}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-        df.write.parquet(path)
-        batches = (base[2] if base else {}) | merged
-        if not self._markers(view_name).publish(f"v{version:012d}", f"{path}\t{json.dumps(batches)}"):
-            raise ConcurrentWriteError(f"{view_name}: version {version} was committed by another writer")
-        return path
+        old = self.current(view_name)
+        if (old.number if old else 0) != replaces:
+            raise ConcurrentWriteError(f"{view_name}: version {old.number if old else 0} is current, not {replaces}")
+        new = Version(replaces, list(keys), self.buckets, df.schema.jsonValue(), streams=old.streams if old else {})
+        self._commit(view_name, replace(new, number=replaces + 1, files=self._store(view_name, df, new)))
 
     def upsert(self, view_name: str, batch: DataFrame, keys: Sequence[str], newer_only: bool = False,
                stream: tuple[str, int] | None = None) -> DataFrame:
-        """Merge a batch of latest rows into the view's snapshot and write the result.
+        """Merge a batch of latest rows into the view's snapshot and return the result.
 
-        ``newer_only`` keeps an existing row when it is newer than the batch row. ``stream``
-        names the stream and its batch id: a batch merged before is not merged again, whatever
-        else has been written since. If another writer commits first, the batch is merged into
-        that writer's version instead.
+        Only the buckets of the batch's keys get new files. ``newer_only`` keeps an existing row
+        when it is newer than the batch row. ``stream`` names the stream and its batch id: a
+        batch merged before is not merged again, whatever else has been written since.
         """
-        for attempt in range(UPSERT_ATTEMPTS):
-            base = self._newest(view_name)
-            if stream and base and base[2].get(stream[0], -1) >= stream[1]:
-                return self.spark.read.parquet(base[1])
-            merged = batch
-            if base:
-                old = self.spark.read.parquet(base[1])
-                merged = newer_wins(old, batch, keys) if newer_only else upsert(old, batch, keys)
-            try:
-                return self.spark.read.parquet(self._write(view_name, merged, base, dict([stream] if stream else [])))
-            except ConcurrentWriteError:
-                if attempt == UPSERT_ATTEMPTS - 1:
-                    raise
+        merge = newer_wins if newer_only else upsert
+        stored: dict[int, dict[str, str]] = {}  # the batch's own files, by number of buckets
+
+        def attempt() -> None:
+            base = self.current(view_name) or Version(0, list(keys), self.buckets, batch.schema.jsonValue())
+            if stream and base.streams.get(stream[0], -1) >= stream[1]:
+                return
+            if base.buckets not in stored:
+                stored[base.buckets] = self._store(view_name, batch, base)
+            files = stored[base.buckets]
+            if both := [b for b in files if b in base.files]:
+                added = self._rows(replace(base, files=files), both)
+                files = files | self._store(view_name, merge(self._rows(base, both), added, base.keys), base)
+            streams = base.streams | dict([stream] if stream else [])
+            self._commit(view_name, replace(base, number=base.number + 1, files=base.files | files, streams=streams))
+
+        self._retried(attempt)
+        return self.read(view_name)
+
+    def remove(self, view_name: str, gone: Column) -> DataFrame:
+        """Remove the rows for which ``gone`` holds and return what is left.
+
+        Only buckets with such rows get new files. Rows that other writers commit meanwhile are
+        looked at, too, and stay if they should.
+        """
+
+        def attempt() -> None:
+            base = self.current(view_name)
+            if base is None:
+                return
+            bucket = F.pmod(F.xxhash64(*base.keys), F.lit(base.buckets)).cast("string")
+            hit = {r[0] for r in self._rows(base).where(gone).select(bucket).distinct().collect()}
+            if hit:
+                kept = self._store(view_name, self._rows(base, hit).where(~F.coalesce(gone, F.lit(False))), base)
+                files = {b: path for b, path in base.files.items() if b not in hit} | kept
+                self._commit(view_name, replace(base, number=base.number + 1, files=files))
+
+        self._retried(attempt)
+        return self.read(view_name)

@@ -27,7 +27,7 @@ from featurelake.operators.layouts import (
 from featurelake.operators.lookup import NOT_FOUND, NULL_VALUE, OUTSIDE_MAX_AGE, feature_vector, lookup
 from featurelake.operators.mapping import group_by_view, resolve_references
 from featurelake.operators.pit import point_in_time_join
-from featurelake.operators.snapshot import SnapshotStore, expire
+from featurelake.operators.snapshot import SnapshotStore, expired
 from featurelake.plans.catalog import load_registry, table
 from featurelake.session import work_dir
 from featurelake.sources.ingest import ingest_partitioned
@@ -206,19 +206,17 @@ def materialize_all_incremental(spark: SparkSession, tables_dir: str, end: str =
 def upsert_driver_snapshot(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Merge mid-October latest rows into a November snapshot; batch rows win even when older."""
     store = SnapshotStore(spark, root or work_dir(spark, "upsert"))
-    store.write("driver_hourly_stats", driver_snapshot(spark, tables_dir, "2026-11-01T00:00:00Z", "2026-12-01T00:00:00Z"))
+    store.write("driver_hourly_stats", driver_snapshot(spark, tables_dir, "2026-11-01T00:00:00Z", "2026-12-01T00:00:00Z"), ["driver_id"])
     batch = driver_snapshot(spark, tables_dir, "2026-10-15T00:00:00Z", "2026-10-16T00:00:00Z")
     return store.upsert("driver_hourly_stats", batch, ["driver_id"]).select(*DRIVER_SNAPSHOT_COLUMNS)
 
 
 def expire_driver_snapshot(spark: SparkSession, tables_dir: str, as_of: str = "2026-11-30T12:00:00Z",
                            max_age_seconds: int = 7200, root: str | None = None) -> DataFrame:
-    """Rewrite the driver snapshot without rows older than the maximum age at ``as_of``."""
+    """Remove from the stored driver snapshot the rows older than the maximum age at ``as_of``."""
     store = SnapshotStore(spark, root or work_dir(spark, "expire"))
-    store.write("driver_hourly_stats", driver_snapshot(spark, tables_dir))
-    kept = expire(store.read("driver_hourly_stats"), as_of, max_age_seconds)
-    store.write("driver_hourly_stats", kept)
-    return store.read("driver_hourly_stats").select(*DRIVER_SNAPSHOT_COLUMNS)
+    store.write("driver_hourly_stats", driver_snapshot(spark, tables_dir), ["driver_id"])
+    return store.remove("driver_hourly_stats", expired(as_of, max_age_seconds)).select(*DRIVER_SNAPSHOT_COLUMNS)
 
 
 def view_freshness(spark: SparkSession, tables_dir: str, as_of: str = "2026-12-01T00:00:00Z",

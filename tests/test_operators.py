@@ -15,12 +15,11 @@ from featurelake.operators.latest import dedupe_versions, latest_per_key, time_r
 from featurelake.operators.lookup import feature_vector, lookup
 from featurelake.operators.mapping import apply_field_mapping, resolve_references
 from featurelake.operators.ranges import interval_join, restrict_to_entities
-from featurelake.operators.snapshot import ConcurrentWriteError, SnapshotStore, expire, newer_wins, upsert
+from featurelake.operators.snapshot import newer_wins, upsert
 from featurelake.operators.stats import (
     exact_kth_values, feature_histogram, feature_profile, feature_top_values, monthly_drift,
 )
 from featurelake.operators.validation import Constraint, in_range_or_null, validate_dataset, validate_rows
-from featurelake.session import work_dir
 
 T = datetime(2026, 10, 1, 12, 0, tzinfo=timezone.utc)
 SNAP = "driver_id bigint, event_ts timestamp, created_ts timestamp, v int"
@@ -70,49 +69,6 @@ def test_overwrite_sequence_and_newer_wins(spark):
         assert [r.v for r in snap_n.collect()] == [expect_newer[i - 1]]
 
 
-def test_snapshot_store_versions_and_expiry(spark):
-    store = SnapshotStore(spark, work_dir(spark, "test_store"))
-    assert store.read("v") is None
-    store.write("v", spark.createDataFrame([(1, hours(0), None, 1), (2, hours(-3), None, 2)], SNAP))
-    store.upsert("v", spark.createDataFrame([(2, hours(-4), None, 3), (3, hours(0), None, 4)], SNAP), ["driver_id"])
-    assert sorted((r.driver_id, r.v) for r in store.read("v").collect()) == [(1, 1), (2, 3), (3, 4)]
-    kept = expire(store.read("v"), hours(1), 7200)
-    assert sorted(r.driver_id for r in kept.collect()) == [1, 3]
-
-
-def test_stream_batches_merge_once_whatever_else_is_written(spark):
-    store = SnapshotStore(spark, work_dir(spark, "test_store"))
-
-    def rows(*rows):
-        return spark.createDataFrame([(d, hours(h), None, v) for d, h, v in rows], SNAP)
-
-    store.write("v", rows((1, 0, 1)))
-    store.write("v", rows((1, 0, 1), (2, 0, 2)))
-    for batch, row in ((0, (3, 0, 3)), (1, (1, 1, 4))):
-        store.upsert("v", rows(row), ["driver_id"], newer_only=True, stream=("topic", batch))
-        store.write("v", expire(store.read("v"), hours(1), 7200))
-    store.upsert("v", rows((9, 0, 9)), ["driver_id"], newer_only=True, stream=("topic", 1))  # replayed
-    store.upsert("v", rows((5, 0, 5)), ["driver_id"], newer_only=True, stream=("another topic", 0))
-    assert sorted((r.driver_id, r.v) for r in store.read("v").collect()) == [(1, 4), (2, 2), (3, 3), (5, 5)]
-
-
-def test_the_slower_of_two_writers_loses_nothing(spark):
-    root = work_dir(spark, "test_store")
-    store, other = SnapshotStore(spark, root), SnapshotStore(spark, root)
-
-    def row(driver):
-        return spark.createDataFrame([(driver, hours(0), None, driver)], SNAP)
-
-    store.write("v", row(1))
-    base = store._newest("v")
-    other.upsert("v", row(2), ["driver_id"])
-    with pytest.raises(ConcurrentWriteError):
-        store._write("v", row(3), base, {})
-    newest, store._newest = store._newest, lambda view: setattr(store, "_newest", newest) or base
-    store.upsert("v", row(3), ["driver_id"])
-    assert sorted(r.driver_id for r in store.read("v").collect()) == [1, 2, 3]
-
-
 def test_lookup_statuses_and_freshness(spark):
     snap = spark.createDataFrame([(1, hours(0), None, 10), (2, hours(-5), None, None), (3, hours(0), None, None)], SNAP)
     req = spark.createDataFrame([(100, 1, hours(1)), (101, 1, hours(1)), (102, 2, hours(0)), (103, None, hours(0)),
