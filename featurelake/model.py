@@ -197,6 +197,15 @@ class Registry:
             raise DefinitionError(f"unknown feature view {name!r}")
         return self.views[name]
 
+    def entity_keys(self) -> dict[str, str]:
+        """The join key of every entity that views name. An entity with two keys is an error."""
+        found: dict[str, str] = {}
+        for view in self.views.values():
+            for entity, key in zip(view.entities, view.join_keys):
+                if found.setdefault(entity, key) != key:
+                    raise DefinitionError(f"entity {entity!r} has the join keys {found[entity]!r} and {key!r}")
+        return found
+
     def online_views(self) -> list[FeatureView]:
         return [v for v in self.views.values() if v.online]
 

@@ -1,14 +1,16 @@
-"""Inferring an undeclared view from its table schema."""
+"""Inferring an undeclared view from its table schema, and checking declared ones against theirs."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from featurelake.model import DefinitionError, Feature, value_type_of
+from featurelake.model import VALUE_TYPES, DefinitionError, Feature, FeatureView, Registry, value_type_of
 
 _TIME_TYPES = (T.TimestampType, T.TimestampNTZType, T.DateType)
 
@@ -54,14 +56,74 @@ def infer_view(schema: T.StructType, join_keys: Sequence[str], created_ts: str |
     return InferredView(tuple(join_keys), key_types, event_ts, created_ts, tuple(features))
 
 
-def check_key_types(views: Sequence[tuple[str, InferredView]]) -> None:
-    """One entity must have one key type across all views that use it."""
-    seen: dict[str, tuple[str, str]] = {}
-    for view_name, v in views:
-        for k, t in zip(v.join_keys, v.key_types):
-            if k in seen and seen[k][0] != t:
-                raise DefinitionError(f"key {k!r} is {seen[k][0]} in {seen[k][1]!r} but {t} in {view_name!r}")
-            seen.setdefault(k, (t, view_name))
+class ViewColumn(NamedTuple):
+    """A column that a view needs, and whether its source provides it as declared."""
+
+    view_name: str
+    role: str
+    column_name: str
+    declared_type: str | None
+    source_type: str | None
+    status: str
+
+
+def _type_name(dtype: T.DataType) -> str:
+    return "TIMESTAMP" if isinstance(dtype, _TIME_TYPES) else value_type_of(dtype) or dtype.simpleString()
+
+
+def source_columns(spark: SparkSession, view: FeatureView) -> dict[str, str]:
+    """Types of the view's source columns, by their names after renaming. Empty if there is no such source."""
+    try:
+        schema = view.source.load(spark).schema
+    except AnalysisException:
+        return {}
+    renames = dict(view.source.field_mapping)
+    return {renames.get(f.name, f.name): _type_name(f.dataType) for f in schema}
+
+
+def view_columns(registry: Registry, sources: Mapping[str, Mapping[str, str]]) -> list[ViewColumn]:
+    """Every column that the registered views need, compared with their sources' column types.
+
+    The first status that applies: ``MISSING``; ``CONFLICT``, for a join key that another view's
+    source has in another type; ``MISMATCH``, for a time or feature of another type than
+    declared; ``OK``.
+    """
+    key_types: dict[str, set[str]] = {}
+    for view in registry.views.values():
+        for key in view.join_keys:
+            key_types.setdefault(key, set()).update([sources[view.name][key]] if key in sources[view.name] else [])
+    found = []
+    for view in registry.views.values():
+        needed = [("key", k, None) for k in view.join_keys] + [("event_timestamp", view.event_ts, "TIMESTAMP")]
+        needed += [("created_timestamp", view.created_ts, "TIMESTAMP")] if view.created_ts else []
+        needed += [("feature", f.name, f.value_type) for f in view.features]
+        for role, column, declared in needed:
+            actual = sources[view.name].get(column)
+            stored = _type_name(VALUE_TYPES[declared]) if declared in VALUE_TYPES else declared
+            status = (
+                "MISSING" if actual is None
+                else "CONFLICT" if role == "key" and len(key_types[column]) > 1
+                else "MISMATCH" if role != "key" and stored != actual
+                else "OK"
+            )
+            found.append(ViewColumn(view.name, role, column, declared, actual, status))
+    return found
+
+
+def require_agreeing_keys(spark: SparkSession, registry: Registry, views: Iterable[FeatureView]) -> None:
+    """Fail if a join key of these views has different types in the sources of registered views.
+
+    Joined rows would then be compared after a cast, or not at all. Only views that share a key
+    with the given ones are opened.
+    """
+    keys = {k for v in views for k in v.join_keys}
+    sharing = {n: v for n, v in registry.views.items() if keys & set(v.join_keys)}
+    if len(sharing) < 2:
+        return
+    sources = {n: source_columns(spark, v) for n, v in sharing.items()}
+    bad = [c for c in view_columns(Registry(sharing), sources) if c.status == "CONFLICT" and c.column_name in keys]
+    if bad:
+        raise DefinitionError("join key types differ: " + ", ".join(f"{c.column_name} is {c.source_type} in {c.view_name}" for c in bad))
 
 
 def describe_inferred(df: DataFrame, view: InferredView) -> DataFrame:

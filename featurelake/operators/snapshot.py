@@ -51,6 +51,16 @@ def expired(as_of: datetime | str, max_age_seconds: int, event_ts: str = "event_
     return F.coalesce(F.unix_micros(F.col(event_ts)) < bound, F.lit(True))
 
 
+def differences(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All keys of two snapshots with the left one's times, and ``same``: whether both have the
+    key with equal values throughout. Nulls equal each other, and so do NaNs."""
+    rest = [c for c in left.columns if c not in keys]
+    a, b = (df.select(*keys, F.struct(*rest).alias(side)) for df, side in ((left, "left_row"), (right, "right_row")))
+    both = a.join(b, list(keys), "full")
+    same = F.col("left_row").isNotNull() & F.col("right_row").isNotNull() & F.col("left_row").eqNullSafe(F.col("right_row"))
+    return both.select(*keys, *[F.col(f"left_row.{c}").alias(c) for c in SNAPSHOT_COLUMNS], same.alias("same"))
+
+
 #: Times a merge or removal starts again because other writers were faster.
 ATTEMPTS = 20
 #: The column that deals rows into buckets; files don't hold it.

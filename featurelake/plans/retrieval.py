@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from featurelake.functions.timestamps import naive_as_utc
 from featurelake.model import DefinitionError, FeatureService, Registry
+from featurelake.operators.inference import require_agreeing_keys
 from featurelake.operators.latest import time_range_filter
 from featurelake.operators.mapping import group_by_view, resolve_references
 from featurelake.operators.pit import matchable_range, point_in_time_join, spine_time_range
@@ -74,6 +75,7 @@ def historical_features(
         missing = [k for k in view.join_keys if k not in spine.columns]
         if missing:
             raise DefinitionError(f"spine lacks join key(s) {missing} of view {view.name!r}")
+    require_agreeing_keys(spark, registry, [view for view, _ in views])
     spine_range = spine_time_range(spine, ts)
     out = spine
     for view, group in views:

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import datetime, timedelta, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,9 @@ from pyspark.sql import types as T
 
 from featurelake.functions.timestamps import from_micros, ts_lit, utc
 from featurelake.functions.types import parse_integer_key
-from featurelake.model import DefinitionError, FeatureView, Registry
+from featurelake.model import DefinitionError, FeatureService, FeatureView, Registry
+from featurelake.operators.coverage import missed_rows, served_rows
+from featurelake.operators.inference import ViewColumn, require_agreeing_keys, source_columns, view_columns
 from featurelake.operators.latest import latest_per_key
 from featurelake.operators.layouts import (
     export_documents, export_entity_hash, export_long, import_serving_dump,
@@ -27,8 +30,8 @@ from featurelake.operators.layouts import (
 from featurelake.operators.lookup import NOT_FOUND, NULL_VALUE, OUTSIDE_MAX_AGE, feature_vector, lookup
 from featurelake.operators.mapping import group_by_view, resolve_references
 from featurelake.operators.pit import point_in_time_join
-from featurelake.operators.snapshot import SnapshotStore, expired
-from featurelake.plans.catalog import load_registry, table
+from featurelake.operators.snapshot import SnapshotStore, differences, expired
+from featurelake.plans.catalog import DRIVER_ACTIVITY, load_registry, table
 from featurelake.session import work_dir
 from featurelake.sources.ingest import ingest_partitioned
 
@@ -42,7 +45,6 @@ LOG_SCHEMA = T.StructType([
 SNAPSHOT_TIME_COLUMNS = ["event_ts", "created_ts"]
 DRIVER_FEATURES = ["conv_rate", "acc_rate", "avg_daily_trips"]
 DRIVER_SNAPSHOT_COLUMNS = ["driver_id", "event_ts", "created_ts"] + DRIVER_FEATURES
-DAY_MICROS = 86_400 * 1_000_000
 
 
 def view_snapshot_rows(spark: SparkSession, view: FeatureView, start=None, end=None) -> DataFrame:
@@ -102,6 +104,7 @@ def materialize(spark: SparkSession, registry: Registry, store: SnapshotStore, l
     if start > end:
         raise DefinitionError(f"start {start.isoformat()} is after end {end.isoformat()}")
     chosen = [registry.view(v) for v in views] if views else registry.online_views()
+    require_agreeing_keys(spark, registry, chosen)
     return _load_views(spark, store, log, [(v, start) for v in chosen], end, now)
 
 
@@ -140,6 +143,7 @@ def materialize_incremental(spark: SparkSession, registry: Registry, store: Snap
     end = utc(end)
     now = utc(now) if now is not None else datetime.now(timezone.utc)
     chosen = [registry.view(v) for v in views] if views else registry.online_views()
+    require_agreeing_keys(spark, registry, chosen)
     points = log.resume_points()
     plan = []
     for view in chosen:
@@ -238,38 +242,83 @@ def view_freshness(spark: SparkSession, tables_dir: str, as_of: str = "2026-12-0
     return out
 
 
-def _coverage_segments(intervals: list[tuple[datetime, datetime, datetime]]) -> list[tuple[datetime, datetime, datetime]]:
-    """Disjoint ``[start, end)`` segments with the latest ``recorded_at`` of the intervals covering them."""
-    points = sorted({p for s, e, _ in intervals for p in (s, e)})
-    segs = []
-    for lo, hi in zip(points, points[1:]):
-        cover = [r for s, e, r in intervals if s <= lo and hi <= e]
-        if cover:
-            segs.append((lo, hi, max(cover)))
-    return segs
+def _own_loads(log: DataFrame, view: FeatureView) -> DataFrame:
+    """The log rows of a view under its current definition."""
+    return log.where((F.col("view_name") == view.name) & (F.col("definition_hash") == view.definition_hash))
 
 
 def driver_rows_missed_by_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Driver statistics rows inside a logged load interval but written after every load that
     covered them, so incremental loads never picked them up."""
     view = load_registry(spark, tables_dir).view("driver_hourly_stats")
-    log = table(spark, tables_dir, "load_intervals").where(
-        (F.col("view_name") == view.name) & (F.col("definition_hash") == view.definition_hash))
-    times = log.select(*[F.unix_micros(c) for c in ("start_ts", "end_ts", "recorded_at")]).collect()
-    intervals = [tuple(map(from_micros, r)) for r in times]
-    segs = spark.createDataFrame(_coverage_segments(intervals) or [], "seg_start timestamp, seg_end timestamp, seg_recorded timestamp")
-    # Segments are disjoint, so listing each under the UTC days it touches gives at most one
-    # row per segment plus one per day of the log's span: a small table, safe to broadcast.
-    # Rows then meet only the segments of their own day (an equi-join) instead of all of them.
-    day_us = F.lit(DAY_MICROS)
-    seg_days = segs.select("*", F.explode(F.sequence(
-        F.floor(F.unix_micros("seg_start") / day_us), F.floor((F.unix_micros("seg_end") - 1) / day_us))).alias("seg_day"))
-    stats = table(spark, tables_dir, "driver_stats")
-    day = F.floor(F.unix_micros(stats.datetime) / day_us)
-    hit = stats.join(F.broadcast(seg_days), (day == seg_days.seg_day) & (stats.datetime >= seg_days.seg_start)
-                     & (stats.datetime < seg_days.seg_end), "inner")
-    missed = hit.where(F.col("created").isNull() | (F.col("created") > F.col("seg_recorded")))
-    return missed.select(*stats.columns)
+    log = _own_loads(table(spark, tables_dir, "load_intervals"), view)
+    return missed_rows(table(spark, tables_dir, "driver_stats"), "datetime", "created", log)
+
+
+def repair_view(spark: SparkSession, registry: Registry, store: SnapshotStore, log: LoadLog, view_name: str,
+                now: datetime | None = None) -> DataFrame:
+    """Load a view's whole logged range again, so that rows written after their load are served.
+
+    Works out from the log what the snapshot serves, replaces it with the newest rows and logs
+    the load. Returns the keys that were served an outdated row or none: keys,
+    served_event_ts, served_created_ts (null: none), event_ts and created_ts.
+    """
+    view = registry.view(view_name)
+    loads = _own_loads(log.read(), view)
+    bounds = loads.agg(F.unix_micros(F.min("start_ts")), F.unix_micros(F.max("end_ts"))).first()
+    if bounds[0] is None:
+        raise DefinitionError(f"view {view_name!r} has no logged load to repair")
+    start, end = map(from_micros, bounds)
+    history = view.frame(spark, [], start, end)
+    if not view.created_ts:
+        raise DefinitionError(f"view {view_name!r} doesn't tell when rows were written")
+    served = served_rows(history, view.join_keys, view.event_ts, view.created_ts, loads).select(
+        *view.join_keys, F.col(view.event_ts).alias("served_event_ts"), F.col(view.created_ts).alias("served_created_ts"))
+    kept = work_dir(spark, "served-before-repair")
+    served.write.parquet(kept)  # the load below adds to the log that this is derived from
+    materialize(spark, registry, store, log, start, end, [view_name], now)
+    both = store.read(view_name).join(spark.read.schema(served.schema).parquet(kept), list(view.join_keys), "left")
+    same = F.struct("event_ts", "created_ts").eqNullSafe(F.struct("served_event_ts", "served_created_ts"))
+    return both.where(F.col("served_event_ts").isNull() | ~same).select(*served.columns, "event_ts", "created_ts")
+
+
+def repair_driver_snapshot(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Reload the driver snapshot over all that the load log covers; report drivers that were
+    served an outdated row or none."""
+    root = root or work_dir(spark, "repair")
+    store, log = SnapshotStore(spark, f"{root}/snapshots"), LoadLog(spark, f"{root}/load_log")
+    log.append(table(spark, tables_dir, "load_intervals"))
+    return repair_view(spark, load_registry(spark, tables_dir), store, log, "driver_hourly_stats")
+
+
+def incremental_loads_equal_full_load(spark: SparkSession, tables_dir: str, root: str | None = None,
+                                      ends: Sequence[str] = ("2026-10-01T00:00:00Z", "2026-11-01T00:00:00Z", "2026-12-01T00:00:00Z"),
+                                      start: str = "2026-09-01T00:00:00Z") -> DataFrame:
+    """Load three views once over a range, and again step by step, each step from where the log
+    ends; compare the two snapshots of each view key by key."""
+    root = root or work_dir(spark, "load-comparison")
+    views = ["driver_hourly_stats", "customer_daily_profile", "customer_driver_combined"]
+    registry = load_registry(spark, tables_dir)
+    full, steps = (SnapshotStore(spark, f"{root}/{n}/snapshots") for n in ("full", "steps"))
+    materialize(spark, registry, full, LoadLog(spark, f"{root}/full/load_log"), start, ends[-1], views)
+    log = LoadLog(spark, f"{root}/steps/load_log")
+    materialize(spark, registry, steps, log, start, ends[0], views)
+    for end in ends[1:]:
+        materialize_incremental(spark, registry, steps, log, end, views=views)
+    parts = []
+    for name in views:
+        keys = registry.view(name).join_keys
+        compared = differences(steps.read(name), full.read(name), keys)
+        entity = F.concat_ws(",", *[F.col(k).cast("string") for k in sorted(keys)])
+        parts.append(compared.select(F.lit(name).alias("view_name"), entity.alias("entity_key"), "event_ts", "created_ts", "same"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def checked_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every column that the declared views need, and whether their sources provide it."""
+    registry = load_registry(spark, tables_dir)
+    found = view_columns(registry, {n: source_columns(spark, v) for n, v in registry.views.items()})
+    return spark.createDataFrame(found, ", ".join(f"{c} string" for c in ViewColumn._fields))
 
 
 def driver_snapshot_agreement(spark: SparkSession, tables_dir: str, start: str = "2026-09-01T00:00:00Z",
@@ -309,23 +358,52 @@ def lookup_driver_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lookup_online_features(spark: SparkSession, requests: DataFrame, registry: Registry,
-                           snapshots: dict[str, DataFrame], refs: Sequence[str],
-                           full_feature_names: bool = False) -> DataFrame:
+                           snapshots: dict[str, DataFrame], refs: Sequence[str] | FeatureService,
+                           full_feature_names: bool = False, entities: Sequence[str] = (),
+                           statuses: bool = False) -> DataFrame:
     """Look up several views, each on its own keys among the request columns.
 
-    Unknown views or features fail before any job runs; repeated requests stay.
+    ``refs`` are feature references or a service. ``entities`` lists request columns that are
+    named after an entity instead of its join key; they are returned under the key's name.
+    With ``statuses``, each feature has a column that tells whether its key was found. Unknown
+    entities, views or features fail before any job runs; repeated requests stay.
     """
+    if isinstance(refs, FeatureService):
+        refs = refs.references()
     resolved = resolve_references(registry, refs, full_feature_names)
-    out = requests
+    out = requests.withColumnsRenamed(_keys_of_entities(registry, entities)) if entities else requests
+    if len(set(out.columns)) < len(out.columns):
+        raise DefinitionError(f"requests name an entity twice: {out.columns}")
+    keys = out.columns
     for view, group in group_by_view(resolved):
-        missing = [k for k in view.join_keys if k not in requests.columns]
+        missing = [k for k in view.join_keys if k not in keys]
         if missing:
             raise DefinitionError(f"requests lack join key(s) {missing} of view {view.name!r}")
         out = lookup(out, snapshots[view.name], join_keys=view.join_keys, features=[r.feature for r in group],
-                     output_names={r.feature: r.output_name for r in group})
+                     output_names={r.feature: r.output_name for r in group}, statuses=statuses)
     return out
 
 
+def _keys_of_entities(registry: Registry, entities: Sequence[str]) -> dict[str, str]:
+    """The join keys that the names stand for; a join key stands for itself."""
+    known = registry.entity_keys()
+    known = {k: k for k in known.values()} | known
+    unknown = [e for e in entities if e not in known]
+    if unknown:
+        raise DefinitionError(f"unknown entities {unknown}; known are {sorted(known)}")
+    return {e: known[e] for e in entities}
+
+
+def lookup_driver_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The driver-activity features of each request, which names its driver and its customer."""
+    registry = load_registry(spark, tables_dir)
+    snapshots = {v: view_snapshot_rows(spark, registry.view(v)) for v, _ in DRIVER_ACTIVITY.projections}
+    requests = _requests(spark, tables_dir).select(
+        "request_id", F.col("driver_id").alias("driver"), parse_integer_key(F.col("customer_key")).alias("customer"))
+    return lookup_online_features(spark, requests, registry, snapshots, DRIVER_ACTIVITY, full_feature_names=True,
+                                  entities=["driver", "customer"], statuses=True)
+
+
 def lookup_all_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Driver, customer and pair features for each request, each view on its own keys."""
     registry = load_registry(spark, tables_dir)
