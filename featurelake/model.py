@@ -27,6 +27,12 @@ VALUE_TYPES: dict[str, T.DataType] = {
 for _scalar in list(VALUE_TYPES):
     VALUE_TYPES[f"{_scalar}_LIST"] = T.ArrayType(VALUE_TYPES[_scalar])
 
+# What is parsed from topic messages.
+MESSAGE_COLUMNS = T.StructType([
+    T.StructField("driver_id", T.LongType()), T.StructField("event_ts", T.TimestampType()), T.StructField("created_ts", T.TimestampType()),
+    T.StructField("conv", T.FloatType()), T.StructField("acc", T.FloatType()), T.StructField("trips_avg", T.IntegerType()),
+])
+
 # Protobuf Value field numbers of the scalar types (used by the serving layouts).
 VALUE_TYPE_CODES: dict[str, int] = {
     "BYTES": 1, "STRING": 2, "INT32": 3, "INT64": 4, "DOUBLE": 5, "FLOAT": 6, "BOOL": 7, "UNIX_TIMESTAMP": 8,
@@ -103,6 +109,10 @@ class Source:
                 rows = rows.where(F.col(self.date_partition_column) <= F.lit(last.date()))
         return rows
 
+    def columns(self, spark: SparkSession) -> T.StructType:
+        """The columns of the source rows, before renaming; messages needn't be read for that."""
+        return MESSAGE_COLUMNS if self.kind == "messages" else self.schema or self._stored(spark).schema
+
     def _stored(self, spark: SparkSession) -> DataFrame:
         if self.kind == "parquet":
             return (spark.read.schema(self.schema) if self.schema else spark.read).parquet(self.path)
@@ -113,9 +123,7 @@ class Source:
         if self.kind == "messages":
             from featurelake.streaming.messages import parse_messages
 
-            return parse_messages(spark.read.parquet(self.path)).where("valid").select(
-                "driver_id", "event_ts", "created_ts", "conv", "acc", "trips_avg"
-            )
+            return parse_messages(spark.read.parquet(self.path)).where("valid").select(*MESSAGE_COLUMNS.names)
         raise DefinitionError(f"unknown source kind {self.kind!r}")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -74,7 +75,7 @@ def _type_name(dtype: T.DataType) -> str:
 def source_columns(spark: SparkSession, view: FeatureView) -> dict[str, str]:
     """Types of the view's source columns, by their names after renaming. Empty if there is no such source."""
     try:
-        schema = view.source.load(spark).schema
+        schema = view.source.columns(spark)
     except AnalysisException:
         return {}
     renames = dict(view.source.field_mapping)
@@ -120,7 +121,8 @@ def require_agreeing_keys(spark: SparkSession, registry: Registry, views: Iterab
     sharing = {n: v for n, v in registry.views.items() if keys & set(v.join_keys)}
     if len(sharing) < 2:
         return
-    sources = {n: source_columns(spark, v) for n, v in sharing.items()}
+    with ThreadPoolExecutor(max_workers=8) as pool:  # mostly waiting for storage
+        sources = dict(zip(sharing, pool.map(lambda v: source_columns(spark, v), sharing.values())))
     bad = [c for c in view_columns(Registry(sharing), sources) if c.status == "CONFLICT" and c.column_name in keys]
     if bad:
         raise DefinitionError("join key types differ: " + ", ".join(f"{c.column_name} is {c.source_type} in {c.view_name}" for c in bad))

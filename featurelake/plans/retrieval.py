@@ -1,8 +1,9 @@
 """Point-in-time retrieval: training sets from a spine and registered views.
 
 ``historical_features`` resolves feature references on the driver, looks up the spine's first
-and last time and returns a DataFrame: one point-in-time join per view (each on its own keys
-and TTL), chained so every spine row and column is kept, over no more history than can match. The job functions below run it over a folder of tables.
+and last time and returns a DataFrame: one point-in-time join per set of join keys, which takes
+all views with these keys (each with its own TTL), chained so every spine row and column is kept,
+over no more history than can match. The job functions below run it over a folder of tables.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from featurelake.model import DefinitionError, FeatureService, Registry
 from featurelake.operators.inference import require_agreeing_keys
 from featurelake.operators.latest import time_range_filter
 from featurelake.operators.mapping import group_by_view, resolve_references
-from featurelake.operators.pit import matchable_range, point_in_time_join, spine_time_range
+from featurelake.operators.pit import History, join_histories, matchable_range, point_in_time_join, spine_time_range
 from featurelake.plans.catalog import DRIVER_ACTIVITY, load_registry, table
 from featurelake.session import work_dir
 
@@ -77,23 +78,18 @@ def historical_features(
             raise DefinitionError(f"spine lacks join key(s) {missing} of view {view.name!r}")
     require_agreeing_keys(spark, registry, [view for view, _ in views])
     spine_range = spine_time_range(spine, ts)
-    out = spine
+    histories: dict[tuple, list[History]] = {}  # by join keys and bucket width
     for view, group in views:
         feats = [r.feature for r in group]
-        out = point_in_time_join(
-            out,
-            view.frame(spark, feats, *matchable_range(spine_range, view.ttl)),
-            join_keys=view.join_keys,
-            feature_ts=view.event_ts,
-            created_ts=view.created_ts,
-            feature_columns=feats,
-            spine_ts=ts,
-            ttl_seconds=view.ttl,
-            output_names={r.feature: r.output_name for r in group},
-            match_indicator=f"{view.name}__matched" if match_indicators else None,
-            bucket_seconds=bucket_seconds.get(view.name) if isinstance(bucket_seconds, dict) else bucket_seconds,
-        )
-    return out
+        width = bucket_seconds.get(view.name) if isinstance(bucket_seconds, dict) else bucket_seconds
+        histories.setdefault((view.join_keys, width), []).append(History(
+            view.frame(spark, feats, *matchable_range(spine_range, view.ttl)), view.event_ts, feats, view.created_ts, view.ttl,
+            {r.feature: r.output_name for r in group}, f"{view.name}__matched" if match_indicators else None))
+    out = spine
+    for (keys, width), same_keys in histories.items():
+        out = join_histories(out, same_keys, join_keys=keys, spine_ts=ts, bucket_seconds=width)
+    outputs = [r.output_name for _, group in views for r in group]
+    return out.select(*spine.columns, *outputs, *[f"{view.name}__matched" for view, _ in views if match_indicators])
 
 
 # --- jobs over a folder of tables ------------------------------------------------------

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import random
+from bisect import bisect_right
+from collections import Counter
 from datetime import datetime, timedelta, timezone
 
 import pytest
 
 from featurelake.model import DefinitionError
-from featurelake.operators.pit import point_in_time_join
+from featurelake.operators import pit
+from featurelake.operators.pit import History, join_histories, point_in_time_join
 
 T0 = datetime(2026, 10, 1, 12, 0, tzinfo=timezone.utc)
 SPINE = "order_id bigint, driver_id bigint, event_timestamp timestamp"
@@ -102,8 +105,9 @@ def test_stored_nulls_are_copied_not_filled(spark):
 
 
 @pytest.mark.parametrize("ttl", [None, 7200, 86400, 30 * 86400])
-@pytest.mark.parametrize("bucket", [None, 3600, 86400 * 2])
-def test_random_against_brute_force(spark, ttl, bucket):
+@pytest.mark.parametrize("bucket, task_rows", [(None, 10**7), (None, 12), (3600, 10**7), (86400 * 2, 10**7), (86400 * 2, 5)])
+def test_random_against_brute_force(spark, monkeypatch, ttl, bucket, task_rows):
+    monkeypatch.setattr(pit, "TASK_ROWS", task_rows)  # with few, hot keys are cut by density
     rnd = random.Random(7 + (ttl or 0) + (bucket or 0))
     feats = []
     for _ in range(300):
@@ -124,6 +128,42 @@ def test_random_against_brute_force(spark, ttl, bucket):
     assert got == want
 
 
+def test_a_hot_key_is_cut_into_tasks_of_even_size(spark, monkeypatch):
+    monkeypatch.setattr(pit, "TASK_ROWS", 200)
+    # one key has most rows, three quarters of them within an hour
+    feats = spark.range(8000).selectExpr(
+        "if(id % 10 = 0, id, 7) as driver_id",
+        "timestamp_seconds(1790000000 + if(id % 4 = 0, id * 10, 40000 + id div 3)) as datetime", "cast(null as timestamp) as created", "id")
+    spine = feats.selectExpr("id as order_id", "driver_id", "datetime as event_timestamp")
+    joined = join_histories(spine, [History(feats, "datetime", ["id"], ttl_seconds=7200)], join_keys=["driver_id"])
+    assert joined.where("id is null").count() == 0
+    day = 86400 * 10**6
+    rows = feats.selectExpr("driver_id as k", "datetime as __ts", f"unix_micros(datetime) div {day} as __b")
+    cuts = {(r.k, r["__b"]): r["__cuts"] for r in pit._crowded_buckets([rows], ["k"], day).collect()}
+    assert {k for k, _ in cuts} == {7}
+    parts = Counter()
+    for k, b, slot in rows.select("k", "__b", pit._slot(day)).collect():
+        parts[k, b, bisect_right(cuts.get((k, b), []), slot)] += 1
+    assert len(parts) > 20 and max(parts.values()) < 400  # a part ends with the slot that fills it
+
+
+def test_views_with_the_same_keys_share_one_exchange(spark):
+    rnd = random.Random(3)
+    spine_rows = [(i, rnd.choice([1, 2, 3, None]), h(rnd.randint(-80, 80) / 4)) for i in range(80)]
+    spine = spark.createDataFrame(spine_rows, SPINE)
+    for ttls in ((7200, 3600), (7200, None)):
+        rows = [[(rnd.choice([1, 1, 2]), h(rnd.randint(-90, 90) / 4), h(n), n / 100, n) for n in range(60)] for _ in ttls]
+        histories = [
+            History(spark.createDataFrame(r, FEATS), "datetime", ["conv_rate", "trips"], "created", ttl, {"conv_rate": f"c{i}", "trips": f"t{i}"})
+            for i, (r, ttl) in enumerate(zip(rows, ttls))
+        ]
+        joined = join_histories(spine, histories, join_keys=["driver_id"])
+        for i, (r, ttl) in enumerate(zip(rows, ttls)):
+            assert norm(joined.select(*spine.columns, f"c{i}", f"t{i}").collect()) == norm(brute_force(spine_rows, r, ttl))
+        if all(ttls):
+            assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_future_rows_change_nothing(spark):
     feats = [(1, h(-1), h(-1), 0.1, 1), (2, h(-3), h(-3), 0.2, 2)]
     spine = [(1, 1, h(0)), (2, 2, h(0))]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
+from featurelake.model import MESSAGE_COLUMNS
 from featurelake.operators.latest import latest_per_key
 from featurelake.streaming import jobs
 from featurelake.streaming.messages import feature_rows, parse_messages
@@ -63,6 +64,11 @@ def test_snapshot_from_stream_with_backfill(spark, tmp_path):
     assert [r.msg_offset for r in dead.collect()] == [6]
 
 
+def test_parsed_columns_are_the_declared_ones(spark):
+    parsed = parse_messages(spark.createDataFrame([], SCHEMA)).select(*MESSAGE_COLUMNS.names)
+    assert parsed.schema.simpleString() == MESSAGE_COLUMNS.simpleString()
+
+
 def test_parsed_rows_restart_without_loss_or_repeats(spark, tmp_path):
     src, root = str(tmp_path / "topic"), str(tmp_path / "job")
     _write(spark, FIRST, src)
