@@ -20,8 +20,6 @@ from featurelake.llm.common import LongTable, among_smallest, saved
 from featurelake.llm.letters import Letters, text_keys
 from featurelake.llm.tokens import byte_characters, default_vocabulary, row_slices
 
-#: Letters in the longest piece.
-PIECE = 6
 #: Labelled texts learned from, per language, and passes over them.
 LEARNED, PASSES = 400, 3
 _UNKNOWN = 1e-7  # probability of a letter that is no piece
@@ -35,31 +33,34 @@ def letter_pieces(vocabulary: str) -> list[str]:
     found = set()
     for token in model["vocab"]:
         text = bytes(byte[c] for c in token.removesuffix(model["end_of_word_suffix"] or "")).decode("utf-8", "ignore")
-        if text.isalpha() and text == text.lower() and len(text) <= PIECE:
+        if text.isalpha() and text == text.lower():
             found.add(text)
     return sorted(found)
 
 
 class PieceModel:
-    """``chances[piece, language]``; the last row is for unknown letters."""
+    """``chances[piece, language]``; the last row is for unknown letters. ``pieces`` holds their
+    keys, and ``longest`` the letters of the longest one."""
 
-    def __init__(self, pieces: np.ndarray, chances: np.ndarray):
+    def __init__(self, pieces: np.ndarray, longest: int, chances: np.ndarray):
         self.table = LongTable(pieces, np.arange(len(pieces)), -1)
+        self.longest = longest
         self.chances = chances
 
     def _cuts(self, letters: Letters):
         """For each number of letters, the letters where such a piece ends, by place, and its row."""
-        order = np.argsort(letters.place, kind="stable")
         steps = [[] for _ in range(int(letters.place.max(initial=-1)) + 1)]
-        first = np.searchsorted(letters.place[order], np.arange(len(steps) + 1))
-        for n, keys in letters.keys(PIECE):
+        for n, at, keys in letters.sequences(self.longest):
             piece = self.table.get(keys)
             if n == 1:
                 piece[piece < 0] = len(self.chances) - 1
-            for place in range(n - 1, len(steps)):
-                at = order[first[place] : first[place + 1]]
-                at = at[piece[at] >= 0]
-                steps[place].append((n, at, piece[at]))
+            at, piece = at[piece >= 0], piece[piece >= 0]
+            order = np.argsort(letters.place[at], kind="stable")
+            at, piece = at[order], piece[order]
+            first = np.searchsorted(letters.place[at], np.arange(len(steps) + 1))
+            for place in np.flatnonzero(np.diff(first)):
+                span = slice(first[place], first[place + 1])
+                steps[place].append((n, at[span], piece[span]))
         return steps
 
     def forward(self, letters: Letters, steps) -> np.ndarray:
@@ -113,7 +114,8 @@ def learn(texts: DataFrame, vocabulary: str | None = None) -> tuple[list[str], P
 
     Reads up to ``LEARNED`` different whole texts of each language, chosen by hash.
     """
-    pieces = text_keys(letter_pieces(vocabulary or default_vocabulary()))
+    texts_of_pieces = letter_pieces(vocabulary or default_vocabulary())
+    pieces, longest = text_keys(texts_of_pieces), max(map(len, texts_of_pieces))
     known = texts.filter("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("hash"))
     sizes = known.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts"))  # a row per language
     few = known.join(F.broadcast(sizes), "lang").filter(among_smallest(F.col("hash"), LEARNED, F.col("texts"))).select("lang", "hash", "text").distinct()
@@ -124,12 +126,12 @@ def learn(texts: DataFrame, vocabulary: str | None = None) -> tuple[list[str], P
     languages = sorted(r.lang for r in words.select("lang").distinct().collect())
     if not languages:
         return [], None
-    model = PieceModel(pieces, np.full((len(pieces) + 1, len(languages)), 1 / len(pieces)))
+    model = PieceModel(pieces, longest, np.full((len(pieces) + 1, len(languages)), 1 / len(pieces)))
     for _ in range(PASSES):
         sent = texts.sparkSession.sparkContext.broadcast(model.chances)
 
         def count(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            use, found = PieceModel(pieces, sent.value), np.zeros_like(sent.value)
+            use, found = PieceModel(pieces, longest, sent.value), np.zeros_like(sent.value)
             for batch in batches:
                 language = np.searchsorted(languages, batch["lang"].to_numpy(zero_copy_only=False).astype(str))
                 found += use.expected(batch["word"], np.asarray(batch["count"]), language)

@@ -65,6 +65,18 @@ class Letters:
             power = power * _BASE & (1 << 64) - 1
             yield n, (key & np.uint64((1 << 63) - 1)).view("i8")
 
+    def sequences(self, longest: int):
+        """For 1, 2, ... letters: where such sequences within one run end, and their keys."""
+        at, key, power = np.arange(len(self.codes)), np.zeros(len(self.codes), "u8"), 1
+        for n in range(1, longest + 1):
+            inside = self.place[at] >= n - 1
+            at, key = at[inside], key[inside]
+            if not len(at):
+                return
+            key += self.codes[at - n + 1] * np.uint64(power)
+            power = power * _BASE & (1 << 64) - 1
+            yield n, at, (key & np.uint64((1 << 63) - 1)).view("i8")
+
     def per_text(self, values: np.ndarray) -> np.ndarray:
         """Sums, for each text, of values given per distinct word."""
         total = np.concatenate((np.zeros((1, *values.shape[1:])), np.cumsum(values[self.use], axis=0)))

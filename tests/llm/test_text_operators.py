@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from featurelake.llm import languages, licenses, lines, packing, sharding, simhash, tokens, toxicity
+from featurelake.llm.letters import text_keys
 
 SCHEMA = "doc_id long, text string, lang string, lines string"
 ODD_TEXTS = [
@@ -189,6 +190,25 @@ def test_languages_are_told_apart_on_held_out_rows(spark):
     assert [got[900].lang_pred, got[901].lang_pred] == ["und", "und"]
 
 
+def test_words_are_scored_over_all_segmentations():
+    pieces = ["a", "b", "ab", "ba", "aba", "abababab", "abababababab"]
+    chances = np.random.default_rng(3).random((len(pieces) + 1, 2)) / 4
+    model = languages.PieceModel(text_keys(pieces), 12, chances)
+
+    def likelihood(word: str, k: int) -> float:
+        """Tries every first piece; unknown letters have the last chance."""
+        if not word:
+            return 1.0
+        found = [(p, chances[i, k]) for i, p in enumerate(pieces) if word.startswith(p)] or [(word[0], chances[-1, k])]
+        return sum(chance * likelihood(word[len(p) :], k) for p, chance in found)
+
+    words = ["a", "abab", "abababababababab", "xabx", "bbaab", "x"]
+    scores, known = model.score(pa.array([*words, "ab, ba 12", "12"]))
+    want = [[np.log(likelihood(w, k)) for k in (0, 1)] for w in words]
+    assert np.allclose(scores[: len(words)], want)
+    assert np.allclose(scores[-2], [np.log(likelihood("ab", k) * likelihood("ba", k)) for k in (0, 1)]) and known.tolist() == [True] * 7 + [False]
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = np.random.default_rng(1)
     plain, rude = ["tree", "house", "river", "cloud", "stone", "paper"], ["zorgle", "blarfed", "quimpy"]  # made-up insults
