@@ -46,7 +46,7 @@ def tiled(rows: DataFrame, identity: str, most: int, total: int) -> DataFrame:
     """
     most = max(most, total // 2000)
     crowded = rows.groupBy("bucket").count().filter(F.col("count") > most).select("bucket", F.ceil(F.col("count") / most).alias("blocks"))
-    joined = rows.join(F.broadcast(crowded), "bucket", "left")
+    joined = rows.join(saved(crowded, "crowded-buckets"), "bucket", "left")
     block = F.when(F.col("blocks").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(identity, F.lit(7)), "blocks")).cast("long")
     other = F.sequence(F.lit(0).cast("long"), F.coalesce("blocks", F.lit(1)).cast("long") - 1)
     kept = [c for c in rows.columns if c != "bucket"]

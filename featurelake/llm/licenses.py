@@ -1,9 +1,10 @@
 """Licence notices found through a positional index of their rarest words.
 
-Templates are word sequences with phrases that must be there. The rarest words of all
-templates, by how many documents hold them, are looked up in each text; each place proposes
-the templates that have the word, at the position that fits. A proposal counts if enough of
-the template's rarity is found around it and all its key phrases stand in their places.
+Templates are word sequences with phrases that must be there. The index posts each template
+under several rare words of these phrases, rarity being judged by how many documents hold a
+word, with their positions. Each text's licence words are looked up from the rarest, and their
+postings are intersected by where the template would start. What is left counts if all key
+phrases stand in their places and enough of the template's rarity is found around them.
 """
 
 from __future__ import annotations
@@ -58,6 +59,8 @@ NAMES = {
 }
 NOTICES += [(label, text, [text]) for label, texts in NAMES.items() for text in texts]
 
+#: Words under which a template is posted, at most.
+POSTED = 3
 #: Share of a template's rarity that has to stand in place.
 ENOUGH = 0.7
 
@@ -81,33 +84,57 @@ class NoticeIndex:
             fixed = [(f" {text} ".index(f" {k} "), k.encode().split()) for k in keys]
             fixed = [(text[:at].count(" "), key) for at, key in fixed]
             weight = sum(rarity[w] for w in words)
-            self.templates.append((label, words, fixed, weight, number < len(full)))
-            # a key phrase must be there, so its rarest word leads to every place
-            at, key = max(fixed, key=lambda x: max(rarity[w] for w in x[1]))
-            rarest = max(range(len(key)), key=lambda i: rarity[key[i]])
-            self.postings.setdefault(key[rarest], []).append((number, at + rarest))
+            # key phrases must be there, so their rarest words lead to every place
+            rare = sorted((*self.rank(w), at + i) for at, key in fixed for i, w in enumerate(key))[:POSTED]
+            for order, (_, word, position) in enumerate(rare):
+                self.postings.setdefault(word, []).append((number, position, order))
+            self.templates.append((label, words, fixed, weight, number < len(full), len(rare)))
+
+    def rank(self, word: bytes) -> tuple[float, bytes]:
+        """Orders words from the rarest."""
+        return -self.rarity[word], word
+
+    def proposals(self, words: list[bytes]) -> Iterator[tuple[int, int]]:
+        """Templates, and where they would start, of which all posted words stand in place.
+
+        The text's licence words are looked up from the rarest. A template's rarest word opens
+        it, and each further one leaves only the starts that fit its own places, too.
+        """
+        starts: dict[int, set[int]] = {}
+        met: dict[int, int] = {}
+        for word in sorted(self.postings.keys() & set(words), key=self.rank):
+            places = None
+            for number, position, order in self.postings[word]:
+                if met.get(number, 0) != order or (order and not starts[number]):
+                    continue
+                if places is None:
+                    places, at = [], -1
+                    for _ in range(words.count(word)):
+                        at = words.index(word, at + 1)
+                        places.append(at)
+                here = {at - position for at in places}
+                starts[number] = starts[number] & here if order else here
+                met[number] = order + 1
+        for number, found in starts.items():
+            if met[number] == self.templates[number][5]:
+                yield from ((number, start) for start in found)
 
     def scan(self, text: bytes) -> tuple[int, list[int], set[str], set[str], float]:
         """Number of words, places of phrases, their labels, labels of notices, best share found."""
         words = words_of(text)
         places, base, more, best = [], set(), set(), 0.0
-        for word in self.postings.keys() & set(words):
-            at = -1
-            for _ in range(words.count(word)):
-                at = words.index(word, at + 1)
-                for number, position in self.postings[word]:
-                    label, template, fixed, weight, phrase = self.templates[number]
-                    start = at - position
-                    if any(start + k < 0 or words[start + k : start + k + len(key)] != key for k, key in fixed):
-                        continue
-                    here = [words[start + i] == w if 0 <= start + i < len(words) else False for i, w in enumerate(template)]
-                    share = sum(self.rarity[w] for w, hit in zip(template, here, strict=True) if hit) / weight
-                    if share < ENOUGH:
-                        continue
-                    best = max(best, share)
-                    (base if phrase else more).add(label)
-                    if phrase:
-                        places.append(start)
+        for number, start in self.proposals(words):
+            label, template, fixed, weight, phrase, _ = self.templates[number]
+            if any(start + k < 0 or words[start + k : start + k + len(key)] != key for k, key in fixed):
+                continue
+            here = [words[start + i] == w if 0 <= start + i < len(words) else False for i, w in enumerate(template)]
+            share = sum(self.rarity[w] for w, hit in zip(template, here, strict=True) if hit) / weight
+            if share < ENOUGH:
+                continue
+            best = max(best, share)
+            (base if phrase else more).add(label)
+            if phrase:
+                places.append(start)
         return len(words), places, base, more, best
 
 

@@ -173,6 +173,31 @@ def test_licences_are_known_by_their_usual_names_and_bodies(spark):
     assert [got[i] for i in range(len(texts))] == list(texts.values())
 
 
+def test_licence_places_equal_a_direct_search():
+    rng = np.random.default_rng(6)
+    known = sorted({w for text in [*licenses.PHRASES, *(t for _, t, _ in licenses.NOTICES)] for w in text.split()})
+    index = licenses.NoticeIndex({w.encode(): float(r) for w, r in zip(known, rng.random(len(known)) * 5 + 0.1, strict=True)})
+    templates = [*licenses.PHRASES, *(t for _, t, _ in licenses.NOTICES)]
+    labels = 0
+    for _ in range(200):
+        parts = [str(rng.choice(templates if rng.random() < 0.4 else known)) for _ in range(rng.integers(0, 12))]
+        text = " ".join(p if rng.random() < 0.8 else p.partition(" ")[2] for p in parts)
+        words = text.split()
+        n, places, base, more, best = index.scan(text.encode())
+        want = sorted(i for p in licenses.PHRASES for i in range(len(words)) if words[i : i + len(p.split())] == p.split())
+        assert (n, sorted(places)) == (len(words), want)
+        found = set()
+        for label, template, fixed, weight, phrase, _ in index.templates:
+            for start in range(-len(template), len(words)):
+                at = {i: words[start + i].encode() for i in range(len(template)) if 0 <= start + i < len(words)}
+                whole = all(at.get(k + i) == w for k, key in fixed for i, w in enumerate(key))
+                if whole and sum(index.rarity[w] for i, w in enumerate(template) if at.get(i) == w) / weight >= licenses.ENOUGH:
+                    found.add((label, phrase))
+        assert found == {(x, True) for x in base} | {(x, False) for x in more} and (best > 0) == bool(found)
+        labels += len(found)
+    assert labels > 200
+
+
 def test_texts_of_unknown_language_stay(spark):
     docs = documents(spark, ["Some words", "日本語", "123 !?", "", None], lang=None)
     kept = corpus_pipeline.identified_language(spark, docs, "")
