@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,7 +76,12 @@ class HashFilter:
 
     def column(self, name: str) -> Column:
         """The same for a long column without nulls."""
-        return F.pandas_udf(lambda h: pd.Series(self.may_hold(h.to_numpy())), "boolean")(name)
+
+        @F.arrow_udf("boolean")
+        def passes(hashes: pa.Array) -> pa.Array:
+            return pa.array(self.may_hold(np.asarray(hashes)))
+
+        return passes(name)
 
 
 class LongTable:

@@ -157,7 +157,7 @@ def identify(docs: DataFrame, languages: list[str], model: PieceModel | None, ke
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in row_slices(batches, "text", 4 << 20):
+        for batch in row_slices(batches, "text", 1 << 20):
             names, scores = np.full(len(batch), "und", object), np.zeros(len(batch))
             if sent.value is not None:
                 likely, known = sent.value.score(batch["text"])

@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -120,8 +119,8 @@ def without_ranges(text: str, ranges: list[tuple[int, int]]) -> str:
     return "".join([*kept, text[at:]])
 
 
-@F.pandas_udf(StringType())
-def without_parts(text: pd.Series, lines: pd.Series, sentences: pd.Series, sizes: pd.Series) -> pd.Series:
+@F.arrow_udf(StringType())
+def without_parts(text: pa.Array, lines: pa.Array, sentences: pa.Array, sizes: pa.Array) -> pa.Array:
     """Texts without the lines and sentences at these positions; ``sizes`` are those of all sentences."""
 
     def ranges(sizes, gone, before: int) -> list[tuple[int, int]]:
@@ -138,7 +137,8 @@ def without_parts(text: pd.Series, lines: pd.Series, sentences: pd.Series, sizes
         by_line = ranges(map(len, text.split("\n")), lines, 1) if len(lines) else []
         return without_ranges(text, by_line + (ranges(sizes, sentences, 0) if len(sentences) else []))
 
-    return pd.Series([cut(*row) for row in zip(text, lines, sentences, sizes, strict=True)], dtype="object")
+    columns = [c.to_pylist() for c in (text, lines, sentences, sizes)]
+    return pa.array([cut(*row) for row in zip(*columns, strict=True)], pa.string())
 
 
 def remove_repeated_lines(docs: DataFrame, counts: str | None = "line_dedup") -> DataFrame:

@@ -134,7 +134,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     sample = saved(texts.join(F.broadcast(picked), "doc_id").select("text", "toxic"), "labelled-texts")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in row_slices(batches, "text", 8 << 20):
+        for batch in row_slices(batches, "text", 4 << 20):
             letters = Letters.of(batch["text"])
             pairs = [(k, w) for k, w in beginnings(letters)]
             keys, at = np.unique(np.concatenate([k for k, _ in pairs]), return_inverse=True)
@@ -158,7 +158,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = LongTable(features, np.arange(len(features)), -1)
-        for batch in row_slices(batches, "text", 8 << 20):
+        for batch in row_slices(batches, "text", 4 << 20):
             votes = np.zeros((len(batch), len(features) + len(PATTERNS)), "u1")
             votes[text_features(Letters.of(batch["text"]), table)] = 1
             for k, pattern in enumerate(PATTERNS):
@@ -178,7 +178,7 @@ def score_texts(docs: DataFrame, model: ToxicityModel, keys: list[Column]) -> Da
     schema = rows.drop("text").withColumn("score", F.lit(0.0)).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in row_slices(batches, "text", 8 << 20):
+        for batch in row_slices(batches, "text", 2 << 20):
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(model.score(batch["text"]))], schema.names)
 
     return rows.mapInArrow(run, schema)
