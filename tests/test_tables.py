@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 
 import pytest
 
-from featurelake.plans import ingestion, quality, retrieval, serving, transforms
+from featurelake.plans import ingestion, quality, retrieval, serving, training, transforms
 
 duckdb = pytest.importorskip("duckdb")
 
@@ -47,6 +47,10 @@ CASES = [
     ("read_ingest_input", ingestion.pair_history_from_files, ingestion.PAIR_HISTORY_SQL),
     ("stage_entities", ingestion.staged_orders, ingestion.STAGED_ORDERS_SQL),
     ("export_dataset", ingestion.exported_training_set, retrieval.ORDERS_TRAINING_SET_SQL),
+    ("scan_table", ingestion.scan_profile_table, ingestion.SCAN_PROFILE_TABLE_SQL),
+    ("ingest_table", ingestion.orders_catalog_table, ingestion.ORDERS_SQL),
+    ("driver_activity", training.orders_with_driver_activity, training.ORDERS_WITH_DRIVER_ACTIVITY_SQL),
+    ("leaked_features", training.leaked_order_features, training.LEAKED_ORDER_FEATURES_SQL),
 ]
 
 
