@@ -6,7 +6,7 @@ from datetime import datetime, timedelta, timezone
 
 from featurelake.model import MESSAGE_COLUMNS
 from featurelake.operators.latest import latest_per_key
-from featurelake.streaming import jobs
+from featurelake.streaming import batches, jobs
 from featurelake.streaming.messages import feature_rows, parse_messages
 
 SCHEMA = "msg_offset bigint, topic string, kafka_partition int, msg_key string, payload string, arrived_at timestamp"
@@ -120,3 +120,22 @@ def test_a_continuous_job_returns_its_running_query(spark, tmp_path):
         assert query.isActive and spark.read.parquet(f"{root}/rows").count() == 3
     finally:
         query.stop()
+
+
+def test_batches_read_only_what_they_need(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "LISTED_TOGETHER", 3)
+    out = batches.BatchOutput(spark, str(tmp_path / "out"), by="day")
+    days = ["a", "b", None]
+    for i in range(8):
+        rows = spark.createDataFrame([(i, days[i % 3]), (10 + i, "a")], "n int, day string")
+        assert out.write(i, rows.limit(0) if i == 4 else rows)
+        assert not out.write(i, rows)  # a replay
+    opened = []
+    monkeypatch.setattr(out.markers, "read", lambda name, read=out.markers.read: opened.append(name) or read(name))
+    schema = spark.createDataFrame([], "n int").schema
+    kept = [i for i in range(8) if i != 4]
+    assert sorted(r.n for r in out.read(schema).collect()) == sorted(kept + [10 + i for i in kept])
+    assert opened == ["all=000000000005", "batch=000000000006", "batch=000000000007"]
+    assert sorted(r.n for r in out.read(schema, ["b", None]).collect()) == [1, 2, 5, 7]
+    assert all("/day=b/" in f for f in out.read(schema, ["b"]).inputFiles())
+    assert out.read(schema, ["c"]).count() == 0
