@@ -20,6 +20,12 @@ def child_folders(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
 
 
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder with all its files. Only for folders that the caller has written itself."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 class CommitMarkers:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark

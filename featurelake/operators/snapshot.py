@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from featurelake.commits import CommitMarkers, child_folders
+from featurelake.commits import CommitMarkers, child_folders, delete_folder
 from featurelake.functions.timestamps import ts_lit
 from featurelake.operators.latest import latest_per_key
 
@@ -100,6 +100,7 @@ class SnapshotStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets
+        self._written: list[tuple[str, str]] = []  # view and folder of every write of this object
 
     def _markers(self, view_name: str) -> CommitMarkers:
         return CommitMarkers(self.spark, f"{self.root}/_commits/{view_name}")
@@ -128,6 +129,7 @@ class SnapshotStore:
         path = f"{self.root}/{view_name}/v{version.number + 1:06d}-{uuid.uuid4().hex[:8]}"
         rows = rows.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in version.schema])
         dealt = rows.withColumn(BUCKET, F.pmod(F.xxhash64(*version.keys), F.lit(version.buckets)))
+        self._written.append((view_name, path))
         dealt.repartition(BUCKET).write.partitionBy(BUCKET).parquet(path)
         return {name.partition("=")[2]: f"{path}/{name}" for name in child_folders(self.spark, path) if name.startswith(BUCKET)}
 
@@ -188,17 +190,37 @@ class SnapshotStore:
         Only buckets with such rows get new files. Rows that other writers commit meanwhile are
         looked at, too, and stay if they should.
         """
+        return self._removed(view_name, lambda rows: rows.where(gone), lambda rows: rows.where(~F.coalesce(gone, F.lit(False))))
 
+    def remove_keys(self, view_name: str, gone: DataFrame) -> DataFrame:
+        """Remove the rows that agree with a row of ``gone`` in all its columns, such as a part of
+        the key, and return what is left. Otherwise as :meth:`remove`."""
+        on = gone.columns
+        return self._removed(view_name, lambda rows: rows.join(gone, on, "left_semi"), lambda rows: rows.join(gone, on, "left_anti"))
+
+    def _removed(self, view_name: str, gone: Callable[[DataFrame], DataFrame], kept: Callable[[DataFrame], DataFrame]) -> DataFrame:
         def attempt() -> None:
             base = self.current(view_name)
             if base is None:
                 return
             bucket = F.pmod(F.xxhash64(*base.keys), F.lit(base.buckets)).cast("string")
-            hit = {r[0] for r in self._rows(base).where(gone).select(bucket).distinct().collect()}
+            hit = {r[0] for r in gone(self._rows(base)).select(bucket).distinct().collect()}
             if hit:
-                kept = self._store(view_name, self._rows(base, hit).where(~F.coalesce(gone, F.lit(False))), base)
-                files = {b: path for b, path in base.files.items() if b not in hit} | kept
+                new = self._store(view_name, kept(self._rows(base, hit)), base)
+                files = {b: path for b, path in base.files.items() if b not in hit} | new
                 self._commit(view_name, replace(base, number=base.number + 1, files=files))
 
         self._retried(attempt)
         return self.read(view_name)
+
+    def delete_outdated(self, view_name: str) -> None:
+        """Delete the files of earlier versions that this object has written.
+
+        Whoever still reads such a version fails. Files of other writers stay.
+        """
+        version = self.current(view_name)
+        current = set(version.files.values()) if version else set()
+        for view, path in self._written:
+            for folder in [f"{path}/{name}" for name in child_folders(self.spark, path)] if view == view_name else []:
+                if folder not in current:
+                    delete_folder(self.spark, folder)

@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 
 import pytest
 
-from featurelake.plans import ingestion, quality, retrieval, serving, training, transforms
+from featurelake.plans import erasure, ingestion, quality, retrieval, serving, training, transforms
 
 duckdb = pytest.importorskip("duckdb")
 
@@ -50,6 +50,7 @@ CASES = [
     ("scan_table", ingestion.scan_profile_table, ingestion.SCAN_PROFILE_TABLE_SQL),
     ("ingest_table", ingestion.orders_catalog_table, ingestion.ORDERS_SQL),
     ("driver_activity", training.orders_with_driver_activity, training.ORDERS_WITH_DRIVER_ACTIVITY_SQL),
+    ("erased_customers", erasure.erased_inactive_customers, erasure.ERASED_INACTIVE_CUSTOMERS_SQL),
     ("leaked_features", training.leaked_order_features, training.LEAKED_ORDER_FEATURES_SQL),
 ]
 
