@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from featurelake.functions.timestamps import from_micros, ts_lit, utc
 from featurelake.functions.types import parse_integer_key
-from featurelake.model import DefinitionError, FeatureService, FeatureView, Registry
+from featurelake.model import DefinitionError, FeatureService, FeatureView, Registry, value_type_of
 from featurelake.operators.coverage import missed_rows, served_rows
 from featurelake.operators.inference import ViewColumn, require_agreeing_keys, source_columns, view_columns
 from featurelake.operators.latest import latest_per_key
@@ -480,14 +480,21 @@ def entity_hash_records(spark: SparkSession, tables_dir: str, project: str = "ri
         v = registry.view(name)
         snap = view_snapshot_rows(spark, v)
         feats = [(f.name, f.value_type) for f in v.features if f.name in snap.columns]
-        key_types = dict((k, "INT64") for k in v.join_keys)
-        views.append((name, snap, list(key_types.items()), feats))
+        views.append((name, snap, [(k, value_type_of(snap.schema[k].dataType)) for k in v.join_keys], feats))
     return export_entity_hash(project, views)
 
 
-def driver_documents(spark: SparkSession, tables_dir: str, project: str = "rides") -> DataFrame:
-    """One document per driver for a document store, with hashed id and encoded values."""
-    return export_documents(project, "driver_hourly_stats", driver_snapshot(spark, tables_dir), _DRIVER_KEYS, _DRIVER_TYPES)
+def driver_documents(spark: SparkSession, tables_dir: str, project: str = "rides", batch_size: int = 500,
+                     root: str | None = None) -> DataFrame:
+    """One document per driver for a document store, with hashed id and encoded values.
+
+    The documents are written as files of up to ``batch_size`` each, so that a loader can send a
+    file per request and send it again if the request fails.
+    """
+    root = root or work_dir(spark, "documents")
+    documents = export_documents(project, "driver_hourly_stats", driver_snapshot(spark, tables_dir), _DRIVER_KEYS, _DRIVER_TYPES)
+    documents.write.option("maxRecordsPerFile", batch_size).parquet(root)
+    return spark.read.schema(documents.schema).parquet(root)
 
 
 # --- reference SQL (DuckDB dialect) ---------------------------------------------------------
