@@ -74,7 +74,7 @@ def train_classifier(training: DataFrame, registry: Registry, refs: Sequence[str
     rows = training.where(F.col(label).isNotNull()).select(
         F.col(label).cast("double").alias("label"), array_to_vector(feature_vector(names, FILL)).alias("features"))
     # Spark halves the squared weights; features keep their scale in the penalty
-    model = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-10, maxIter=500, family="binomial").fit(rows)
+    model = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-7, maxIter=500, family="binomial").fit(rows)
     model.write().save(f"{path}/model")
     spark = training.sparkSession
     spark.createDataFrame([(list(refs),)], "refs array<string>").coalesce(1).write.json(f"{path}/features")
