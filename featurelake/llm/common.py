@@ -17,13 +17,13 @@ LINKS_PER_TASK = 200_000
 FILTER_BITS = 27
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """The rows, written once to the shared folder and read from there.
+def saved(df: DataFrame, name: str, **options: int) -> DataFrame:
+    """The rows, written once to the shared folder and read from there. ``options``: of Parquet.
 
     A lost executor then costs a re-read, not a recomputation of all that came before.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -1,9 +1,9 @@
-"""Near-duplicate vectors by a pigeonhole join in subspaces.
+"""Near-duplicate vectors: every two distinct vectors of a label are compared.
 
-Unit vectors are rotated onto their principal axes and split into blocks of a few axes. A
-squared distance within the limit is, in some block, within the block's share of it. So the
-vectors are joined by range in every block, on strips along its widest axis, and the union
-of the candidates is checked exactly. A pair counts in the first block that finds it.
+The vectors of a label are dealt into strips, packed rows of bounded size that are saved once.
+A strip meets itself and every other strip of its label. Strips meet in a cartesian join, which
+reads the saved ones again but neither ships nor stores copies of them: the comparisons grow
+with the square of a label's vectors, the disk space only with their number.
 """
 
 from __future__ import annotations
@@ -16,143 +16,131 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurelake.llm.common import components, forest, saved, tiled
+from featurelake.llm.common import components, forest, saved
 from featurelake.llm.vectors import matrix, usable
 
-#: Axes in a block, and rows of a strip that are compared by one task.
-AXES, STRIP_ROWS = 8, 1500
-_PAIRS = 50_000
+#: Vectors of 64 numbers in a strip; of longer ones, a strip holds fewer.
+STRIP_ROWS = 4096
+#: Linked rows that a task gathers before it adds them up.
+_GATHERED = 1_000_000
 
 
 @dataclass
-class Blocks:
-    """A rotation, the axes of its blocks (widest first) and each block's squared distance."""
-
-    rotation: np.ndarray
-    axes: list[np.ndarray]
-    limits: np.ndarray
-
-    def turned(self, vectors: np.ndarray) -> np.ndarray:
-        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True) @ self.rotation
-
-
-def split_space(moments: np.ndarray, limit: float) -> Blocks:
-    """Blocks of equal spread as far as possible, from the vectors' second moments."""
-    spread, rotation = np.linalg.eigh(moments)
-    order = np.argsort(-spread)
-    number = max(1, len(order) // AXES)
-    axes = [order[k::number] for k in range(number)]
-    share = np.array([max(spread[a].sum(), 1e-9) for a in axes])
-    return Blocks(rotation, axes, limit * share / share.sum())
-
-
-def linked_pairs(vectors: np.ndarray, turned: np.ndarray, blocks: Blocks, k: int, left: np.ndarray, right: np.ndarray, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of a ``left`` and a ``right`` row with at least this cosine that block ``k`` is the
-    first to find. If both are the same rows, each pair once."""
-    small = turned.astype("f4")  # for the range search, whose limits allow for rounding
-    slack = np.float32(1e-5)
-    norm = np.sqrt((vectors * vectors).sum(1))
-
-    def gaps(rows: np.ndarray, i: int) -> np.ndarray:
-        a, b = small[rows][:, blocks.axes[i]], small[right][:, blocks.axes[i]]
-        found = a @ (-2 * b.T)
-        found += (b**2).sum(1)
-        found += (a**2).sum(1)[:, None]
-        return found
-
-    for start in range(0, len(left), 500):
-        rows = left[start : start + 500]
-        near = gaps(rows, k) <= np.float32(blocks.limits[k]) + slack
+class Strip:
+    """Distinct vectors of one label and length, and how many rows have each."""
+
+    node: np.ndarray
+    copies: np.ndarray
+    vectors: np.ndarray
+
+    @classmethod
+    def at(cls, batch: pa.RecordBatch, row: int, prefix: str = "") -> Strip:
+        node, copies = (np.asarray(batch[prefix + c][row].values) for c in ("node", "copies"))
+        vectors = np.frombuffer(batch[prefix + "vectors"][row].as_buffer(), "f8" if batch[prefix + "wide"][row].as_py() else "f4")
+        return cls(node, copies, vectors.reshape(len(node), -1).astype("f8"))
+
+    def unit(self) -> np.ndarray:
+        return self.vectors / np.linalg.norm(self.vectors, axis=1, keepdims=True)
+
+
+def linked_pairs(left: Strip, right: Strip, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of the ``left`` and ``right`` vectors with at least this cosine. If both are the
+    same strip, each pair once."""
+    one = left.unit()
+    other = one if left is right else right.unit()
+    small, other_small = one.astype("f4"), other.astype("f4").T
+    slack = (one.shape[1] + 8) * 2.0**-23  # bounds the rounding in single precision
+    for start in range(0, len(one), 500):
+        near = small[start : start + 500] @ other_small
         if left is right:
-            near &= np.arange(start, start + len(rows))[:, None] < np.arange(len(right))
-        for i in range(k):  # most pairs of a dense group were found by earlier blocks
-            if np.count_nonzero(near) > near.size // 50:
-                near &= gaps(rows, i) > np.float32(blocks.limits[i]) - slack
-        found = np.flatnonzero(near)
-        for at in range(0, len(found), _PAIRS):
-            a, b = np.divmod(found[at : at + _PAIRS], len(right))
-            a, b = rows[a], right[b]
-            same = (vectors[a] * vectors[b]).sum(1) / (norm[a] * norm[b]) >= cosine
-            a, b = a[same], b[same]
-            apart = (turned[a] - turned[b]) ** 2
-            within = np.stack([apart[:, x].sum(1) <= limit for x, limit in zip(blocks.axes, blocks.limits, strict=True)])
-            first = within.argmax(0) == k
-            yield a[first], b[first]
-
-
-def vector_links(nodes: DataFrame, cosine: float) -> DataFrame:
-    """For ``node``, ``copies``, ``group`` and ``vector``: rows (a, b, n), which add up to the number
-    ``n`` of rows linked to a node ``a``, and of which those with b <> a connect the linked nodes."""
-    length = nodes.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if length is None:
-        return nodes.select(F.col("node").alias("a"), F.col("node").alias("b"), F.lit(0).cast("long").alias("n"))
-    size = length.n
-
-    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, size))
+            np.fill_diagonal(near[:, start:], -2)
+        rows = start + np.flatnonzero(near.max(1) >= cosine - slack)
+        if not len(rows):
+            continue
+        exact = one[rows] @ other.T
+        a, b = np.nonzero(exact >= cosine - 1e-11)
+        close = np.flatnonzero(exact[a, b] < cosine + 1e-11)
+        a = rows[a]
+        keep = a < b if left is right else np.ones(len(a), bool)
+        x, y = left.vectors[a[close]], right.vectors[b[close]]
+        keep[close] &= (x * y).sum(1) / np.sqrt((x * x).sum(1) * (y * y).sum(1)) >= cosine
+        yield a[keep], b[keep]
+
+
+def strip_links(left: Strip, right: Strip, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The linked nodes of two strips, one node of each one's linked group, and the number of
+    rows linked to it."""
+    node, shift = (left.node, 0) if left is right else (np.concatenate([left.node, right.node]), len(left.node))
+    links, root = np.zeros(len(node), "i8"), np.arange(len(node))
+    for a, b in linked_pairs(left, right, cosine):
+        links += np.bincount(a, right.copies[b], len(node)).astype("i8") + np.bincount(b + shift, left.copies[a], len(node)).astype("i8")
+        a, b = root[a], root[b + shift]
+        apart = a != b  # in a dense group, most are connected already
+        moved, to = forest(a[apart], b[apart])
+        up = np.arange(len(node))
+        up[moved] = to
+        root = up[root]
+    found = np.flatnonzero(links)
+    return node[found], node[root[found]], links[found]
+
+
+def added_up(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """One row (a, b, n) for each linked node ``a``."""
+    node, root, n = (np.concatenate(x) for x in zip(*parts, strict=True))
+    nodes, at = np.unique(node, return_inverse=True)
+    roots = nodes.copy()
+    moved, to = forest(node, root)
+    roots[np.searchsorted(nodes, moved)] = to
+    return pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(roots), pa.array(np.bincount(at, n).astype("i8"))], ["a", "b", "n"])
+
+
+def packed_strips(nodes: DataFrame, strips: DataFrame) -> DataFrame:
+    """A row per strip of ``nodes`` (group, node, id, copies, vector). ``strips`` tells their
+    number for each group that has more than one."""
+    kinds = dict(nodes.dtypes)
+    wide = kinds["vector"] != "array<float>"
+
+    def pack(table: pa.Table) -> pa.Table:
+        vectors = matrix(table["vector"]).astype("f8" if wide else "f4").tobytes()
+        lists = [pa.ListArray.from_arrays(pa.array([0, len(table)], "i4"), table[c].combine_chunks()) for c in ("node", "id", "copies")]
+        own = [table[c].slice(0, 1) for c in ("group", "strip", "strips")]
+        return pa.table([*own, *lists, pa.array([vectors], pa.binary()), pa.array([wide])], names=names)
+
+    names = ["group", "strip", "strips", "node", "id", "copies", "vectors", "wide"]
+    dealt = nodes.join(strips, "group", "left").withColumn("strips", F.coalesce("strips", F.lit(1).cast("long")))
+    dealt = dealt.withColumn("strip", F.pmod(F.xxhash64("node", F.lit(7)), "strips"))
+    schema = f"group long, strip long, strips long, node array<long>, id array<{kinds['id']}>, copies array<long>, vectors binary, wide boolean"
+    return dealt.groupBy("group", "strip").applyInArrow(pack, schema)
+
+
+def vector_links(strips: DataFrame, crowded: bool, cosine: float) -> DataFrame:
+    """Rows (a, b, n), which add up to the number ``n`` of rows linked to a node ``a``, and of
+    which those with b <> a connect the linked nodes. ``crowded``: a group has several strips."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = [], 0
         for batch in batches:
-            x = matrix(batch["vector"])
-            x = x / np.linalg.norm(x, axis=1, keepdims=True)
-            total += x.T @ x
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size * size)), pa.array(total.ravel())], ["at", "n"])
-
-    total = np.zeros(size * size)
-    usual = nodes.filter(F.size("vector") == size).select("vector")
-    for at, n in usual.mapInArrow(moments, "at long, n double").groupBy("at").sum("n").collect():
-        total[at] = n
-    limit = 2 - 2 * cosine + 1e-9
-    usual_blocks = split_space(total.reshape(size, size), limit)
-
-    def blocks_for(length: int) -> Blocks:
-        return usual_blocks if length == size else split_space(np.eye(length), limit)
-
-    def strips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = np.asarray(batch["vector"].value_lengths())
-            for length in np.unique(lengths):
-                part = batch.filter(pa.array(lengths == length))
-                blocks = blocks_for(int(length))
-                turned = blocks.turned(matrix(part["vector"]))
-                for k, axes in enumerate(blocks.axes):
-                    strip = np.floor(turned[:, axes[0]] / (np.sqrt(blocks.limits[k]) * (1 + 1e-6))).astype("i8")
-                    for visit in (0, 1):  # a row also visits the next strip, to meet its rows
-                        extra = [np.full(len(part), k, "i4"), strip + visit, np.full(len(part), visit, "i4")]
-                        yield pa.RecordBatch.from_arrays([*part.columns, *map(pa.array, extra)], [*part.schema.names, "part", "strip", "visit"])
-
-    schema = nodes.withColumns({"part": F.lit(0), "strip": F.lit(0).cast("long"), "visit": F.lit(0)}).schema
-    spread = nodes.mapInArrow(strips, schema)
-    bucket = F.xxhash64("group", F.size("vector"), "part", "strip")
-    rows = tiled(spread.withColumn("bucket", bucket), "node", STRIP_ROWS, 0)
-
-    def compare(table: pa.Table) -> pa.Table:
-        node, copies, block, visit = (np.asarray(table[c]) for c in ("node", "copies", "block", "visit"))
-        vectors = matrix(table["vector"])
-        blocks = blocks_for(vectors.shape[1])
-        turned = blocks.turned(vectors)
-        sets = {(int(x), v): np.flatnonzero((block == x) & (visit == v)) for x in np.unique(block) for v in (0, 1)}
-        names = sorted({x for x, _ in sets})
-        if table["mixed"][0].as_py():  # here rows of two blocks meet, and each block's own pairs elsewhere
-            meetings = [((x, 0), (y, v)) for x in names for y in names for v in (0, 1) if x != y and (v or x < y)]
-        else:
-            meetings = [((x, 0), (x, v)) for x in names for v in (0, 1)]
-
-        number = np.arange(len(node))
-        links, left, right = np.zeros(len(node), "i8"), [], []
-        for one, other in meetings:
-            for a, b in linked_pairs(vectors, turned, blocks, int(table["part"][0].as_py()), sets[one], sets[other], cosine):
-                links += np.bincount(a, copies[b], len(node)).astype("i8") + np.bincount(b, copies[a], len(node)).astype("i8")
-                if len(a):
-                    a, b = forest(a, b)
-                    left.append(a)
-                    right.append(b)
-        root = number.copy()
-        if left:
-            a, b = forest(np.concatenate(left), np.concatenate(right))
-            root[a] = b
-        found = np.flatnonzero(links)
-        return pa.table({"a": node[found], "b": node[root[found]], "n": links[found]})
-
-    return rows.groupBy("bucket").applyInArrow(compare, "a long, b long, n long")
+            for row in range(len(batch)):
+                left = Strip.at(batch, row)
+                right = Strip.at(batch, row, "other_") if "other_node" in batch.schema.names else left
+                parts.append(strip_links(left, right, cosine))
+                held += len(parts[-1][0])
+                if held > _GATHERED:
+                    yield added_up(parts)
+                    parts, held = [], 0
+        if held:
+            yield added_up(parts)
+
+    schema, columns = "a long, b long, n long", ["node", "copies", "vectors", "wide"]
+    within = strips.select(*columns).mapInArrow(compare, schema)
+    if not crowded:
+        return within
+    several = strips.filter("strips > 1").select("group", "strip", *columns)
+    others = several.toDF(*[f"other_{c}" for c in several.columns])
+    # joined by an equality, all strips of a group would be shipped to one task
+    same_group = F.col("group").bitwiseXOR(F.col("other_group")) == 0
+    pairs = several.join(others, same_group & (F.col("strip") < F.col("other_strip")))
+    return within.union(pairs.select(*columns, *[f"other_{c}" for c in columns]).mapInArrow(compare, schema))
 
 
 def near_duplicate_vectors(rows: DataFrame, cosine: float = 0.93) -> DataFrame:
@@ -165,16 +153,20 @@ def near_duplicate_vectors(rows: DataFrame, cosine: float = 0.93) -> DataFrame:
     """
     linkable = F.col("label").isNotNull() & usable(F.col("embedding"))
     keyed = rows.select("vec_id", "label", "embedding").withColumn("node", F.when(linkable, F.xxhash64("label", "embedding")))
-    nodes = saved(
-        keyed.filter("node is not null")
-        .groupBy("node")
-        .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("label").alias("label"), F.first("embedding").alias("vector")),
-        "distinct-vectors",
+    grouped = keyed.filter("node is not null").withColumn("group", F.xxhash64("label", F.size("embedding")))
+    numbers = F.approx_count_distinct("node") * F.greatest(F.lit(64), F.max(F.size("embedding")))
+    counted = grouped.groupBy("group").agg(F.ceil(numbers / (64 * STRIP_ROWS)).alias("strips"))
+    crowded = saved(counted.filter("strips > 1"), "crowded-groups")
+    nodes = grouped.groupBy("node").agg(
+        F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("group").alias("group"), F.first("embedding").alias("vector")
     )
-    links = saved(vector_links(nodes.select("node", "copies", F.xxhash64("label").alias("group"), "vector"), cosine), "vector-links")
+    # small row groups, so that the strips of one file can be read by several tasks
+    strips = saved(packed_strips(nodes, crowded), "strips", **{"parquet.block.size": 4 << 20, "parquet.block.size.row.check.min": 1})
+    links = saved(vector_links(strips, not crowded.isEmpty(), cosine), "vector-links")
     roots = components(links.select("a", "b"))
     counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("others"))
-    rooted = nodes.select("node", "id", "copies").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    listed = strips.select(F.inline(F.arrays_zip("node", "id", "copies")))
+    rooted = listed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
     classes = rooted.join(counts, "node", "left").join(least, "root")
     classes = classes.select("node", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id")

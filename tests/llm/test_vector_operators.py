@@ -2,8 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from featurelake.llm import embeddings, neighbours
+from featurelake.llm.common import saved
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -34,6 +36,16 @@ def test_vector_links_equal_brute_force(spark, monkeypatch, crowded):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i, _, _ in odd)
 
 
+def test_strips_meet_without_copies_of_their_vectors(spark):
+    nodes = spark.createDataFrame([(1, i, i, 1, [1.0, float(i)]) for i in range(300)], "group long, node long, id long, copies long, vector array<float>")
+    for number in (2, 30):
+        strips = saved(embeddings.packed_strips(nodes, spark.createDataFrame([(1, number)], "group long, strips long")), "strips")
+        assert sorted(r.node for r in strips.select(F.explode("node").alias("node")).collect()) == list(range(300))
+        links = embeddings.vector_links(strips, True, 0.93)
+        assert "Exchange hashpartitioning" not in links._jdf.queryExecution().executedPlan().toString()
+        assert links.groupBy("a").sum("n").count() == 299  # (1, 0) is near no other
+
+
 def test_nearest_vectors_reach_the_recall_aimed_at(spark):
     vectors, rows, odd = made_vectors(2)
     table = spark.createDataFrame(rows + odd[:5], SCHEMA)
