@@ -154,6 +154,22 @@ def test_interval_join_against_nested_loop(spark):
     assert got == want
 
 
+def test_interval_join_keeps_the_matches_of_a_feature_row_together(spark):
+    times = [hours(i / 40) for i in range(30)]
+    s = spark.createDataFrame([(i, 1, t) for i, t in enumerate(times)], "order_id bigint, driver_id bigint, event_timestamp timestamp")
+    f = spark.createDataFrame([(1, t, i) for i, t in enumerate(times)], "driver_id bigint, datetime timestamp, v int")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = [r.v for r in interval_join(
+            s, f, join_keys=["driver_id"], spine_ts="event_timestamp", feature_ts="datetime", ttl_seconds=7200,
+            spine_columns=["order_id", "driver_id", "event_timestamp"], feature_columns=["v"]).collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(got) == 30 * 31 // 2
+    assert 1 + sum(a != b for a, b in zip(got, got[1:])) == 30
+
+
 def test_restrict_to_entities_is_a_semi_join(spark):
     src = spark.createDataFrame([(1, 1), (1, 1), (2, 2), (3, 3)], "driver_id bigint, v int")
     ents = spark.createDataFrame([(1,), (1,), (2,), (None,)], "driver_id bigint")
