@@ -19,10 +19,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurelake.llm.common import saved
-from featurelake.llm.tokens import codec, default_vocabulary, row_slices, spans
+from featurelake.llm.tokens import FragmentCodec, codec, default_vocabulary, row_slices, spans
 
 #: Lengths are fitted in steps of 1/STEPS of a sequence; a pattern wastes less than a step per piece.
 STEPS = 256
+#: Bytes of text encoded at a time; the encoder's arrays take many times as much memory.
+ENCODED_BYTES = 1 << 20
+
+
+def token_pieces(batches: Iterator[pa.RecordBatch], use: FragmentCodec, size: int, separator: int) -> Iterator[pa.RecordBatch]:
+    """The pieces of ``doc_id`` and ``text``, a few texts at a time."""
+    for batch in row_slices(batches, "text", ENCODED_BYTES):
+        ids, offsets = use.encode(batch["text"])
+        ids = np.insert(ids, offsets[1:], separator).astype("<u4")
+        offsets = offsets + np.arange(len(offsets))
+        pieces = -(-np.diff(offsets) // size)
+        doc = np.repeat(np.arange(len(batch)), pieces)
+        piece = spans(np.zeros(len(batch), "i8"), pieces)
+        start = piece * size
+        length = np.minimum(np.diff(offsets)[doc] - start, size)
+        raw, at = memoryview(ids).cast("B"), (offsets[doc] + start) * 4
+        crc = [zlib.crc32(raw[a:b]) for a, b in zip(at.tolist(), (at + length * 4).tolist(), strict=True)]
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc_id"].take(pa.array(doc)), pa.array(piece.astype("i4")), pa.array(start), pa.array(length), pa.array(crc, pa.int64())],
+            ["doc_id", "piece", "start", "length", "ids_crc32"],
+        )
 
 
 def cut_documents(docs: DataFrame, size: int, separator: int = 0, vocabulary: str | None = None) -> DataFrame:
@@ -35,22 +56,7 @@ def cut_documents(docs: DataFrame, size: int, separator: int = 0, vocabulary: st
     rows = docs.select("doc_id", F.coalesce(docs["text"].cast("string"), F.lit("")).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        use = codec(path)
-        for batch in row_slices(batches, "text", 8 << 20):
-            ids, offsets = use.encode(batch["text"])
-            ids = np.insert(ids, offsets[1:], separator).astype("<u4")
-            offsets = offsets + np.arange(len(offsets))
-            pieces = -(-np.diff(offsets) // size)
-            doc = np.repeat(np.arange(len(batch)), pieces)
-            piece = spans(np.zeros(len(batch), "i8"), pieces)
-            start = piece * size
-            length = np.minimum(np.diff(offsets)[doc] - start, size)
-            raw, at = memoryview(ids).cast("B"), (offsets[doc] + start) * 4
-            crc = [zlib.crc32(raw[a:b]) for a, b in zip(at.tolist(), (at + length * 4).tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(pa.array(doc)), pa.array(piece.astype("i4")), pa.array(start), pa.array(length), pa.array(crc, pa.int64())],
-                ["doc_id", "piece", "start", "length", "ids_crc32"],
-            )
+        return token_pieces(batches, codec(path), size, separator)
 
     return rows.mapInArrow(run, "doc_id long, piece int, start long, length long, ids_crc32 long")
 

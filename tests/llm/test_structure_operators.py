@@ -4,11 +4,12 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from featurelake.llm import binary_packing, conversations, repetitions
+from featurelake.llm import binary_packing, conversations, packing, repetitions
 
 DOCUMENT = "doc_id long, text string, length string, runs string"
 
@@ -133,3 +134,14 @@ def test_a_conversation_in_many_segments_is_repaired_as_one(spark):
     assert results[0] == results[1]
     lengths = repair.turns.groupBy("conv_id").agg(F.max("position") + 1, F.count("*")).collect()
     assert all(r[1] == r[2] for r in lengths)
+
+
+def test_packing_encodes_few_texts_at_a_time():
+    class OneIdEach:
+        def encode(self, texts):
+            assert sum(len(t) for t in texts.to_pylist()) <= 1 << 20
+            return np.arange(len(texts), dtype="i4"), np.arange(len(texts) + 1)
+
+    texts = pa.RecordBatch.from_pydict({"doc_id": list(range(100)), "text": ["word " * 20_000] * 100})
+    found = pa.Table.from_batches(packing.token_pieces(iter([texts]), OneIdEach(), 8, 0))
+    assert found["doc_id"].to_pylist() == list(range(100)) and set(found["length"].to_pylist()) == {2}
