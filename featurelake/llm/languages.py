@@ -152,22 +152,25 @@ def identify(docs: DataFrame, languages: list[str], model: PieceModel | None, ke
 
     ``und`` with score 0 if the text is null or has no letter, or if no language was learned.
     """
-    rows = docs.select(*keys, docs["text"].cast("string").alias("text"))
-    schema = rows.drop("text").withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in row_slices(batches, "text", 1 << 20):
-            names, scores = np.full(len(batch), "und", object), np.zeros(len(batch))
-            if sent.value is not None:
-                likely, known = sent.value.score(batch["text"])
-                chance = np.exp(likely - likely.max(1, keepdims=True))
-                best = chance.argmax(1)
-                names = np.where(known, np.array(languages, object)[best], "und")
-                scores = np.where(known, 1 / chance.sum(1), 0.0)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(names, pa.string()), pa.array(scores)], schema.names)
-
-    return rows.mapInArrow(run, schema)
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        names, scores = [np.empty(0, object)], [np.empty(0)]
+        for part in row_slices([pa.RecordBatch.from_arrays([texts], ["text"])], "text", 1 << 20):
+            if sent.value is None:
+                names.append(np.full(len(part), "und", object))
+                scores.append(np.zeros(len(part)))
+                continue
+            likely, known = sent.value.score(part["text"])
+            chance = np.exp(likely - likely.max(1, keepdims=True))
+            names.append(np.where(known, np.array(languages, object)[chance.argmax(1)], "und"))
+            scores.append(np.where(known, 1 / chance.sum(1), 0.0))
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(names), pa.string()), pa.array(np.concatenate(scores))], ["lang_pred", "score"])
+
+    # the texts alone go to Python, and only the predictions come back
+    found = docs.select(*keys, predict(docs["text"].cast("string")).alias("found"))
+    return found.select(*found.columns[:-1], "found.*")
 
 
 def predicted_languages(docs: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ def fingerprints(docs: DataFrame, keys: list[Column], shingle: int) -> DataFrame
     schema = rows.withColumn("fingerprint", F.lit(0).cast("long")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in row_slices(batches, "fingerprint", 3 << 20):
+        for batch in row_slices(batches, "fingerprint", 1 << 20):
             found = shingle_fingerprints(batch["fingerprint"].to_pylist(), shingle)
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found.view("i8"))], schema.names)
 

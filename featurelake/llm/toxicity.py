@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from featurelake.llm.common import LongTable, saved
 from featurelake.llm.letters import Letters
@@ -32,6 +33,9 @@ PRECISE = 0.85
 #: Share of the toxic texts that must have it; copies of one text don't make a voter.
 SUPPORT = 0.02
 
+#: Bytes of text read at a time; the arrays made from them take many times as much memory.
+READ_BYTES = 1 << 20
+
 #: Patterns that vote: insults addressed to the reader, shouting, and runs of marks.
 PATTERNS = [
     r"(?i)\b(you|you're|your) (are |all )?(a |an |such )?\w+ (idiot|moron|loser|clown)",
@@ -55,7 +59,11 @@ def text_features(letters: Letters, table: LongTable) -> tuple[np.ndarray, np.nd
         found = table.get(keys)
         word.append(words[found >= 0])
         feature.append(found[found >= 0].astype("i8"))
-    word, feature = np.concatenate(word), np.concatenate(feature)
+    return in_texts(letters, np.concatenate(word), np.concatenate(feature))
+
+
+def in_texts(letters: Letters, word: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a text and a feature, without repeats, for words and the features they have."""
     order = np.argsort(word, kind="stable")
     word, feature = word[order], feature[order]
     first, count = np.searchsorted(word, np.arange(letters.words)), np.bincount(word, minlength=letters.words)
@@ -68,6 +76,18 @@ def text_features(letters: Letters, table: LongTable) -> tuple[np.ndarray, np.nd
     return pairs >> 32, pairs & (1 << 32) - 1
 
 
+def count_beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts with and without ``toxic`` > 0 each word beginning is, a few texts and
+    one length at a time. A beginning comes again with other texts."""
+    for batch in row_slices(batches, "text", READ_BYTES):
+        letters, toxic = Letters.of(batch["text"]), np.asarray(batch["toxic"].fill_null(0)) > 0
+        for found, words in beginnings(letters):
+            keys, at = np.unique(found, return_inverse=True)
+            text, key = in_texts(letters, words, at)
+            with_, all_ = np.bincount(key[toxic[text]], minlength=len(keys)), np.bincount(key, minlength=len(keys))
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(with_), pa.array(all_ - with_)], ["key", "toxic", "other"])
+
+
 @dataclass
 class ToxicityModel:
     features: np.ndarray  # keys of word beginnings
@@ -133,22 +153,12 @@ def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     texts = docs.select("doc_id", docs["text"].cast("string").alias("text"))
     sample = saved(texts.join(F.broadcast(picked), "doc_id").select("text", "toxic"), "labelled-texts")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in row_slices(batches, "text", 4 << 20):
-            letters = Letters.of(batch["text"])
-            pairs = [(k, w) for k, w in beginnings(letters)]
-            keys, at = np.unique(np.concatenate([k for k, _ in pairs]), return_inverse=True)
-            text, key = text_features(letters, LongTable(keys, np.arange(len(keys)), -1)) if len(at) else (at, at)
-            toxic = np.asarray(batch["toxic"].fill_null(0))[text] > 0
-            with_, all_ = np.bincount(key[toxic], minlength=len(keys)), np.bincount(key, minlength=len(keys))
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(with_), pa.array(all_ - with_)], ["key", "toxic", "other"])
-
     n_toxic, n_other = sample.agg(
         F.coalesce(F.sum((F.col("toxic") > 0).cast("long")), F.lit(0)), F.coalesce(F.sum((F.col("toxic") <= 0).cast("long")), F.lit(0))
     ).first()
     if not n_toxic:
         return ToxicityModel(np.empty(0, "i8"), np.empty(0), -50.0)
-    seen = sample.mapInArrow(count, "key long, toxic long, other long").groupBy("key").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+    seen = sample.mapInArrow(count_beginnings, "key long, toxic long, other long").groupBy("key").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
     share = n_toxic / (n_toxic + n_other)
     own = F.col("toxic") / (F.col("toxic") + F.col("other"))
     # how much likelier the labels are if this beginning matters, as a logarithm
@@ -158,7 +168,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = LongTable(features, np.arange(len(features)), -1)
-        for batch in row_slices(batches, "text", 4 << 20):
+        for batch in row_slices(batches, "text", READ_BYTES):
             votes = np.zeros((len(batch), len(features) + len(PATTERNS)), "u1")
             votes[text_features(Letters.of(batch["text"]), table)] = 1
             for k, pattern in enumerate(PATTERNS):
@@ -174,14 +184,14 @@ def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 def score_texts(docs: DataFrame, model: ToxicityModel, keys: list[Column]) -> DataFrame:
     """``keys`` and ``score`` (0 to 1) of every whole text; a null text scores as an empty one."""
-    rows = docs.select(*keys, docs["text"].cast("string").alias("text"))
-    schema = rows.drop("text").withColumn("score", F.lit(0.0)).schema
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in row_slices(batches, "text", 2 << 20):
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(model.score(batch["text"]))], schema.names)
+    @F.arrow_udf(DoubleType())
+    def score(texts: pa.Array) -> pa.Array:
+        parts = row_slices([pa.RecordBatch.from_arrays([texts], ["text"])], "text", READ_BYTES)
+        return pa.array(np.concatenate([np.empty(0), *(model.score(part["text"]) for part in parts)]))
 
-    return rows.mapInArrow(run, schema)
+    # the texts alone go to Python, and only their scores come back
+    return docs.select(*keys, score(docs["text"].cast("string")).alias("score"))
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -261,5 +262,22 @@ def test_toxicity_is_learned_from_labels_of_the_given_documents(spark, monkeypat
     assert all((r.score >= 0.3) == (r.doc_id % 5 == 0) for r in got)
 
 
+def test_word_beginnings_are_counted_in_little_memory():
+    rng = np.random.default_rng(2)
+    words = np.array(["".join(w) for w in rng.choice(list("abcdefgh"), (20_000, 9))])
+    texts = [" ".join(rng.choice(words, 400)) for _ in range(1000)]  # 4 MB
+    batch = pa.RecordBatch.from_arrays([pa.array([*texts, "", None]), pa.array([*[0, 1] * 500, 1, None])], ["text", "toxic"])
+    tracemalloc.start()
+    found = list(toxicity.count_beginnings([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60 << 20
+    for start in ("abc", "hgfed", words[0][:8]):
+        key = text_keys([start])[0]
+        has = [f" {start}" in f" {t}" for t in texts]
+        got = [(r["toxic"], r["other"]) for b in found for r in b.filter(pa.compute.equal(b["key"], key)).to_pylist()]
+        assert np.sum(got, axis=0).tolist() == [sum(has[1::2]), sum(has[::2])]
+
+
 def test_vocabulary_path_comes_from_the_environment():
     assert tokens.default_vocabulary().startswith(os.environ["TOKENIZER_DIR"])
